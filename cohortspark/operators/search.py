@@ -264,16 +264,17 @@ class Fuzzy(Clause):
     def text_fields(self):
         return {self.field: set()}
 
+    def _near(self, q: str):
+        prefix = q[: self.prefix_length]
+        # levenshtein with a threshold returns -1 beyond it.
+        return lambda t: t.startswith(F.lit(prefix)) & (F.levenshtein(t, F.lit(q), self.fuzziness) >= 0)
+
     def compile(self, ctx):
         terms = query_tokens(self.query)
         if not terms or ctx.field_type(self.field) is None:
             return _false(), F.lit(0.0)
         toks = F.col(_tok_col(self.field))
-        ms = []
-        for q in terms:
-            prefix = q[: self.prefix_length]
-            ms.append(F.exists(toks, lambda t, q=q, prefix=prefix:
-                               t.startswith(F.lit(prefix)) & (F.levenshtein(t, F.lit(q), self.fuzziness) >= 0)))
+        ms = [F.exists(toks, self._near(q)) for q in terms]
         m = ms[0]
         for x in ms[1:]:
             m = m | x

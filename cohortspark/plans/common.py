@@ -40,11 +40,12 @@ def tokens_sql(field: str) -> str:
 
 
 def bm25_sql(docs_sql: str, field: str, terms: list[str], operator: str = "or",
-             extra_cols: str = "") -> str:
+             keep_all: bool = False) -> str:
     """DuckDB query scoring ``docs_sql`` rows with BM25 on ``field``.
 
     Yields every column of the documents plus ``rid``, ``score`` and ``hits``
-    (distinct query tokens present), for matching rows only.
+    (distinct query tokens present), for matching rows only, or for all rows
+    (score 0 when nothing matches) with ``keep_all``.
     """
     values = ", ".join(f"('{t}')" for t in terms)
     need = "hits >= 1" if operator == "or" else f"hits = {len(terms)}"
@@ -63,7 +64,8 @@ def bm25_sql(docs_sql: str, field: str, terms: list[str], operator: str = "or",
                                / (tf + 1.2 * (0.25 + 0.75 * dl / s.avgdl)) ELSE 0 END) AS score,
                       count(*) FILTER (WHERE tf > 0) AS hits
                FROM tfs, stats s GROUP BY rid)
-    SELECT tok.*, scored.score, scored.hits {extra_cols} FROM tok JOIN scored USING (rid) WHERE {need}
+    SELECT tok.*, coalesce(scored.score, 0) AS score, coalesce(scored.hits, 0) AS hits
+    FROM tok LEFT JOIN scored USING (rid) WHERE {"true" if keep_all else need}
     """
 
 
