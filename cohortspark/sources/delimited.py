@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from cohortspark.functions.schema import table_schema
 from cohortspark.functions.cleaning import check_unique_names, clean_cell, normalize_header_col, to_integer
 
 # Declared columns of the case export table, in order.
-CASE_EXPORT_SCHEMA = StructType.fromDDL(
+CASE_EXPORT_SCHEMA = table_schema(
     "CaseID string, Project string, PrimarySite string, Gender string, Files bigint, Seq bigint, "
     "Exp bigint, SNV bigint, CNV bigint, Meth bigint, Clinical bigint, Bio bigint, Mutations bigint, "
     "Genes bigint, Slides bigint")
 # Declared columns of the repository file export table; sizes stay text.
-FILE_EXPORT_SCHEMA = StructType.fromDDL(
+FILE_EXPORT_SCHEMA = table_schema(
     "Access string, FileName string, Cases bigint, Project string, DataCategory string, "
     "DataFormat string, FileSize string, Annotations bigint")
 

@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from cohortspark.functions.schema import table_schema
 from cohortspark.functions.dates import parse_stamp_utc
 
 # Declared LIMS tables (column names and types).
-DONORS_SCHEMA = StructType.fromDDL(
+DONORS_SCHEMA = table_schema(
     "id string, data_use_requirement string, primary_consent string, secondary_consent string, "
     "sponsor string, age_category string, age_unit string, sex string, ethnicity string, organism string, "
     "phenotype string, aliases array<string>, donated array<string>, created_at timestamp, "
     "modified_at timestamp, age_lower_bound double, age_upper_bound double")
-BIOSAMPLES_SCHEMA = StructType.fromDDL(
+BIOSAMPLES_SCHEMA = table_schema(
     "id string, data_use_requirement string, primary_consent string, secondary_consent string, "
     "sponsor string, cell_isolation_method string, organ string, replication_type string, "
     "sample_type string, derived_from string, aliases array<string>, donated_by array<string>, "
