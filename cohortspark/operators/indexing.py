@@ -11,7 +11,6 @@ joined to the index once. Keys whose source rows disagree, or that the index
 already holds more than once, are rejected and leave the index untouched.
 """
 
-from __future__ import annotations
 
 import json
 from collections.abc import Callable
