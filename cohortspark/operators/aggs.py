@@ -108,3 +108,25 @@ def approx_distinct(docs: DataFrame, group: str, field: str, rsd: float = 0.01)
     return (docs.where(F.col(f"`{group}`").isNotNull())
             .groupBy(group)
             .agg(F.approx_count_distinct(F.col(f"`{field}`"), rsd).cast("double").alias("approx_families")))
+
+
+def multi_terms_facets(docs: DataFrame, fields: list[str], size: int = 10) -> DataFrame:
+    """Several facets in one aggregation: (facet, value) pairs are exploded,
+    counted by one grouped aggregation and ranked per facet.
+
+    The ranking window runs over counted values, not documents.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("facet"), F.col(f"`{f}`").cast("string").alias("value"))
+                                for f in fields]))
+    counts = (docs.select(pairs.alias("_p")).select("_p.*").where(F.col("value").isNotNull())
+              .groupBy("facet", "value").agg(F.count(F.lit(1)).cast("bigint").alias("doc_count")))
+    w = Window.partitionBy("facet").orderBy(F.col("doc_count").desc(), F.col("value").asc())
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= size)
+            .select("facet", "rank", "value", "doc_count"))
+
+
+def date_histogram(docs: DataFrame, ts: str, unit: str = "month") -> DataFrame:
+    """Documents per calendar bucket of a timestamp; empty buckets omitted."""
+    bucket = F.date_trunc(unit, F.col(f"`{ts}`"))
+    return (docs.select(bucket.alias("bucket")).where(F.col("bucket").isNotNull())
+            .groupBy("bucket").agg(F.count(F.lit(1)).cast("bigint").alias("doc_count")))

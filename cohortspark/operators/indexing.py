@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cohortspark.functions.dates import epoch_millis, stamp_text
+from cohortspark.session import work_dir
 
 RESERVED = ("root_id", "snapshot_ids")
 
@@ -120,11 +121,15 @@ def document_counts(index: DataFrame) -> DataFrame:
     return index.groupBy("root_id").agg(F.count(F.lit(1)).alias("_docs"))
 
 
-def key_decisions(root_rows: DataFrame, key: str, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+def key_decisions(root_rows: DataFrame, key: str, index: DataFrame,
+                  pin: bool = True) -> tuple[DataFrame, DataFrame]:
     """Classify the root keys: rejected with a reason, or good.
 
     Returns ``(decisions, distinct_rows)``. ``decisions`` has one row per key
-    with ``root_id``, ``reason`` (null when good) and ``_has_doc``.
+    with ``root_id``, ``reason`` (null when good) and ``_has_doc``. With
+    ``pin`` the decisions are checkpointed to the shared folder once, so the
+    rejected list, the kept documents and the built ones all read the same
+    result instead of recomputing the distinct rows and document counts.
     """
     variants, distinct_rows = key_variants(root_rows, key)
     keys = variants.select(F.col(key).alias("root_id"), "_variants")
@@ -133,6 +138,9 @@ def key_decisions(root_rows: DataFrame, key: str, index: DataFrame) -> tuple[Dat
     reason = (F.when(F.col("_variants") > 1, F.lit(REJECT_CONFLICT))
               .when(docs > 1, F.lit(REJECT_DUPLICATE)))
     decisions = with_docs.select("root_id", reason.alias("reason"), (docs == 1).alias("_has_doc"))
+    if pin:
+        work_dir(index.sparkSession)
+        decisions = decisions.checkpoint(eager=True)
     return decisions, distinct_rows
 
 
@@ -167,7 +175,7 @@ Builder = Callable[[DataFrame], DataFrame]
 
 
 def index_snapshot(index: DataFrame, root_rows: DataFrame, key: str, snapshot_id: str,
-                   builder: Builder, keep_existing: bool = True) -> IndexResult:
+                   builder: Builder, keep_existing: bool = True, pin: bool = True) -> IndexResult:
     """Index one snapshot's root rows into ``index``.
 
     ``keep_existing=True``: a key with one document keeps its body and gains
@@ -175,7 +183,7 @@ def index_snapshot(index: DataFrame, root_rows: DataFrame, key: str, snapshot_id
     key gets a freshly built document whose membership is this snapshot
     alone. Documents of other keys and of rejected keys are unchanged.
     """
-    decisions, distinct_rows = key_decisions(root_rows, key, index)
+    decisions, distinct_rows = key_decisions(root_rows, key, index, pin)
     rejected = decisions.where(F.col("reason").isNotNull()).select("root_id", "reason")
     good = decisions.where(F.col("reason").isNull())
     sid = F.array(F.lit(snapshot_id))
@@ -195,7 +203,7 @@ def index_snapshot(index: DataFrame, root_rows: DataFrame, key: str, snapshot_id
 
 
 def index_many_snapshots(index: DataFrame, root_rows: DataFrame, key: str,
-                         builder: Builder) -> IndexResult:
+                         builder: Builder, pin: bool = True) -> IndexResult:
     """Index several snapshots in order, keeping existing documents.
 
     ``root_rows`` are the source rows with ``snapshot_id`` and ``_order``
@@ -206,7 +214,7 @@ def index_many_snapshots(index: DataFrame, root_rows: DataFrame, key: str,
     The work is a fixed number of joins whatever the number of snapshots.
     """
     source = root_rows.drop("snapshot_id", "_order")
-    decisions, distinct_rows = key_decisions(source, key, index)
+    decisions, distinct_rows = key_decisions(source, key, index, pin)
     rejected = decisions.where(F.col("reason").isNotNull()).select("root_id", "reason")
     order = (root_rows.where(F.col(key).isNotNull())
              .select(F.col(key).alias("root_id"), "_order", "snapshot_id").distinct()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.dates import normalize_created
 from cohortspark.operators import aggs
 from cohortspark.operators import search as q
 from cohortspark.operators.access import access_filter, readable_snapshot_ids, trim_membership
@@ -171,6 +172,20 @@ def approx_distinct_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggs.approx_distinct(_docs(spark, data_dir), "Super_Population", "family_id")
 
 
+def search_facets(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER,
+                  text: str = "lake villages", size: int = 10) -> DataFrame:
+    """Facet a user's readable text matches on several fields at once."""
+    visible, _ = _visible(spark, data_dir, user)
+    hits = q.search(visible, q.MatchText("population_description", text))
+    return aggs.multi_terms_facets(hits, ["Super_Population", "Population", "Phase1_E_Platform"], size)
+
+
+def created_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored documents per calendar month of their creation stamp."""
+    docs = _docs(spark, data_dir).withColumn("created", normalize_created(F.col("date_created")))
+    return aggs.date_histogram(docs, "created", "month").withColumnRenamed("bucket", "month")
+
+
 # Reference SQL (DuckDB, tables as views) for the jobs above.
 
 _VISIBLE = visible_docs_sql(EXAMPLE_USER)
@@ -298,3 +313,21 @@ ranked AS (SELECT Super_Population, Population, n,
 SELECT p.Super_Population, p.parent_count, r.rank::INTEGER AS rank, r.Population, r.n::BIGINT AS doc_count
 FROM parents p JOIN ranked r USING (Super_Population) WHERE r.rank <= 3
 """
+
+SEARCH_FACETS_SQL = f"""
+WITH hits AS ({bm25_sql(_VISIBLE, "population_description", ["lake", "villages"])}),
+pairs AS (SELECT 'Super_Population' AS facet, Super_Population AS value FROM hits
+          UNION ALL SELECT 'Population', Population FROM hits
+          UNION ALL SELECT 'Phase1_E_Platform', Phase1_E_Platform FROM hits),
+counts AS (SELECT facet, value, count(*)::BIGINT AS doc_count FROM pairs WHERE value IS NOT NULL GROUP BY ALL)
+SELECT facet, (row_number() OVER (PARTITION BY facet ORDER BY doc_count DESC, value))::INTEGER AS rank, value,
+       doc_count FROM counts QUALIFY rank <= 10
+"""
+
+CREATED_HISTOGRAM_SQL = """
+SELECT date_trunc('month', created) AS month, count(*)::BIGINT AS doc_count FROM (
+  SELECT CASE WHEN regexp_full_match(date_created, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   THEN try_strptime(date_created, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(date_created, '[0-9]+') THEN epoch_ms(date_created::BIGINT) END AS created
+  FROM index_docs) WHERE created IS NOT NULL GROUP BY 1
+"""

@@ -39,11 +39,27 @@ def _read_cut(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame
     return {name: spark.read.parquet(p) for name, p in paths.items()}
 
 
+def cut_and_write(spark: SparkSession, tables: dict[str, DataFrame], asset: sn.Asset, roots: DataFrame,
+                  job: str) -> dict[str, DataFrame]:
+    """Cut all snapshots of an asset, writing each member table before the
+    next link is followed from the written copy, so no table is computed
+    twice and every later join starts from a short lineage."""
+    root = sn.select_roots(tables[asset.root_table], asset.root_column, roots)
+    written = {asset.root_table: spark.read.parquet(
+        write_table(root, f"{job}_{asset.root_table}", partition_by=["snapshot_id"]))}
+    for link in asset.links:
+        child = sn.follow_link(written[link.parent], link.parent_column, tables[link.child],
+                               link.child_column)
+        written[link.child] = spark.read.parquet(
+            write_table(child, f"{job}_{link.child}", partition_by=["snapshot_id"]))
+    return written
+
+
 def cut_snapshot_pedigree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every pedigree-asset snapshot in one pass and list the cut rows."""
     roots = _asset_roots(spark, data_dir, "sample_pedigree")
-    cut = sn.cut_snapshots(_tables(spark, data_dir, "sample_info", "pedigree"), sn.SAMPLE_PEDIGREE, roots)
-    out = _read_cut(spark, write_cut(cut, "cut_pedigree"))
+    out = cut_and_write(spark, _tables(spark, data_dir, "sample_info", "pedigree"), sn.SAMPLE_PEDIGREE, roots,
+                        "cut_pedigree")
     return (out["sample_info"].select("snapshot_id", F.lit("sample_info").alias("table_name"),
                                       F.col("Sample").alias("row_key"), "Family_ID")
             .unionByName(out["pedigree"].select("snapshot_id", F.lit("pedigree").alias("table_name"),
@@ -52,8 +68,7 @@ def cut_snapshot_pedigree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cut_bam(spark: SparkSession, data_dir: str, snapshots: DataFrame | None = None) -> dict[str, DataFrame]:
     roots = _asset_roots(spark, data_dir, "sample_bam", snapshots)
-    cut = sn.cut_snapshots(_tables(spark, data_dir, "sample_info", "bam_file"), sn.SAMPLE_BAM, roots)
-    return _read_cut(spark, write_cut(cut, "cut_bam"))
+    return cut_and_write(spark, _tables(spark, data_dir, "sample_info", "bam_file"), sn.SAMPLE_BAM, roots, "cut_bam")
 
 
 def cut_snapshot_bam(spark: SparkSession, data_dir: str) -> DataFrame:
