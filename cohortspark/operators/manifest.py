@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.paths import ancestors, depth, parent_dir, sample_from_path
+from cohortspark.session import work_dir
 
 LOAD_STATES = ("succeeded", "failed", "not_tried", "running")
 
@@ -101,16 +99,11 @@ def manifest_slice(manifest: DataFrame, last: int, n: int) -> DataFrame:
     from cohortspark.operators.ranking import top_n
     head = top_n(manifest.select("path", "file_id"), last, F.col("path").asc(), F.col("file_id").asc(),
                  name="position", rank_type="bigint")
-    total = F.max("position").over(_whole())
+    total = F.max("position").over(Window.partitionBy())
     return (head.withColumn("_l", total).where(F.col("position") >= F.col("_l") - F.lit(n - 1))
             .select("position", "path", "file_id"))
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def directory_sizes(manifest: DataFrame) -> DataFrame:
     """Total size and file count below every directory, at any depth."""
     return (manifest.select(F.explode(ancestors(F.col("path"))).alias("directory"), "size")
@@ -118,28 +111,35 @@ def directory_sizes(manifest: DataFrame) -> DataFrame:
                                       F.count(F.lit(1)).cast("bigint").alias("file_count")))
 
 
-def _md5_of_sorted_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream rows sorted by (directory, checksum) and hash each directory's
-    concatenated checksums incrementally, so no group is held in memory."""
-    import hashlib
-    current, digest = None, None
-    out_dirs, out_sums = [], []
-    for batch in batches:
-        for d, c in zip(batch["directory"], batch["checksum"]):
-            if d != current:
-                if current is not None:
-                    out_dirs.append(current)
-                    out_sums.append(digest.hexdigest())
-                current, digest = d, hashlib.md5()
-            digest.update(("" if c is None else c).encode("utf-8"))
-        if len(out_dirs) >= 10_000:
+def _streaming_md5():
+    """A partition function hashing each directory's concatenated, sorted
+    child checksums as a stream, so no group is held in memory.
+
+    Built as a closure so it ships to executors by value.
+    """
+    def hash_partition(batches):
+        import hashlib
+
+        import pandas as pd
+        current, digest = None, None
+        out_dirs, out_sums = [], []
+        for batch in batches:
+            for d, c in zip(batch["directory"], batch["checksum"]):
+                if d != current:
+                    if current is not None:
+                        out_dirs.append(current)
+                        out_sums.append(digest.hexdigest())
+                    current, digest = d, hashlib.md5()
+                digest.update(("" if c is None else c).encode("utf-8"))
+            if len(out_dirs) >= 10_000:
+                yield pd.DataFrame({"directory": out_dirs, "checksum": out_sums})
+                out_dirs, out_sums = [], []
+        if current is not None:
+            out_dirs.append(current)
+            out_sums.append(digest.hexdigest())
+        if out_dirs:
             yield pd.DataFrame({"directory": out_dirs, "checksum": out_sums})
-            out_dirs, out_sums = [], []
-    if current is not None:
-        out_dirs.append(current)
-        out_sums.append(digest.hexdigest())
-    if out_dirs:
-        yield pd.DataFrame({"directory": out_dirs, "checksum": out_sums})
+    return hash_partition
 
 
 def directory_checksums(manifest: DataFrame) -> DataFrame:
@@ -150,6 +150,7 @@ def directory_checksums(manifest: DataFrame) -> DataFrame:
     is partitioned by directory, sorted, and hashed as a stream; the loop
     runs once per directory depth, not per directory.
     """
+    work_dir(manifest.sparkSession)
     files = manifest.select(parent_dir(F.col("path")).alias("directory"), F.col("crc32c").alias("checksum"))
     dirs = manifest.select(F.explode(ancestors(F.col("path"))).alias("directory")).distinct()
     dirs = dirs.withColumn("_depth", depth(F.col("directory")))
@@ -166,7 +167,7 @@ def directory_checksums(manifest: DataFrame) -> DataFrame:
                 parent_dir(F.col("directory")).alias("directory"), "checksum")
             children = children.unionByName(sub)
         hashed = (children.repartition("directory").sortWithinPartitions("directory", "checksum")
-                  .mapInPandas(_md5_of_sorted_children, "directory string, checksum string"))
+                  .mapInPandas(_streaming_md5(), "directory string, checksum string"))
         hashed = hashed.withColumn("_depth", F.lit(level)).checkpoint(eager=True)
         below = hashed
         done = hashed if done is None else done.unionByName(hashed)

@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Files up to this size are hashed JVM-side from their bytes; larger ones are
 # hashed in chunks so that no file is ever held in memory whole.
-MAX_INLINE_BYTES = 512 * 1024 * 1024
+MAX_INLINE_BYTES = 64 * 1024 * 1024
 CHUNK_BYTES = 8 * 1024 * 1024
 
 
 def _relative(path_col, root: str):
     """The listed path relative to ``root``, starting with '/'."""
-    root_path = root.rstrip("/")
-    pattern = r"^(?:file:)?/*" + _escape(root_path.lstrip("/"))
+    pattern = r"^(?:file:)?/*" + re.escape(root.rstrip("/").lstrip("/"))
     return F.regexp_replace(path_col, pattern, "")
 
 
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
-
-
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``, recursively, with its size in bytes.
 
@@ -36,25 +29,31 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return listed.select(_relative(F.col("path"), root).alias("path"), F.col("length").cast("bigint"))
 
 
-def _hash_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import hashlib
-
-    import pyarrow.fs as pafs
-    for batch in batches:
-        md5s, shas = [], []
-        for uri in batch["path"]:
-            fs, p = pafs.FileSystem.from_uri(uri)
-            m, s = hashlib.md5(), hashlib.sha256()
-            with fs.open_input_stream(p) as f:
-                while True:
-                    chunk = f.read(CHUNK_BYTES)
-                    if not chunk:
-                        break
-                    m.update(chunk)
-                    s.update(chunk)
-            md5s.append(m.hexdigest())
-            shas.append(s.hexdigest())
-        yield pd.DataFrame({"path": batch["path"], "md5": md5s, "sha256": shas})
+def _chunked_hashes(chunk_bytes: int):
+    """A partition function hashing whole files in chunks through Arrow's
+    file systems (local, HDFS, object stores). Built as a closure so it ships
+    to executors by value."""
+    def hash_files(batches):
+        import hashlib
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+        for batch in batches:
+            md5s, shas = [], []
+            for uri in batch["path"]:
+                fs, p = pafs.FileSystem.from_uri(uri)
+                m, s = hashlib.md5(), hashlib.sha256()
+                with fs.open_input_stream(p) as f:
+                    while True:
+                        chunk = f.read(chunk_bytes)
+                        if not chunk:
+                            break
+                        m.update(chunk)
+                        s.update(chunk)
+                md5s.append(m.hexdigest())
+                shas.append(s.hexdigest())
+            yield pd.DataFrame({"path": batch["path"], "md5": md5s, "sha256": shas})
+    return hash_files
 
 
 def register_files(spark: SparkSession, root: str, load_tag: str,
@@ -71,7 +70,7 @@ def register_files(spark: SparkSession, root: str, load_tag: str,
     small_hashed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
                     .where(F.col("length") <= MAX_INLINE_BYTES)
                     .select("path", F.md5("content").alias("md5"), F.sha2("content", 256).alias("sha256")))
-    big_hashed = big.select("path").mapInPandas(_hash_chunks, "path string, md5 string, sha256 string")
+    big_hashed = big.select("path").mapInPandas(_chunked_hashes(CHUNK_BYTES), "path string, md5 string, sha256 string")
     hashes = small_hashed.unionByName(big_hashed)
     rel = _relative(F.col("path"), root)
     digest = F.sha2(rel, 256)
