@@ -4,8 +4,10 @@ LIMS exports hold a sequence of top-level JSON objects spread over many
 lines. JSON strings cannot contain raw newlines, so each line's bracket depth
 change can be read after blanking its string literals; a running sum over a
 file's lines gives the depth before each line, and a new object starts on a
-non-blank line at depth 0. Lines are then grouped per object, not per file,
-and parsed JVM-side against the declared table schema.
+non-blank line at depth 0. The running sums are computed per block of lines
+plus block offsets, so a long file is spread over many tasks. Lines are then
+grouped per object, not per file, and parsed JVM-side against the declared
+table schema.
 """
 
 from __future__ import annotations
@@ -38,16 +40,33 @@ def _count(s: Column, ch: str) -> Column:
     return F.length(s) - F.length(F.replace(s, F.lit(ch), F.lit("")))
 
 
-def split_objects(lines: DataFrame) -> DataFrame:
+def _running_sum(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Running sum of ``value`` over each file's lines in line order.
+
+    Lines carry a ``_block`` number; each block's total is
+    summed per file (one small row per block), earlier blocks' totals give the
+    block's offset, and only the within-block running sum needs ordered rows.
+    A file of any length is thus spread over many tasks.
+    """
+    totals = df.groupBy("path", "_block").agg(F.sum(value).alias("_total"))
+    before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("path", "_block", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    within = (Window.partitionBy("path", "_block").orderBy("line_no")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (df.join(offsets, ["path", "_block"])
+            .withColumn(out, F.col("_offset") + F.sum(value).over(within)).drop("_offset"))
+
+
+def split_objects(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
     """One row per top-level object: path, ordinal (1-based) and its text."""
     stripped = F.regexp_replace(F.col("line"), _STRING_LITERAL, '""')
     delta = _count(stripped, "{") + _count(stripped, "[") - _count(stripped, "}") - _count(stripped, "]")
-    w = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = (lines.withColumn("_delta", delta)
-              .withColumn("_after", F.sum("_delta").over(w))
-              .withColumn("_start", ((F.col("_after") - F.col("_delta") == 0)
-                                     & (F.trim(F.col("line")) != "")).cast("int"))
-              .withColumn("ordinal", F.sum("_start").over(w).cast("bigint")))
+              .withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines))))
+    marked = _running_sum(marked, "_delta", "_after")
+    marked = marked.withColumn("_start", ((F.col("_after") - F.col("_delta") == 0)
+                                          & (F.trim(F.col("line")) != "")).cast("int"))
+    marked = _running_sum(marked, "_start", "ordinal").withColumn("ordinal", F.col("ordinal").cast("bigint"))
     body = marked.where(F.col("ordinal") > 0)
     return (body.groupBy("path", "ordinal")
             .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_ls"))

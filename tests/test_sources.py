@@ -86,6 +86,14 @@ def test_lims_objects_split_with_braces_inside_strings(spark):
     assert list(typed[2].donated) == [] and typed[3].donated is None
 
 
+def test_lims_split_across_small_blocks(spark):
+    objects = [{"id": f"D{i}", "donated": [f"B{i}", f"C{i}"]} for i in range(40)]
+    text = "\n".join(json.dumps(o, indent=2) for o in objects)
+    lines = _lines(spark, "/lims/donors_3.json", text.split("\n"))
+    got = [json.loads(r.text)["id"] for r in lims.split_objects(lines, block_lines=7).orderBy("ordinal").collect()]
+    assert got == [o["id"] for o in objects]
+
+
 def test_lims_file_that_does_not_parse_is_an_error(spark):
     lines = _lines(spark, "/lims/donors_2.json", ["{", '  "id": "D1"', "}", "not json"])
     with pytest.raises(ValueError):
