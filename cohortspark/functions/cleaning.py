@@ -46,3 +46,40 @@ def clean_cell(col: Column, sentinels=NULL_SENTINELS) -> Column:
 def to_integer(col: Column) -> Column:
     """Whole numbers only; anything else, such as '1.5' or '7 MB', is null."""
     return F.when(col.rlike(_INTEGER_RE), col.try_cast("bigint"))
+
+
+def normalize_columns(df):
+    """Rename a DataFrame's columns as export headers are rewritten; two
+    columns that end up with one name are an error."""
+    names = [normalize_header(c.strip()) for c in df.columns]
+    check_unique_names(names)
+    bad = [n for n in names if not valid_name(n)]
+    if bad:
+        raise ValueError(f"not valid column names after rewriting: {bad}")
+    return df.toDF(*names)
+
+
+def infer_cell_types(df, columns: list[str]) -> dict[str, str]:
+    """One aggregate pass picks 'bigint', 'double' or 'string' per column.
+
+    A column is whole numbers if every non-null cell is one, else numbers if
+    every non-null cell reads as a double, else text; one type per column,
+    never per cell, so declared text such as zero-padded ids stays text.
+    """
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.trim(F.col(f"`{c}`"))
+        aggs.append(F.coalesce(F.bool_and(v.isNull() | v.rlike(_INTEGER_RE)), F.lit(True)).alias(f"i{i}"))
+        aggs.append(F.coalesce(F.bool_and(v.isNull() | v.try_cast("double").isNotNull()), F.lit(True)).alias(f"d{i}"))
+    row = df.agg(*aggs).first()
+    out = {}
+    for i, c in enumerate(columns):
+        out[c] = "bigint" if row[f"i{i}"] else "double" if row[f"d{i}"] else "string"
+    return out
+
+
+def coerce_cells(df, types: dict[str, str]):
+    """Cast trimmed cells to the chosen types; other columns are unchanged."""
+    return df.select(*[
+        (F.trim(F.col(f"`{c}`")).try_cast(types[c]) if c in types and types[c] != "string"
+         else F.col(f"`{c}`")).alias(c) for c in df.columns])

@@ -29,3 +29,24 @@ def table_schema(columns: str) -> StructType:
         name, dtype = part.split(None, 1)
         fields.append(StructField(name, _type(dtype), True))
     return StructType(fields)
+
+
+def conform_schema(df, declared: StructType):
+    """Cast to the declared types, add missing columns as null and drop
+    unknown ones, in declared order. Unreadable values become null;
+    timestamps accept ISO text and a trailing ' UTC'."""
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    cols = []
+    for f in declared.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, TimestampType) and not isinstance(df.schema[f.name].dataType, TimestampType):
+            c = F.try_to_timestamp(F.regexp_replace(c.cast("string"), r"\s*UTC$", ""))
+        else:
+            c = c.try_cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)

@@ -53,6 +53,25 @@ def fileref_backfill(links: DataFrame, manifest: DataFrame) -> DataFrame:
             .select("Sample", "BAM_File_Path", F.coalesce("_ref", "BAM_File_Ref").alias("BAM_File_Ref")))
 
 
+def fileref_table(paths: DataFrame, manifest: DataFrame, sample_column: str = "Sample") -> DataFrame:
+    """Resolve paths to registered file ids: (sample, file_ref, path) rows.
+
+    Every input row is kept; a path with no registered file gets a null
+    reference, and when several files share a path the smallest id wins.
+    """
+    by_path = (manifest.where(F.col("path").isNotNull())
+               .groupBy("path").agg(F.min("file_id").alias("file_ref")))
+    return paths.join(by_path, "path", "left").select(sample_column, "file_ref", "path")
+
+
+def delete_load_results(load_results: DataFrame, load_tag: str, job_id: str | None = None) -> DataFrame:
+    """Load results without the rows of one tag (and optionally one job)."""
+    gone = F.col("load_tag") == load_tag
+    if job_id is not None:
+        gone = gone & (F.col("job_id") == job_id)
+    return load_results.where(~F.coalesce(gone, F.lit(False)))
+
+
 def dangling_refs(links: DataFrame, manifest: DataFrame) -> DataFrame:
     """Link rows whose non-null file reference names no registered file."""
     ids = manifest.select(F.col("file_id").alias("BAM_File_Ref"))

@@ -20,6 +20,13 @@ _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DEC
 _WHOLE_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def read_ndjson(spark, path: str, schema: StructType) -> DataFrame:
+    """Load JSON-lines files against a declared schema; absent fields are
+    null and undeclared fields are ignored. For per-line goodness, budgets
+    and quarantine use :func:`judge_lines` on the files' lines instead."""
+    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+
+
 def _path(name: str) -> str:
     return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
