@@ -1,11 +1,16 @@
 """Index a snapshot's root values as they arrive.
 
-Root values stream in from files. Each micro-batch indexes its values into
-the index left by the previous committed batch and writes a complete new
-index under a path derived from its batch id. Keep-mode indexing of one
-snapshot is idempotent and order-free (a key's document is created once and
-gains the snapshot once), so after all values arrive the index equals the
-batch job whatever the batching, restarts or replays.
+Root values stream in from files. Each micro-batch reads the current
+documents of only its own keys (the base index minus keys changed by earlier
+batches, plus those keys' latest versions), indexes the batch into them, and
+writes just those documents under a path derived from its batch id. The
+index is the base with every key's latest batch version laid over it, so a
+batch costs work in proportion to its keys, not to the index.
+
+Keep-mode indexing of one snapshot is idempotent and order-free (a key's
+document is created once and gains the snapshot once), so after all values
+arrive the index equals the batch job whatever the batching, restarts or
+replays; a replayed batch finds its committed folder and does nothing.
 """
 
 from __future__ import annotations
@@ -18,33 +23,46 @@ from pyspark.sql.types import StructType
 
 from cohortspark.operators.indexing import SAMPLE_MAPPING, apply_mapping, index_snapshot
 from cohortspark.operators.snapshots import requested_roots, select_roots
-from cohortspark.streaming.batches import batch_path, committed_batches, is_committed
+from cohortspark.streaming.batches import batch_path, committed_batches, committed_paths, is_committed
+
+
+def current_index(spark: SparkSession, base_index: str, output: str, before: int | None = None) -> DataFrame:
+    """The base index with each key's latest committed batch version applied.
+
+    ``before`` limits the view to batches with a smaller id.
+    """
+    base = spark.read.parquet(base_index)
+    ids = [i for i in committed_batches(spark, f"{output}/docs") if before is None or i < before]
+    if not ids:
+        return base
+    deltas = spark.read.parquet(*[batch_path(f"{output}/docs", i) for i in ids])
+    latest = deltas.groupBy("root_id").agg(F.max("_batch").alias("_batch"))
+    newest = deltas.join(latest, ["root_id", "_batch"], "left_semi").drop("_batch")
+    untouched = base.join(latest.select("root_id"), "root_id", "left_anti")
+    return untouched.unionByName(newest.select(*base.columns))
 
 
 def stream_index_snapshot(spark: SparkSession, roots_dir: str, roots_schema: StructType, base_index: str,
                           sample_info: DataFrame, snapshot_id: str, builder: Callable[[DataFrame], DataFrame],
-                          checkpoint: str, output: str, max_files_per_trigger: int | None = None) -> str | None:
+                          checkpoint: str, output: str, max_files_per_trigger: int | None = None) -> None:
     """Run the stream until the available files are consumed.
 
-    Returns the path of the latest committed index (``None`` if no batch has
-    run yet). Call again later, with the same ``checkpoint`` and ``output``,
-    to resume after the last committed batch.
+    Call again later with the same ``checkpoint`` and ``output`` to resume
+    after the last committed batch; read the result with
+    :func:`current_index`.
     """
-    indexes, rejections = f"{output}/index", f"{output}/rejected"
-
     def index_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch_path(indexes, batch_id)
+        out = batch_path(f"{output}/docs", batch_id)
         if is_committed(spark, out):
             return
-        earlier = [i for i in committed_batches(spark, indexes) if i < batch_id]
-        source = batch_path(indexes, earlier[-1]) if earlier else base_index
-        index = spark.read.parquet(source)
         roots = requested_roots(batch.where(F.col("snapshot_id") == snapshot_id))
         rows = select_roots(sample_info, "Sample", roots).drop("snapshot_id")
-        result = index_snapshot(index, rows, "Sample", snapshot_id, builder, keep_existing=True)
-        result.rejected.write.mode("overwrite").parquet(batch_path(rejections, batch_id))
-        apply_mapping(result.index, SAMPLE_MAPPING).sortWithinPartitions("root_id") \
-            .write.mode("overwrite").parquet(out)
+        keys = rows.select(F.col("Sample").alias("root_id")).distinct()
+        touched = current_index(spark, base_index, output, before=batch_id).join(keys, "root_id", "left_semi")
+        result = index_snapshot(touched, rows, "Sample", snapshot_id, builder, keep_existing=True)
+        result.rejected.write.mode("overwrite").parquet(batch_path(f"{output}/rejected", batch_id))
+        (apply_mapping(result.index, SAMPLE_MAPPING).withColumn("_batch", F.lit(batch_id))
+         .sortWithinPartitions("root_id").write.mode("overwrite").parquet(out))
 
     reader = spark.readStream.schema(roots_schema)
     if max_files_per_trigger:
@@ -52,5 +70,8 @@ def stream_index_snapshot(spark: SparkSession, roots_dir: str, roots_schema: Str
     query = (reader.parquet(roots_dir).writeStream.foreachBatch(index_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    done = committed_batches(spark, indexes)
-    return batch_path(indexes, done[-1]) if done else None
+
+
+def rejected_keys(spark: SparkSession, output: str) -> DataFrame | None:
+    paths = committed_paths(spark, f"{output}/rejected")
+    return spark.read.parquet(*paths).distinct() if paths else None
