@@ -66,23 +66,31 @@ def filter_agg(docs: DataFrame, predicate, max_field: str) -> DataFrame:
                     F.max(F.when(predicate, F.col(max_field))).alias(f"max_{max_field}"))
 
 
+# Numbers held as text are read as decimals with this many digits after the
+# point, so sums and bucket bounds are exact before the final conversion.
+NUMBER_TYPE = "decimal(28,10)"
+
+
 def as_number(col):
     """Text read as a decimal number; unreadable text is null."""
-    return F.trim(col).try_cast("double")
+    return F.trim(col).try_cast(NUMBER_TYPE)
 
 
 def numeric_stats(docs: DataFrame, field: str) -> DataFrame:
+    """Min, max, sum and mean of a field's numbers, and their distinct count
+    ('6' and '6.00' are one value). Sums are exact decimals."""
     x = as_number(F.col(f"`{field}`"))
     return docs.select(x.alias("_x")).agg(
-        F.min("_x").alias("min_value"), F.max("_x").alias("max_value"),
-        F.sum("_x").alias("sum_value"), F.avg("_x").alias("avg_value"),
+        F.min("_x").cast("double").alias("min_value"), F.max("_x").cast("double").alias("max_value"),
+        F.sum("_x").cast("double").alias("sum_value"), F.avg("_x").cast("double").alias("avg_value"),
         F.count_distinct("_x").cast("bigint").alias("cardinality"))
 
 
 def histogram(docs: DataFrame, field: str, width: float) -> DataFrame:
     """Half-open buckets [b, b + width) holding at least one value."""
     x = as_number(F.col(f"`{field}`"))
-    bucket = (F.floor(x / F.lit(width)) * F.lit(width)).cast("double")
+    w = F.lit(width).cast(NUMBER_TYPE)
+    bucket = (F.floor(x / w) * w).cast("double")
     return (docs.select(bucket.alias("bucket")).where(F.col("bucket").isNotNull())
             .groupBy("bucket").agg(F.count(F.lit(1)).cast("bigint").alias("doc_count")))
 
@@ -130,3 +138,22 @@ def date_histogram(docs: DataFrame, ts: str, unit: str = "month") -> DataFrame:
     bucket = F.date_trunc(unit, F.col(f"`{ts}`"))
     return (docs.select(bucket.alias("bucket")).where(F.col("bucket").isNotNull())
             .groupBy("bucket").agg(F.count(F.lit(1)).cast("bigint").alias("doc_count")))
+
+
+def range_buckets(docs: DataFrame, field: str, ranges: list[tuple[float | None, float | None]]) -> DataFrame:
+    """Documents per half-open range [from, to) of a field's numbers; an open
+    end is None. Ranges may overlap; a document counts in each it falls in.
+    Empty ranges are kept with a zero count."""
+    x = as_number(F.col(f"`{field}`"))
+    conds = []
+    for lo, hi in ranges:
+        c = x.isNotNull()
+        if lo is not None:
+            c = c & (x >= F.lit(lo).cast(NUMBER_TYPE))
+        if hi is not None:
+            c = c & (x < F.lit(hi).cast(NUMBER_TYPE))
+        conds.append(c)
+    counts = docs.agg(*[F.count_if(c).cast("bigint").alias(f"r{i}") for i, c in enumerate(conds)])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(lo).cast("double").alias("from_value"), F.lit(hi).cast("double").alias("to_value"),
+                 F.col(f"r{i}").alias("doc_count")) for i, (lo, hi) in enumerate(ranges)])).alias("r")).select("r.*")

@@ -67,6 +67,16 @@ def apply_mapping(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
+def add_mapped_fields(index: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """A later mapping: add new keyword or text fields, null in existing
+    documents, with their kinds recorded; existing fields keep theirs."""
+    new = {name: kind for name, kind in fields.items() if name not in index.columns}
+    out = index
+    for name, kind in new.items():
+        out = out.withColumn(name, F.lit(None).cast("string").alias(name, metadata={"kind": kind}))
+    return out
+
+
 def describe_fields(index: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Each field with its kind and the number of documents holding a value.
 

@@ -64,3 +64,16 @@ def test_fileref_table_and_load_result_deletes(spark):
     results = spark.createDataFrame([("t1", "j1"), ("t1", "j2"), (None, "j1")], "load_tag string, job_id string")
     assert mf.delete_load_results(results, "t1", "j1").count() == 2
     assert mf.delete_load_results(results, "t1").count() == 1
+
+
+def test_range_buckets_and_later_mappings(spark):
+    from cohortspark.operators.aggs import range_buckets
+    from cohortspark.operators.indexing import add_mapped_fields, describe_fields
+    docs = spark.createDataFrame([("a", "5"), ("b", "10"), ("c", "19.99"), ("d", None), ("e", "x")],
+                                 "root_id string, v string")
+    got = {(r.from_value, r.to_value): r.doc_count
+           for r in range_buckets(docs, "v", [(None, 10.0), (10.0, 20.0), (20.0, None)]).collect()}
+    assert got == {(None, 10.0): 1, (10.0, 20.0): 2, (20.0, None): 0}
+    wider = add_mapped_fields(docs, {"notes": "text", "v": "text"})
+    kinds = {r.field: r.kind for r in describe_fields(wider, {"v": "keyword"}).collect()}
+    assert kinds["notes"] == "text" and kinds["v"] == "keyword"
