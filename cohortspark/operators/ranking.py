@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from cohortspark.session import work_dir
 
 
-def rank_small(df: DataFrame, *order: Column, start: int = 1, name: str = "rank") -> DataFrame:
-    """Number the rows of an already limited result in the given order."""
-    pos = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
-    return df.withColumn(name, pos.cast("int"))
-
-
 def top_n(df: DataFrame, n: int, *order: Column, offset: int = 0,
           name: str = "rank", rank_type: str = "int") -> DataFrame:
     """Rows ``offset+1`` .. ``offset+n`` in order, numbered from ``offset+1``.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortspark.operators import access as ac
 from cohortspark.plans.common import EXAMPLE_USER

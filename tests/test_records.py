@@ -4,7 +4,6 @@ All rows are made up for the tests.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortspark.functions.cleaning import coerce_cells, infer_cell_types, normalize_columns
 from cohortspark.functions.schema import conform_schema, table_schema
@@ -77,3 +76,18 @@ def test_range_buckets_and_later_mappings(spark):
     wider = add_mapped_fields(docs, {"notes": "text", "v": "text"})
     kinds = {r.field: r.kind for r in describe_fields(wider, {"v": "keyword"}).collect()}
     assert kinds["notes"] == "text" and kinds["v"] == "keyword"
+
+
+def test_ndjson_files_and_struct_fields(spark):
+    import uuid
+
+    from cohortspark.session import work_dir
+    from cohortspark.sources.json_lines import read_ndjson
+    folder = f"{work_dir(spark)}/tests/ndjson-{uuid.uuid4().hex}"
+    spark.createDataFrame([('{"Sample": "S1", "EBV_Coverage": 2, "Unknown": 1}',), ('{"Family_ID": "007"}',)],
+                          "value string").write.text(folder)
+    rows = sorted(tuple(r) for r in read_ndjson(spark, folder, table_schema(
+        "Sample string, Family_ID string, EBV_Coverage double")).collect())
+    assert rows == [(None, "007", None), ("S1", None, 2.0)]
+    docs = spark.createDataFrame([("r1", ("a", 1))], "root_id string, body struct<x:string, n:int>")
+    assert tuple(rc.set_field(docs, "body", "x", "b").first().body) == ("b", 1)
