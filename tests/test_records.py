@@ -86,8 +86,8 @@ def test_ndjson_files_and_struct_fields(spark):
     folder = f"{work_dir(spark)}/tests/ndjson-{uuid.uuid4().hex}"
     spark.createDataFrame([('{"Sample": "S1", "EBV_Coverage": 2, "Unknown": 1}',), ('{"Family_ID": "007"}',)],
                           "value string").write.text(folder)
-    rows = sorted(tuple(r) for r in read_ndjson(spark, folder, table_schema(
-        "Sample string, Family_ID string, EBV_Coverage double")).collect())
-    assert rows == [(None, "007", None), ("S1", None, 2.0)]
+    rows = sorted((tuple(r) for r in read_ndjson(spark, folder, table_schema(
+        "Sample string, Family_ID string, EBV_Coverage double")).collect()), key=repr)
+    assert rows == sorted([(None, "007", None), ("S1", None, 2.0)], key=repr)
     docs = spark.createDataFrame([("r1", ("a", 1))], "root_id string, body struct<x:string, n:int>")
     assert tuple(rc.set_field(docs, "body", "x", "b").first().body) == ("b", 1)
