@@ -87,8 +87,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *
     if skip <= 0:
         return df
     numbered = df.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-    first = F.min("_pos").over(Window.partitionBy("_file"))
-    return (numbered.withColumn("_first", first)
+    # Each file's first record position, one small row per file, joined back.
+    first = numbered.groupBy("_file").agg(F.min("_pos").alias("_first"))
+    return (numbered.join(first, "_file")
             .where(F.col("_pos") - F.col("_first") >= skip)
             .drop("_file", "_pos", "_first"))
