@@ -8,7 +8,7 @@ bypass it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 READER = "reader"
@@ -168,3 +168,23 @@ def snapshot_doc_counts(docs: DataFrame, snapshot_ids: DataFrame,
     return (wanted.join(counts, "snapshot_id", "left")
             .select("snapshot_id", F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count")))
 
+
+
+def change_history(policies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every change of every policy tuple in time order (ties by change id),
+    with whether the tuple was present before and after it.
+
+    The window runs per tuple over its own changes only; presence before the
+    first change comes from the starting policies.
+    """
+    start = policies.select(*POLICY_KEY).distinct().withColumn("_present", F.lit(True))
+    order = Window.partitionBy(*POLICY_KEY).orderBy("changed_at", "change_id")
+    steps = (changes.join(start, POLICY_KEY, "left")
+             .withColumn("step", F.row_number().over(order).cast("int"))
+             .withColumn("_prev", F.lag("action").over(order)))
+    before = F.when(F.col("_prev").isNull(), F.coalesce(F.col("_present"), F.lit(False))).otherwise(
+        F.col("_prev") == "add")
+    after = F.col("action") == "add"
+    return steps.select(*POLICY_KEY, "step", "change_id", "changed_at", "action",
+                        before.alias("present_before"), after.alias("present_after"),
+                        (before != after).alias("effective"))

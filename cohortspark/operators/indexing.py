@@ -323,6 +323,43 @@ def stale_documents(index: DataFrame, sample_info: DataFrame) -> DataFrame:
     return joined.select("root_id", status.alias("status"))
 
 
+def refresh_documents(index: DataFrame, sample_info: DataFrame, builder: Builder) -> DataFrame:
+    """Rebuild the body of every stale document from its current sample row.
+
+    A document is stale when its key has exactly one distinct sample row and
+    that row disagrees on family, population or super-population. Rebuilt
+    documents keep their root key and membership; all other documents,
+    including missing and ambiguous ones, are unchanged.
+    """
+    status = stale_documents(index, sample_info)
+    variants, distinct_rows = key_variants(sample_info, "Sample")
+    single = distinct_rows.join(variants.where(F.col("_variants") == 1), "Sample", "left_semi")
+    stale_keys = status.where(F.col("status") == "stale").select("root_id").distinct()
+    fresh = builder(single.join(stale_keys.withColumnRenamed("root_id", "Sample"), "Sample", "left_semi"))
+    body = [c for c in index.columns if c not in ("root_id", "snapshot_ids")]
+    flagged = index.join(stale_keys.withColumn("_stale", F.lit(True)), "root_id", "left")
+    # Rows are matched to their fresh body by key; stale status is per key
+    # because it depends only on the key's sample rows and the row's body.
+    current = flagged.join(fresh.select("root_id", *[F.col(c).alias(f"_new_{c}") for c in body if c in fresh.columns]),
+                           "root_id", "left")
+    is_stale = F.coalesce(F.col("_stale"), F.lit(False)) & _row_disagrees(body)
+    cols = [F.col("root_id"), F.col("snapshot_ids")]
+    for c in body:
+        new = F.col(f"_new_{c}") if c in fresh.columns else F.col(f"`{c}`")
+        cols.append(F.when(is_stale, new).otherwise(F.col(f"`{c}`")).alias(c))
+    return current.select(*cols)
+
+
+def _row_disagrees(body: list[str]) -> Column:
+    """True when this row's own keyword body differs from the fresh one."""
+    checks = [~F.col(f"`{a}`").eqNullSafe(F.col(f"_new_{a}"))
+              for a in ("family_id", "Population", "Super_Population") if a in body]
+    out = F.lit(False)
+    for c in checks:
+        out = out | c
+    return out
+
+
 def run_builder(context: DataFrame, fn: Callable[[str, str, str, str], str],
                 schema: StructType | str | None = None) -> DataFrame:
     """Run user code once per root key and parse its JSON output.

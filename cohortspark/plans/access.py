@@ -48,6 +48,11 @@ def user_visible_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ac.visible_counts(read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "policies"))
 
 
+def policy_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged change per policy tuple, in time order, with its effect."""
+    return ac.change_history(read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "policy_changes"))
+
+
 # Reference SQL (DuckDB, tables as views) for the jobs above.
 
 _READERS = "resource_type = 'snapshot' AND policy = 'reader'"
@@ -99,3 +104,19 @@ SELECT m.member, (SELECT count(*) FROM d WHERE EXISTS (
        AS visible_docs
 FROM (SELECT DISTINCT member FROM g) m
 """
+
+POLICY_AUDIT_TRAIL_SQL = """
+WITH start AS (SELECT DISTINCT resource_type, resource_id, policy, member FROM policies),
+steps AS (
+  SELECT c.resource_type, c.resource_id, c.policy, c.member, c.change_id, c.changed_at, c.action,
+         (row_number() OVER w)::INTEGER AS step, lag(c.action) OVER w AS prev,
+         EXISTS (SELECT 1 FROM start s WHERE s.resource_type = c.resource_type AND s.resource_id = c.resource_id
+                 AND s.policy = c.policy AND s.member = c.member) AS at_start
+  FROM policy_changes c
+  WINDOW w AS (PARTITION BY c.resource_type, c.resource_id, c.policy, c.member ORDER BY c.changed_at, c.change_id))
+SELECT resource_type, resource_id, policy, member, step, change_id, changed_at, action,
+       CASE WHEN prev IS NULL THEN at_start ELSE prev = 'add' END AS present_before,
+       action = 'add' AS present_after,
+       (CASE WHEN prev IS NULL THEN at_start ELSE prev = 'add' END) <> (action = 'add') AS effective
+FROM steps
+"""

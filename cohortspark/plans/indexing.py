@@ -142,6 +142,14 @@ def stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.stale_documents(read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "sample_info"))
 
 
+def refresh_stale_documents(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rebuild stale documents from their current sample rows, keeping
+    membership; write the refreshed index to a new location."""
+    index = read_table(spark, data_dir, "index_docs")
+    refreshed = ix.refresh_documents(index, read_table(spark, data_dir, "sample_info"), _builder(as_of))
+    return write_and_read(ix.apply_mapping(refreshed, ix.SAMPLE_MAPPING), "index_refresh", sort_within=["root_id"])
+
+
 def dump_index(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Every stored document, no access check, ordered by root key."""
     out = read_table(spark, data_dir, "index_docs").orderBy("root_id")
@@ -289,3 +297,28 @@ SELECT root_id, date_created,
             WHEN regexp_full_match(date_created, '[0-9]+') THEN epoch_ms(date_created::BIGINT) END AS created
 FROM index_docs
 """
+
+REFRESH_STALE_DOCUMENTS_SQL = """
+WITH v AS (SELECT Sample, count(*) AS n FROM (SELECT DISTINCT * FROM sample_info WHERE Sample IS NOT NULL)
+           GROUP BY Sample),
+one AS (SELECT DISTINCT si.* FROM sample_info si JOIN v ON v.Sample = si.Sample WHERE v.n = 1),
+j AS (SELECT d.*, o.Sample AS o_sample, o.Family_ID AS o_fam, o.Population AS o_pop,
+             o.Super_Population AS o_sp, o.Phase1_E_Platform AS o_e, o.Phase1_LC_Centers AS o_lc,
+             o.EBV_Coverage AS o_ebv, o.Population_Description AS o_pd, o.Super_Population_Description AS o_spd,
+             (o.Sample IS NOT NULL AND NOT (d.family_id IS NOT DISTINCT FROM o.Family_ID
+                AND d.Population IS NOT DISTINCT FROM o.Population
+                AND d.Super_Population IS NOT DISTINCT FROM o.Super_Population)) AS stale
+      FROM index_docs d LEFT JOIN one o ON o.Sample = d.root_id)
+SELECT root_id, snapshot_ids,
+       CASE WHEN stale THEN '2023-01-01 00:00:00' ELSE date_created END AS date_created,
+       CASE WHEN stale THEN o_sample ELSE sample END AS sample,
+       CASE WHEN stale THEN o_fam ELSE family_id END AS family_id,
+       CASE WHEN stale THEN o_pop ELSE Population END AS Population,
+       CASE WHEN stale THEN o_sp ELSE Super_Population END AS Super_Population,
+       CASE WHEN stale THEN o_e ELSE Phase1_E_Platform END AS Phase1_E_Platform,
+       CASE WHEN stale THEN o_lc ELSE Phase1_LC_Centers END AS Phase1_LC_Centers,
+       CASE WHEN stale THEN regexp_replace(o_ebv::VARCHAR, '\\.0$', '') ELSE EBV_Coverage END AS EBV_Coverage,
+       CASE WHEN stale THEN o_pd ELSE population_description END AS population_description,
+       CASE WHEN stale THEN o_spd ELSE super_population_description END AS super_population_description
+FROM j
+"""

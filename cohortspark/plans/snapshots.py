@@ -99,6 +99,21 @@ def cut_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.join(totals, "snapshot_id").select("snapshot_id", "file_id", "path", "size", "snapshot_bytes")
 
 
+def snapshot_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset: BAM-asset snapshots, distinct files they reach, the bytes
+    of those files once each, and the bytes counted once per snapshot."""
+    files = _snapshot_files(spark, data_dir)
+    datasets = read_table(spark, data_dir, "snapshots").select("snapshot_id", "dataset")
+    per = files.join(datasets, "snapshot_id")
+    distinct_files = (per.select("dataset", "file_id", "size").distinct()
+                      .groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias("files"),
+                                              F.sum("size").cast("bigint").alias("distinct_bytes")))
+    totals = per.groupBy("dataset").agg(F.count_distinct("snapshot_id").cast("bigint").alias("snapshots"),
+                                        F.sum("size").cast("bigint").alias("snapshot_bytes"))
+    return totals.join(distinct_files, "dataset").select("dataset", "snapshots", "files", "distinct_bytes",
+                                                         "snapshot_bytes")
+
+
 def readable_files(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
     """Files reachable through the BAM-asset snapshots a user may read."""
     readable = readable_snapshot_ids(read_table(spark, data_dir, "policies"), user)
@@ -279,3 +294,12 @@ SELECT snapshot_id, root_value, count(*)::BIGINT AS occurrences FROM snapshot_ro
 WHERE root_value IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sample_info si WHERE si.Sample = r.root_value)
 GROUP BY snapshot_id, root_value
 """
+
+SNAPSHOT_STORAGE_SQL = _FILES.format(roots=_ROOTS.format(asset="sample_bam")) + """,
+per AS (SELECT f.*, s.dataset FROM files f JOIN snapshots s ON s.snapshot_id = f.snapshot_id),
+d AS (SELECT dataset, count(*)::BIGINT AS files, sum(size)::BIGINT AS distinct_bytes
+      FROM (SELECT DISTINCT dataset, file_id, size FROM per) GROUP BY dataset)
+SELECT p.dataset, count(DISTINCT p.snapshot_id)::BIGINT AS snapshots, any_value(d.files) AS files,
+       any_value(d.distinct_bytes) AS distinct_bytes, sum(p.size)::BIGINT AS snapshot_bytes
+FROM per p JOIN d USING (dataset) GROUP BY p.dataset
+"""
