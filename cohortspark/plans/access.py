@@ -11,10 +11,12 @@ from cohortspark.sources.tables import read_table
 
 
 def readable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's snapshots with an exact reader policy."""
     return ac.reader_grants(read_table(spark, data_dir, "policies"))
 
 
 def access_filter(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
+    """Documents listing at least one snapshot the user may read, once each."""
     readable = ac.readable_snapshot_ids(read_table(spark, data_dir, "policies"), user)
     return ac.access_filter(read_table(spark, data_dir, "index_docs"), readable).select("root_id", "snapshot_ids")
 
@@ -27,6 +29,7 @@ def check_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct members of every policy on every resource."""
     return ac.policy_members(read_table(spark, data_dir, "policies"))
 
 
@@ -38,6 +41,7 @@ def apply_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readable_snapshot_docs(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
+    """For one user, documents visible through each readable snapshot."""
     readable = ac.readable_snapshot_ids(read_table(spark, data_dir, "policies"), user)
     counts = ac.snapshot_doc_counts(read_table(spark, data_dir, "index_docs"), readable)
     names = read_table(spark, data_dir, "snapshots").select("snapshot_id", "name")
@@ -45,6 +49,7 @@ def readable_snapshot_docs(spark: SparkSession, data_dir: str, user: str = EXAMP
 
 
 def user_visible_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every member with a reader grant, how many documents they see."""
     return ac.visible_counts(read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "policies"))
 
 

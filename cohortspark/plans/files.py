@@ -16,27 +16,33 @@ def link_bam_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files per state for every load tag and job."""
     return mf.bulk_load_report(read_table(spark, data_dir, "load_results"))
 
 
 def load_target_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, success, file id and last error per load target."""
     return mf.load_target_outcome(read_table(spark, data_dir, "load_results"))
 
 
 def fileref_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BAM link rows with references set from registered paths."""
     return mf.fileref_backfill(read_table(spark, data_dir, "bam_file"), read_table(spark, data_dir, "file_manifest"))
 
 
 def dangling_file_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BAM link rows whose file reference names no registered file."""
     return mf.dangling_refs(read_table(spark, data_dir, "bam_file"), read_table(spark, data_dir, "file_manifest"))
 
 
 def file_lookup(spark: SparkSession, data_dir: str, directory: str = "/vcf_files/release_2",
                 depth: int = 2) -> DataFrame:
+    """Files under one manifest directory down to a given depth."""
     return mf.lookup_directory(read_table(spark, data_dir, "file_manifest"), directory, depth)
 
 
 def directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes, file counts and checksums of every manifest directory."""
     return mf.directory_rollup(read_table(spark, data_dir, "file_manifest"))
 
 
@@ -49,6 +55,7 @@ def manifest_delete(spark: SparkSession, data_dir: str, load_tag: str = "batch 0
 
 
 def manifest_batch(spark: SparkSession, data_dir: str, last: int = 500, n: int = 100) -> DataFrame:
+    """One slice of the path-ordered manifest for a load batch."""
     return mf.manifest_slice(read_table(spark, data_dir, "file_manifest"), last, n)
 
 

@@ -117,10 +117,12 @@ def root_keys(spark: SparkSession, data_dir: str, snapshot_name: str = "qc_pass_
 
 
 def check_unique_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root keys held by more than one stored document."""
     return ix.duplicate_documents(read_table(spark, data_dir, "index_docs"))
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per snapshot and the greatest root key among them."""
     return ix.high_water_marks(read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "snapshots"))
 
 
@@ -134,11 +136,13 @@ def delete_documents(spark: SparkSession, data_dir: str, snapshot_name: str = "q
 
 
 def lookup_existing(spark: SparkSession, data_dir: str, snapshot_name: str = "trio_2021_02") -> DataFrame:
+    """Stored documents per root key of one snapshot."""
     sid = snapshot_id(read_table(spark, data_dir, "snapshots"), snapshot_name)
     return ix.lookup_existing(snapshot_keys(spark, data_dir, sid), read_table(spark, data_dir, "index_docs"))
 
 
 def stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's status against its current sample rows."""
     return ix.stale_documents(read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "sample_info"))
 
 
@@ -157,10 +161,12 @@ def dump_index(spark: SparkSession, data_dir: str, limit: int | None = None) ->
 
 
 def show_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index field with its kind and number of documents holding a value."""
     return ix.describe_fields(read_table(spark, data_dir, "index_docs"), ix.SAMPLE_MAPPING)
 
 
 def normalize_date_created(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creation stamps in either encoding read as one timestamp."""
     docs = read_table(spark, data_dir, "index_docs")
     return docs.select("root_id", "date_created", normalize_created(F.col("date_created")).alias("created"))
 

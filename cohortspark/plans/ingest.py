@@ -43,6 +43,7 @@ def staged(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
 
 
 def judged_sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged sample lines with their goodness, reason and typed fields."""
     return jl.judge_lines(staged(spark, data_dir, SAMPLE_LINES), SAMPLE_INFO_SCHEMA)
 
 

@@ -49,67 +49,81 @@ def cohort_facets(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER,
 
 
 def match_all(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER, boost: float = 2.0) -> DataFrame:
+    """Every readable document with a constant boosted score."""
     visible, _ = _visible(spark, data_dir, user)
     return _scored(q.search(visible, q.MatchAll(boost)))
 
 
 def term_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of one exact population value."""
     return _scored(q.search(_docs(spark, data_dir), q.Term("Population", "KLV")))
 
 
 def terms_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of any of several exact population values."""
     return _scored(q.search(_docs(spark, data_dir), q.Terms("Population", ["KLV", "MRT", "osk"])))
 
 
 def match_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose EBV coverage keyword equals a number taken as text."""
     return _scored(q.search(_docs(spark, data_dir), q.MatchKeyword("EBV_Coverage", 6)))
 
 
 def match_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BM25-ranked documents holding any query token in their description."""
     return _scored(q.search(_docs(spark, data_dir), q.MatchText("population_description", "Coastal harbour ÑANDÚ")))
 
 
 def match_text_and(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BM25-ranked documents holding every query token in their description."""
     clause = q.MatchText("population_description", "Highland  FAMILIES oskel", operator="and")
     return _scored(q.search(_docs(spark, data_dir), clause))
 
 
 def range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose EBV coverage text lies in a text range."""
     hits = q.search(_docs(spark, data_dir), q.Range("EBV_Coverage", gte="10", lt="20"))
     return _scored(hits, "EBV_Coverage")
 
 
 def wildcard_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose sample id matches a glob, with a boosted score."""
     return _scored(q.search(_docs(spark, data_dir), q.Wildcard("sample", "NA0?00*1", boost=1.5)))
 
 
 def field_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents holding a platform value and at least one membership id."""
     clause = q.Bool(must=[q.Exists("Phase1_E_Platform")], filter=[q.Exists("snapshot_ids")])
     return _scored(q.search(_docs(spark, data_dir), clause))
 
 
 def match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with a description token within one edit of a query token."""
     clause = q.Fuzzy("population_description", "Harbur", fuzziness=1, prefix_length=1)
     return _scored(q.search(_docs(spark, data_dir), clause))
 
 
 def match_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose description holds a phrase's tokens in order."""
     return _scored(q.search(_docs(spark, data_dir), q.Phrase("population_description", "River  DELTA communities")))
 
 
 def bool_must_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and term clauses that must hold, plus a non-scoring platform filter."""
     clause = q.Bool(must=[q.MatchText("population_description", "river delta"), q.Term("Super_Population", "STH")],
                     filter=[q.Term("Phase1_E_Platform", "SOLD")])
     return _scored(q.search(_docs(spark, data_dir), clause))
 
 
 def boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text matches, demoted when they also belong to one population."""
     clause = q.Boosting(q.MatchText("population_description", "island households"),
                         q.Term("Population", "PLW"), negative_boost=0.3)
     return _scored(q.search(_docs(spark, data_dir), clause))
 
 
 def bool_should_not(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At least two of three scored clauses, excluding documents with a platform."""
     clause = q.Bool(should=[q.Term("Super_Population", "EST"), q.Term("Population", "YRV"),
                             q.MatchText("population_description", "oasis town")],
                     minimum_should_match=2, must_not=[q.Exists("Phase1_E_Platform")])
@@ -117,11 +131,13 @@ def bool_should_not(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_hits(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The ten best BM25 hits of a description query, ties by root key."""
     hits = q.search(_docs(spark, data_dir), q.MatchText("population_description", "valley coastal towns"))
     return q.top_hits(hits, size).select("rank", "root_id", F.col("_score").alias("score"))
 
 
 def count_hits(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
+    """Number of readable documents in one super-population."""
     visible, _ = _visible(spark, data_dir, user)
     return q.count_hits(q.search(visible, q.Term("Super_Population", "NRD")))
 
@@ -134,41 +150,50 @@ def text_search_facets(spark: SparkSession, data_dir: str, user: str = EXAMPLE_U
 
 
 def sort_page_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One page of documents ordered by EBV coverage, nulls last."""
     return q.sort_page(_docs(spark, data_dir), "EBV_Coverage", offset=20, size=10,
                        fields=["root_id", "EBV_Coverage"])
 
 
 def agg_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten sequencing-centre values by document count."""
     return aggs.terms_facet(_docs(spark, data_dir), "Phase1_LC_Centers", 10, value_name="value")
 
 
 def agg_value_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of values of sample, family, EBV coverage and membership ids."""
     return aggs.value_counts(_docs(spark, data_dir), {
         "sample_count": "sample", "family_id_count": "family_id", "ebv_count": "EBV_Coverage",
         "snapshot_id_count": "snapshot_ids"})
 
 
 def agg_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest root key and greatest EBV coverage text, in binary order."""
     return aggs.max_values(_docs(spark, data_dir), {"max_root_id": "root_id", "max_ebv": "EBV_Coverage"})
 
 
 def agg_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of one super-population's documents and their greatest root key."""
     return aggs.filter_agg(_docs(spark, data_dir), F.col("Super_Population") == "EST", "root_id")
 
 
 def agg_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min, max, sum, mean and distinct count of EBV coverage read as a number."""
     return aggs.numeric_stats(_docs(spark, data_dir), "EBV_Coverage")
 
 
 def agg_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per 10-wide bucket of EBV coverage read as a number."""
     return aggs.histogram(_docs(spark, data_dir), "EBV_Coverage", 10.0)
 
 
 def agg_nested_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three populations inside each super-population, with parent counts."""
     return aggs.nested_terms(_docs(spark, data_dir), "Super_Population", "Population", 3)
 
 
 def approx_distinct_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct families per super-population (HyperLogLog++)."""
     return aggs.approx_distinct(_docs(spark, data_dir), "Super_Population", "family_id")
 
 

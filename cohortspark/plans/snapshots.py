@@ -178,14 +178,17 @@ def check_single_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested, resolved, missing and repeated roots per snapshot."""
     return sn.snapshot_sizes(read_table(spark, data_dir, "snapshots"), _root_counts(spark, data_dir))
 
 
 def snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot pairs sharing roots: shared count and each one's size."""
     return sn.snapshot_overlap(read_table(spark, data_dir, "snapshot_roots"))
 
 
 def orphan_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested root values naming no sample row, with request counts."""
     return sn.orphan_roots(read_table(spark, data_dir, "snapshot_roots"),
                            read_table(spark, data_dir, "sample_info"), "Sample")
 
