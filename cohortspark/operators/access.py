@@ -73,15 +73,29 @@ def access_filter(docs: DataFrame, readable: DataFrame,
     return keyed.join(visible, "_sig", "left_semi").drop("_sig")
 
 
-def trim_membership(docs: DataFrame, readable: DataFrame,
-                    ids_col: str = "snapshot_ids") -> DataFrame:
-    """Keep only readable ids in each membership list, in stored order."""
+def trim_membership(docs: DataFrame, readable: DataFrame, ids_col: str = "snapshot_ids",
+                    key: str | None = None) -> DataFrame:
+    """Keep only readable ids in each membership list, in stored order.
+
+    A small grant set is applied as a literal filter on each list. A large
+    one needs ``key``, a column unique per row (such as a hit's rank): list
+    elements are exploded with their positions, semi-joined to the grants
+    and gathered back per row.
+    """
     ids = _inline_ids(readable)
-    if ids is None:
-        raise ValueError("too many grants to trim membership inline")
-    grant = F.array(*[F.lit(i) for i in ids]) if ids else F.array().cast("array<string>")
-    return docs.withColumn(
-        ids_col, F.filter(F.col(ids_col), lambda x: F.coalesce(F.array_contains(grant, x), F.lit(False))))
+    if ids is not None:
+        grant = F.array(*[F.lit(i) for i in ids]) if ids else F.array().cast("array<string>")
+        keep = lambda x: F.coalesce(F.array_contains(grant, x), F.lit(False))
+        return docs.withColumn(ids_col, F.filter(F.col(ids_col), keep))
+    if key is None:
+        raise ValueError("trimming membership against a large grant set needs a row key")
+    elements = (docs.select(key, F.posexplode(ids_col).alias("_pos", "snapshot_id"))
+                .join(readable.select("snapshot_id").distinct(), "snapshot_id", "left_semi"))
+    kept = (elements.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_pos", "snapshot_id"))).alias("_k"))
+            .select(key, F.transform("_k", lambda e: e["snapshot_id"]).alias("_trimmed")))
+    empty = F.when(F.col(ids_col).isNull(), F.lit(None)).otherwise(F.array().cast("array<string>"))
+    return (docs.join(kept, key, "left")
+            .withColumn(ids_col, F.coalesce(F.col("_trimmed"), empty)).drop("_trimmed"))
 
 
 def visible_counts(docs: DataFrame, policies: DataFrame,

@@ -37,7 +37,8 @@ def secure_search(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER,
     visible, readable = _visible(spark, data_dir, user)
     hits = q.search(visible, q.MatchText("population_description", text))
     top = q.top_hits(hits, size)
-    return trim_membership(top, readable).select("rank", "root_id", F.col("_score").alias("score"), "snapshot_ids")
+    trimmed = trim_membership(top, readable, key="rank")
+    return trimmed.select("rank", "root_id", F.col("_score").alias("score"), "snapshot_ids")
 
 
 def cohort_facets(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER,

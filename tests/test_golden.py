@@ -7,13 +7,14 @@ tests.
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortspark.operators import access as ac
 from cohortspark.operators import indexing as ix
 from cohortspark.operators import search as q
 from cohortspark.operators import snapshots as sn
-from cohortspark.functions.schema import table_schema
+from cohortspark.functions.schema import conform_schema, table_schema
 
 AS_OF = "2023-01-01T00:00:00+00:00"
 
@@ -131,7 +132,7 @@ def test_high_water_marks(spark):
 def test_conflicting_rows_and_duplicate_documents_are_rejected(spark, samples):
     conflicting = samples.unionByName(samples.where(F.col("Sample") == "HG00096").withColumn("Population", F.lit("MRT")))
     index = spark.createDataFrame([("HG00097", ["X"]), ("HG00097", ["Y"])], "root_id string, snapshot_ids array<string>")
-    index = ix._conform(index, _empty_index(spark))
+    index = conform_schema(index, INDEX_SCHEMA)
     rows = sn.select_roots(conflicting, "Sample", sn.requested_roots(_roots(spark, "A"))).drop("snapshot_id")
     result = ix.index_snapshot(index, rows, "Sample", "A", lambda r: ix.sample_documents(r, AS_OF), True)
     reasons = {r.root_id: r.reason for r in result.rejected.collect()}
@@ -217,3 +218,14 @@ def test_apply_changes_uses_time_order_not_arrival(spark):
         F.lit("reader").alias("policy"), "member")
     got = {r.member for r in ac.apply_policy_changes(start, changes).collect()}
     assert got == {"m1"}
+
+
+def test_membership_trim_by_join_equals_literal_trim(spark, samples, monkeypatch):
+    index = _index(spark, samples, _index(spark, samples, _empty_index(spark), "F", True), "G", True)
+    ranked = index.withColumn("rank", F.row_number().over(Window.orderBy("root_id")))
+    readable = ac.readable_snapshot_ids(_policies(spark, [("u", "G", "reader")]), "u")
+    literal = {r.root_id: list(r.snapshot_ids) for r in ac.trim_membership(ranked, readable, key="rank").collect()}
+    monkeypatch.setattr(ac, "MAX_INLINE_GRANTS", 0)
+    joined = {r.root_id: list(r.snapshot_ids) for r in ac.trim_membership(ranked, readable, key="rank").collect()}
+    assert literal == joined
+    assert literal["NA20514"] == ["G"] and literal["HG03909"] == []
