@@ -16,10 +16,13 @@ def write_table(df: DataFrame, job: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> str:
     """Write Parquet to a new location and return the path."""
     path = new_location(df.sparkSession, job)
-    # Rebalancing lets adaptive execution merge small partitions and split
-    # hot ones, so a partitioned write yields few files per value without
-    # sending a value held by a third of the rows to one task.
-    out = df.hint("rebalance", *(partition_by or []))
+    out = df
+    if partition_by:
+        # Rebalancing on the partition columns lets adaptive execution merge
+        # small partitions and split hot ones, so each value gets few files
+        # and a value holding a third of the rows is still written by many
+        # tasks. Unpartitioned writes keep the parallelism of their input.
+        out = out.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("errorifexists")
