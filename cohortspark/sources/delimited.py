@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from cohortspark.functions.schema import table_schema
+from cohortspark.sources.tables import spread
 from cohortspark.functions.cleaning import check_unique_names, clean_cell, normalize_header_col, to_integer
 
 # Declared columns of the case export table, in order.
@@ -51,7 +52,7 @@ def clean_export(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     hdr = headers(lines)
     check_headers(hdr)
-    data = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    data = (spread(lines.where((F.col("line_no") > 1) & (F.col("line") != "")))
             .select("path", "line_no", F.split(F.col("line"), "\t", -1).alias("_cells")))
     joined = data.join(hdr, "path")
     cols = []

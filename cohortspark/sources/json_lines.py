@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DataType, DoubleType, FloatType, IntegerType, LongType,
                                StringType, StructType, TimestampType)
 
+from cohortspark.sources.tables import spread
+
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 _WHOLE_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -52,11 +54,11 @@ def _kind_ok(kind: Column, dtype: DataType) -> Column:
 def judge_lines(lines: DataFrame, schema: StructType, line_col: str = "line") -> DataFrame:
     """Add ``_good``, ``_reason``, ``_unknown`` and the typed declared fields.
 
-    All checks are built-in expressions evaluated JVM-side, line by line, so
-    the work spreads over as many tasks as the input has partitions.
+    All checks are built-in expressions evaluated JVM-side, line by line; an
+    input arriving in fewer partitions than there are cores is spread first.
     """
     v = F.try_parse_json(F.col(line_col))
-    judged = lines.withColumn("_v", v)
+    judged = (lines if lines.isStreaming else spread(lines)).withColumn("_v", v)
     top = F.schema_of_variant(F.col("_v"))
     is_object = F.coalesce(top.startswith("OBJECT"), F.lit(False))
     bad_fields = []
