@@ -371,7 +371,9 @@ def corpus_stats(tokenized: DataFrame, query: Clause) -> dict:
     The result is one small row (its size is set by the query, not the
     data), so it is brought to the driver and inlined as literals.
     """
-    wanted = {f: t for f, t in query.text_fields().items() if _tok_col(f) in tokenized.columns}
+    # Only scored clauses need statistics; phrase and fuzzy clauses list
+    # their field with no terms, so they add tokens but no aggregate pass.
+    wanted = {f: t for f, t in query.text_fields().items() if t and _tok_col(f) in tokenized.columns}
     if not wanted:
         return {}
     aggs, keys = [], []

@@ -70,3 +70,12 @@ def stream_index_snapshot(spark: SparkSession, roots_dir: str, roots_schema: Str
     query = (reader.parquet(roots_dir).writeStream.foreachBatch(index_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def compact(spark: SparkSession, base_index: str, output: str, target: str) -> str:
+    """Write the merged view (base plus latest batch versions) as one table
+    at ``target``, a path not used before, so readers scan a single table
+    instead of merging batches on every read."""
+    merged = current_index(spark, base_index, output)
+    apply_mapping(merged, SAMPLE_MAPPING).sortWithinPartitions("root_id").write.mode("errorifexists").parquet(target)
+    return target
