@@ -193,3 +193,40 @@ def catalog_search(snapshots: DataFrame, policies: DataFrame, user: str, text: s
     hit = (F.contains(F.lower("name"), needle)
            | F.coalesce(F.contains(F.lower("description"), needle), F.lit(False)))
     return snapshots.join(visible, "snapshot_id", "left_semi").where(hit)
+
+
+def membership_diff(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Distinct root values of two snapshots, each tagged 'first_only',
+    'second_only' or 'both'. Inputs hold one snapshot's (root_value) rows."""
+    a = first.select("root_value").where(F.col("root_value").isNotNull()).distinct().withColumn("_a", F.lit(True))
+    b = second.select("root_value").where(F.col("root_value").isNotNull()).distinct().withColumn("_b", F.lit(True))
+    side = (F.when(F.col("_a") & F.col("_b"), F.lit("both"))
+            .when(F.col("_a"), F.lit("first_only")).otherwise(F.lit("second_only")))
+    return a.join(b, "root_value", "full").select("root_value", side.alias("side"))
+
+
+def pedigree_linkage(pedigree: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per family: individuals, how many have a sample row, parents named
+    ('0' means unknown), and named parents with no pedigree row of their own.
+
+    Parent lookups are joins on distinct ids, so a large family is still a
+    grouped aggregate, never a per-family loop.
+    """
+    people = pedigree.where(F.col("Family_ID").isNotNull())
+    known_samples = samples.select(F.col("Sample").alias("Individual_ID")).where(
+        F.col("Individual_ID").isNotNull()).distinct().withColumn("_has_sample", F.lit(True))
+    listed = pedigree.select(F.col("Individual_ID").alias("parent_id")).distinct().withColumn("_listed", F.lit(True))
+    parents = (people.select("Family_ID", F.explode(F.array("Paternal_ID", "Maternal_ID")).alias("parent_id"))
+               .where(F.col("parent_id") != "0")
+               .join(listed, "parent_id", "left"))
+    parent_counts = parents.groupBy("Family_ID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("parents_named"),
+        F.count_if(F.col("_listed").isNull()).cast("bigint").alias("parents_missing"))
+    members = (people.join(known_samples, "Individual_ID", "left").groupBy("Family_ID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("individuals"),
+        F.count_if(F.col("_has_sample").isNotNull()).cast("bigint").alias("with_sample")))
+    zero = F.lit(0).cast("bigint")
+    return (members.join(parent_counts, "Family_ID", "left")
+            .select("Family_ID", "individuals", "with_sample",
+                    F.coalesce("parents_named", zero).alias("parents_named"),
+                    F.coalesce("parents_missing", zero).alias("parents_missing")))

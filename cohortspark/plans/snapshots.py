@@ -141,6 +141,27 @@ def snapshot_project(spark: SparkSession, data_dir: str, snapshot_name: str = "R
     return out["sample_info"].select("Sample", "Population", "Super_Population")
 
 
+def snapshot_membership_diff(spark: SparkSession, data_dir: str, first: str = "pilot_2020_01",
+                             second: str = "trio_2021_02") -> DataFrame:
+    """Root values only in the first snapshot, only in the second, or in both,
+    with how many stored documents hold each."""
+    snapshots = read_table(spark, data_dir, "snapshots")
+    roots = read_table(spark, data_dir, "snapshot_roots")
+    a = roots.where(F.col("snapshot_id") == snapshot_id(snapshots, first))
+    b = roots.where(F.col("snapshot_id") == snapshot_id(snapshots, second))
+    diff = sn.membership_diff(a, b)
+    docs = (read_table(spark, data_dir, "index_docs").groupBy(F.col("root_id").alias("root_value"))
+            .agg(F.count(F.lit(1)).alias("_docs")))
+    return (diff.join(docs, "root_value", "left")
+            .select("root_value", "side", F.coalesce("_docs", F.lit(0)).cast("bigint").alias("doc_count")))
+
+
+def pedigree_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family: members, members with a sample row, named parents and
+    named parents missing from the pedigree."""
+    return sn.pedigree_linkage(read_table(spark, data_dir, "pedigree"), read_table(spark, data_dir, "sample_info"))
+
+
 def snapshot_union(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("pilot_2020_01", "trio_2021_02"),
                    super_population: str = "NRD") -> DataFrame:
     """Root rows of several snapshots stacked under their names, filtered."""
@@ -306,3 +327,32 @@ SELECT p.dataset, count(DISTINCT p.snapshot_id)::BIGINT AS snapshots, any_value(
        any_value(d.distinct_bytes) AS distinct_bytes, sum(p.size)::BIGINT AS snapshot_bytes
 FROM per p JOIN d USING (dataset) GROUP BY p.dataset
 """
+
+SNAPSHOT_MEMBERSHIP_DIFF_SQL = """
+WITH a AS (SELECT DISTINCT r.root_value FROM snapshot_roots r JOIN snapshots s ON s.snapshot_id = r.snapshot_id
+           WHERE s.name = 'pilot_2020_01' AND r.root_value IS NOT NULL),
+b AS (SELECT DISTINCT r.root_value FROM snapshot_roots r JOIN snapshots s ON s.snapshot_id = r.snapshot_id
+      WHERE s.name = 'trio_2021_02' AND r.root_value IS NOT NULL),
+d AS (SELECT coalesce(a.root_value, b.root_value) AS root_value,
+             CASE WHEN a.root_value IS NOT NULL AND b.root_value IS NOT NULL THEN 'both'
+                  WHEN a.root_value IS NOT NULL THEN 'first_only' ELSE 'second_only' END AS side
+      FROM a FULL OUTER JOIN b ON a.root_value = b.root_value)
+SELECT d.root_value, d.side, (SELECT count(*) FROM index_docs i WHERE i.root_id = d.root_value)::BIGINT AS doc_count
+FROM d
+"""
+
+PEDIGREE_LINKAGE_SQL = """
+WITH people AS (SELECT * FROM pedigree WHERE Family_ID IS NOT NULL),
+m AS (SELECT Family_ID, count(*)::BIGINT AS individuals,
+             count(*) FILTER (WHERE Individual_ID IN (SELECT Sample FROM sample_info WHERE Sample IS NOT NULL))::BIGINT
+             AS with_sample
+      FROM people GROUP BY Family_ID),
+p AS (SELECT Family_ID, parent_id FROM (SELECT Family_ID, Paternal_ID AS parent_id FROM people
+                                        UNION ALL SELECT Family_ID, Maternal_ID FROM people) WHERE parent_id <> '0'),
+pc AS (SELECT Family_ID, count(*)::BIGINT AS parents_named,
+              count(*) FILTER (WHERE parent_id NOT IN (SELECT Individual_ID FROM pedigree))::BIGINT AS parents_missing
+       FROM p GROUP BY Family_ID)
+SELECT m.Family_ID, m.individuals, m.with_sample, coalesce(pc.parents_named, 0)::BIGINT AS parents_named,
+       coalesce(pc.parents_missing, 0)::BIGINT AS parents_missing
+FROM m LEFT JOIN pc USING (Family_ID)
+"""
