@@ -80,10 +80,17 @@ def dangling_refs(links: DataFrame, manifest: DataFrame) -> DataFrame:
             .select("Sample", "BAM_File_Path", "BAM_File_Ref"))
 
 
-def lookup_directory(manifest: DataFrame, directory: str, depth_limit: int) -> DataFrame:
-    """Files under ``directory`` down to a depth: 0 none, -1 all, else N levels."""
+def lookup_directory(manifest: DataFrame, directory: str, depth_limit: int,
+                     file_ids: DataFrame | None = None) -> DataFrame:
+    """Files under ``directory`` down to a depth: 0 none, -1 all, else N levels.
+
+    With ``file_ids`` (a ``file_id`` column, such as a snapshot's file
+    references) only those files are listed.
+    """
     prefix = directory.rstrip("/") + "/"
     under = manifest.where(F.col("path").startswith(prefix))
+    if file_ids is not None:
+        under = under.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
     rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
     level = F.size(F.split(rest, "/", -1)).cast("int")
     out = under.select("file_id", "path", "size", level.alias("level"))

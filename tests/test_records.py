@@ -91,3 +91,13 @@ def test_ndjson_files_and_struct_fields(spark):
     assert rows == sorted([(None, "007", None), ("S1", None, 2.0)], key=repr)
     docs = spark.createDataFrame([("r1", ("a", 1))], "root_id string, body struct<x:string, n:int>")
     assert tuple(rc.set_field(docs, "body", "x", "b").first().body) == ("b", 1)
+
+
+def test_directory_lookup_within_a_snapshot(spark):
+    manifest = spark.createDataFrame([("f1", "/v/r2/a.vcf", 1), ("f2", "/v/r2/c/b.vcf", 2), ("f3", "/v/r2/c/d/e.vcf", 3),
+                                      ("f4", "/v/r20/x.vcf", 4)], "file_id string, path string, size long")
+    assert sorted(r.file_id for r in mf.lookup_directory(manifest, "/v/r2", 2).collect()) == ["f1", "f2"]
+    assert sorted(r.file_id for r in mf.lookup_directory(manifest, "/v/r2/", -1).collect()) == ["f1", "f2", "f3"]
+    assert mf.lookup_directory(manifest, "/v/r2", 0).count() == 0
+    mine = spark.createDataFrame([("f2",), ("f3",)], "file_id string")
+    assert sorted(r.file_id for r in mf.lookup_directory(manifest, "/v/r2", -1, mine).collect()) == ["f2", "f3"]
