@@ -8,6 +8,8 @@ once. Paths go through Hadoop's file system API, so any cluster store works.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +43,22 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 def committed_paths(spark: SparkSession, root: str) -> list[str]:
     return [batch_path(root, i) for i in committed_batches(spark, root)]
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start a streaming query with ``n`` state partitions.
+
+    A stateful query fixes its number of state partitions from the session
+    when it first starts and keeps it in its checkpoint. The default is the
+    cluster's core count, so state is spread over every core rather than a
+    fixed count unrelated to the cluster. The session setting is restored
+    once the query has started (the query keeps its own copy).
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 
 from cohortspark.operators.manifest import LOAD_STATES
 from cohortspark.sources import json_lines as jl
-from cohortspark.streaming.batches import batch_path, committed_paths, is_committed
+from cohortspark.streaming.batches import batch_path, committed_paths, is_committed, state_partitions
 
 
-def _run(frame: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
-    query = (frame.writeStream.outputMode(mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _run(frame: DataFrame, sink, checkpoint: str, mode: str = "append", partitions: int | None = None) -> None:
+    with state_partitions(frame.sparkSession, partitions):
+        query = (frame.writeStream.outputMode(mode).foreachBatch(sink)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -30,7 +31,8 @@ def _reader(spark: SparkSession, schema: StructType, max_files_per_trigger: int
 
 
 def stream_sample_lines(spark: SparkSession, lines_dir: str, lines_schema: StructType, table_schema: StructType,
-                        checkpoint: str, output: str, max_files_per_trigger: int | None = None) -> None:
+                        checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+                        partitions: int | None = None) -> None:
     """Judge staged lines as they arrive; append good rows, quarantine bad.
 
     Lines are judged one by one (no per-file budget). A line seen again, in
@@ -51,7 +53,7 @@ def stream_sample_lines(spark: SparkSession, lines_dir: str, lines_schema: Struc
         finally:
             batch.unpersist()
 
-    _run(judged, write_batch, checkpoint)
+    _run(judged, write_batch, checkpoint, partitions=partitions)
 
 
 def loaded_sample_rows(spark: SparkSession, output: str) -> DataFrame | None:
@@ -60,7 +62,8 @@ def loaded_sample_rows(spark: SparkSession, output: str) -> DataFrame | None:
 
 
 def stream_load_counts(spark: SparkSession, results_dir: str, results_schema: StructType, checkpoint: str,
-                       output: str, max_files_per_trigger: int | None = None) -> None:
+                       output: str, max_files_per_trigger: int | None = None,
+                       partitions: int | None = None) -> None:
     """Per-(load_tag, job_id) state counts, updated as results arrive.
 
     Exact repeats are dropped across batches by streaming deduplication;
@@ -76,7 +79,7 @@ def stream_load_counts(spark: SparkSession, results_dir: str, results_schema: St
         if not is_committed(spark, out):
             batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(out)
 
-    _run(counts, write_batch, checkpoint, mode="update")
+    _run(counts, write_batch, checkpoint, mode="update", partitions=partitions)
 
 
 def current_load_counts(spark: SparkSession, output: str) -> DataFrame | None:

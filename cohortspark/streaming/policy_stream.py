@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortspark.operators.access import POLICY_KEY, apply_changes
-from cohortspark.streaming.batches import batch_path, committed_paths, is_committed
+from cohortspark.streaming.batches import batch_path, committed_paths, is_committed, state_partitions
 
 
 def stream_latest_changes(spark: SparkSession, changes_dir: str, changes_schema: StructType, checkpoint: str,
-                          output: str, max_files_per_trigger: int | None = None) -> None:
+                          output: str, max_files_per_trigger: int | None = None,
+                          partitions: int | None = None) -> None:
     """Consume available change files; each batch writes the tuples it updated."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch_path(output, batch_id)
@@ -31,8 +32,9 @@ def stream_latest_changes(spark: SparkSession, changes_dir: str, changes_schema:
     changes = reader.parquet(changes_dir)
     latest = changes.groupBy(*POLICY_KEY).agg(
         F.max(F.struct("changed_at", "change_id", "action")).alias("_last"))
-    query = (latest.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_partitions(spark, partitions):
+        query = (latest.writeStream.outputMode("update").foreachBatch(write_batch)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
