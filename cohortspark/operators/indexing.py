@@ -338,8 +338,8 @@ def refresh_documents(index: DataFrame, sample_info: DataFrame, builder: Builder
     fresh = builder(single.join(stale_keys.withColumnRenamed("root_id", "Sample"), "Sample", "left_semi"))
     body = [c for c in index.columns if c not in ("root_id", "snapshot_ids")]
     flagged = index.join(stale_keys.withColumn("_stale", F.lit(True)), "root_id", "left")
-    # Rows are matched to their fresh body by key; stale status is per key
-    # because it depends only on the key's sample rows and the row's body.
+    # A key may hold a stale and a current document; only rows whose own
+    # body disagrees with the fresh one are rebuilt.
     current = flagged.join(fresh.select("root_id", *[F.col(c).alias(f"_new_{c}") for c in body if c in fresh.columns]),
                            "root_id", "left")
     is_stale = F.coalesce(F.col("_stale"), F.lit(False)) & _row_disagrees(body)
