@@ -134,15 +134,34 @@ def check_access(requests: DataFrame, policies: DataFrame) -> DataFrame:
                     F.coalesce("_allowed", F.lit(False)).alias("allowed")))
 
 
-def all_pairs_requests(members: DataFrame, snapshots: DataFrame,
-                       max_snapshots: int = 100_000) -> DataFrame:
-    """Every (member, snapshot_id) pair, for a catalog of bounded size."""
-    ids = [r[0] for r in snapshots.select("snapshot_id").distinct()
-           .limit(max_snapshots + 1).collect()]
-    if len(ids) > max_snapshots:
-        raise ValueError("snapshot catalog too large to pair with every member; "
-                         "pass an explicit request table")
-    arr = F.array(*[F.lit(i) for i in sorted(ids)]) if ids else F.array().cast("array<string>")
+def all_pairs_requests(members: DataFrame, snapshots: DataFrame, block: int = 100_000) -> DataFrame:
+    """Every (member, snapshot_id) pair.
+
+    Snapshot ids are paired with members as a literal list exploded next to
+    each member, so no join and no cross product is planned. A catalog
+    larger than ``block`` is numbered in a distributed sort and handled one
+    block of ids at a time, so the driver never holds more than ``block``.
+    """
+    ids = snapshots.select("snapshot_id").where(F.col("snapshot_id").isNotNull()).distinct()
+    first = [r[0] for r in ids.limit(block + 1).collect()]
+    if len(first) <= block:
+        return _pair_with(members, sorted(first))
+    from cohortspark.operators.ranking import global_position
+    numbered = global_position(ids, [F.col("snapshot_id").asc()])
+    total = numbered.count()
+    parts = []
+    for start in range(0, total, block):
+        chunk = [r[0] for r in numbered.where(F.col("position").between(start + 1, start + block))
+                 .select("snapshot_id").collect()]
+        parts.append(_pair_with(members, chunk))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _pair_with(members: DataFrame, ids: list[str]) -> DataFrame:
+    arr = F.array(*[F.lit(i) for i in ids]) if ids else F.array().cast("array<string>")
     return members.select("member", F.explode(arr).alias("snapshot_id"))
 
 

@@ -229,3 +229,12 @@ def test_membership_trim_by_join_equals_literal_trim(spark, samples, monkeypatch
     joined = {r.root_id: list(r.snapshot_ids) for r in ac.trim_membership(ranked, readable, key="rank").collect()}
     assert literal == joined
     assert literal["NA20514"] == ["G"] and literal["HG03909"] == []
+
+
+def test_access_checks_cover_every_pair_in_blocks(spark):
+    members = spark.createDataFrame([("m1",), ("m2",)], "member string")
+    snaps = spark.createDataFrame([(f"s{i}",) for i in range(7)], "snapshot_id string")
+    whole = ac.all_pairs_requests(members, snaps)
+    blocks = ac.all_pairs_requests(members, snaps, block=3)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, blocks.collect()))
+    assert whole.count() == 14
