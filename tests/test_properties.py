@@ -68,3 +68,68 @@ def test_one_pass_equals_one_snapshot_after_another(spark, roots, existing, orde
     one_pass = ix.index_many_snapshots(index, rows, "Sample", builder, pin=False).index
     norm = lambda df: sorted((r.root_id, tuple(r.snapshot_ids or ()), r.family_id) for r in df.collect())
     assert norm(one_pass) == norm(sequential)
+
+
+def _bm25_brute(docs, terms, operator="or"):
+    import math as m
+    import re
+    tok = {rid: [t.lower() for t in re.findall(r"[^\W_]+", body or "")] for rid, body in docs}
+    corpus = {rid: t for rid, t in tok.items() if t}
+    n = len(corpus)
+    avgdl = sum(len(t) for t in corpus.values()) / n if n else 1.0
+    df = {q: sum(1 for t in corpus.values() if q in t) for q in terms}
+    out = {}
+    for rid, t in tok.items():
+        present = [q for q in terms if q in t]
+        if not present or (operator == "and" and len(present) < len(terms)):
+            continue
+        s = 0.0
+        for q in present:
+            tf = t.count(q)
+            s += m.log(1 + (n - df[q] + 0.5) / (df[q] + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(t) / avgdl))
+        out[rid] = s
+    return out
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(WORDS + ["Lake", "RIVER"]), max_size=8), min_size=1, max_size=20),
+       st.sampled_from(["or", "and"]))
+def test_bm25_matches_brute_force(spark, bodies, operator):
+    docs = [(f"d{i}", " ".join(b) if b else None) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(docs, "root_id string, body string")
+    got = {r.root_id: r._score for r in q.search(df, q.MatchText("body", "river, LAKE!", operator=operator)).collect()}
+    want = _bm25_brute(docs, ["river", "lake"], operator)
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["s1", "s2", "s3", "s4"]), st.integers(0, 12)), min_size=1, max_size=40))
+def test_snapshot_overlap_matches_pairwise_brute_force(spark, rows):
+    roots = spark.createDataFrame([(s, f"r{v}") for s, v in rows], "snapshot_id string, root_value string")
+    got = {(r.snapshot_a, r.snapshot_b): (r.shared_roots, r.roots_a, r.roots_b)
+           for r in sn.snapshot_overlap(roots).collect()}
+    sets = {}
+    for s, v in rows:
+        sets.setdefault(s, set()).add(f"r{v}")
+    want = {}
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] & sets[b]:
+                want[(a, b)] = (len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))
+    assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(["s1", "s2", "s3"]), max_size=3), min_size=1, max_size=15),
+       st.lists(st.tuples(st.sampled_from(["m1", "m2", "m3"]), st.sampled_from(["s1", "s2", "s3", "s9"])),
+                min_size=1, max_size=6))
+def test_visible_counts_match_brute_force(spark, memberships, grants):
+    docs = spark.createDataFrame([(f"d{i}", m) for i, m in enumerate(memberships)],
+                                 "root_id string, snapshot_ids array<string>")
+    policies = spark.createDataFrame([("snapshot", s, "reader", m) for m, s in grants],
+                                     "resource_type string, resource_id string, policy string, member string")
+    got = {r.member: r.visible_docs for r in ac.visible_counts(docs, policies).collect()}
+    want = {m: sum(1 for ms in memberships if set(ms) & {s for mm, s in grants if mm == m})
+            for m in {m for m, _ in grants}}
+    assert got == want
