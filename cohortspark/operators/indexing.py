@@ -323,6 +323,46 @@ def stale_documents(index: DataFrame, sample_info: DataFrame) -> DataFrame:
     return joined.select("root_id", status.alias("status"))
 
 
+def index_health(index: DataFrame, sample_info: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Documents affected by each known index defect, one row per check.
+
+    Checks: root keys held by several documents; sample rows missing,
+    ambiguous, or disagreeing with the body (stale); empty membership;
+    membership naming a snapshot missing from the catalog; creation stamps in
+    neither known encoding. Every check is a column of one row per document
+    and all are summed in a single aggregate. Unknown snapshot ids are found
+    per distinct membership list, not per document.
+    """
+    from cohortspark.functions.dates import normalize_created
+
+    variants, distinct_rows = key_variants(sample_info, "Sample")
+    single = (distinct_rows.join(variants.where(F.col("_variants") == 1), "Sample", "left_semi")
+              .select(F.col("Sample").alias("root_id"), F.col("Family_ID").alias("_fam"),
+                      F.col("Population").alias("_pop"), F.col("Super_Population").alias("_sp")))
+    info = variants.select(F.col("Sample").alias("root_id"), "_variants").join(single, "root_id", "left")
+    sig = F.array_sort(F.array_distinct(F.col("snapshot_ids")))
+    unknown = (index.select(sig.alias("_sig")).distinct()
+               .select("_sig", F.explode("_sig").alias("snapshot_id"))
+               .join(snapshots.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+               .select("_sig").distinct().withColumn("_unknown", F.lit(True)))
+    rows = (index.withColumn("_sig", sig).join(unknown, "_sig", "left")
+            .join(document_counts(index), "root_id").join(info, "root_id", "left"))
+    agree = (F.col("family_id").eqNullSafe(F.col("_fam")) & F.col("Population").eqNullSafe(F.col("_pop"))
+             & F.col("Super_Population").eqNullSafe(F.col("_sp")))
+    checks = {
+        "repeated_root_id": F.col("_docs") > 1,
+        "missing_sample": F.col("_variants").isNull(),
+        "ambiguous_sample": F.col("_variants") > 1,
+        "stale_body": (F.col("_variants") == 1) & ~agree,
+        "empty_membership": F.coalesce(F.size(F.array_compact("snapshot_ids")) == 0, F.lit(True)),
+        "unknown_snapshot": F.coalesce(F.col("_unknown"), F.lit(False)),
+        "unreadable_date_created": F.col("date_created").isNotNull() & normalize_created(F.col("date_created")).isNull(),
+    }
+    counted = rows.agg(*[F.count_if(F.coalesce(c, F.lit(False))).cast("bigint").alias(n) for n, c in checks.items()])
+    return counted.select(F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("documents"))
+                                              for n in checks])).alias("c")).select("c.*")
+
+
 def refresh_documents(index: DataFrame, sample_info: DataFrame, builder: Builder) -> DataFrame:
     """Rebuild the body of every stale document from its current sample row.
 

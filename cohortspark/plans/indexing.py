@@ -154,6 +154,12 @@ def refresh_stale_documents(spark: SparkSession, data_dir: str, as_of=AS_OF) ->
     return write_and_read(ix.apply_mapping(refreshed, ix.SAMPLE_MAPPING), "index_refresh", sort_within=["root_id"])
 
 
+def index_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored documents each known index defect affects."""
+    return ix.index_health(read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "sample_info"),
+                           read_table(spark, data_dir, "snapshots"))
+
+
 def dump_index(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Every stored document, no access check, ordered by root key."""
     out = read_table(spark, data_dir, "index_docs").orderBy("root_id")
@@ -328,3 +334,32 @@ SELECT root_id, snapshot_ids,
        CASE WHEN stale THEN o_spd ELSE super_population_description END AS super_population_description
 FROM j
 """
+
+INDEX_HEALTH_SQL = """
+WITH v AS (SELECT Sample, count(*) AS n, min(Family_ID) AS fam, min(Population) AS pop,
+                  min(Super_Population) AS sp
+           FROM (SELECT DISTINCT * FROM sample_info WHERE Sample IS NOT NULL) GROUP BY Sample),
+c AS (SELECT root_id, count(*) AS docs FROM index_docs GROUP BY root_id),
+r AS (SELECT d.*, c.docs, v.n, v.fam, v.pop, v.sp,
+             EXISTS (SELECT 1 FROM unnest(d.snapshot_ids) AS u(x)
+                     WHERE u.x IS NOT NULL AND u.x NOT IN (SELECT snapshot_id FROM snapshots)) AS unknown
+      FROM index_docs d JOIN c USING (root_id) LEFT JOIN v ON v.Sample = d.root_id),
+f AS (SELECT docs > 1 AS repeated_root_id, n IS NULL AS missing_sample, coalesce(n > 1, false) AS ambiguous_sample,
+             coalesce(n = 1 AND NOT (family_id IS NOT DISTINCT FROM fam AND Population IS NOT DISTINCT FROM pop
+                                     AND Super_Population IS NOT DISTINCT FROM sp), false) AS stale_body,
+             coalesce(len(list_filter(snapshot_ids, lambda x: x IS NOT NULL)) = 0, true) AS empty_membership,
+             coalesce(unknown, false) AS unknown_snapshot,
+             date_created IS NOT NULL AND NOT (
+               (regexp_full_match(date_created, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                AND try_strptime(date_created, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+               OR regexp_full_match(date_created, '[0-9]+')) AS unreadable_date_created
+      FROM r)
+SELECT * FROM (
+  SELECT 'repeated_root_id' AS "check", count(*) FILTER (WHERE repeated_root_id)::BIGINT AS documents FROM f
+  UNION ALL SELECT 'missing_sample', count(*) FILTER (WHERE missing_sample) FROM f
+  UNION ALL SELECT 'ambiguous_sample', count(*) FILTER (WHERE ambiguous_sample) FROM f
+  UNION ALL SELECT 'stale_body', count(*) FILTER (WHERE stale_body) FROM f
+  UNION ALL SELECT 'empty_membership', count(*) FILTER (WHERE empty_membership) FROM f
+  UNION ALL SELECT 'unknown_snapshot', count(*) FILTER (WHERE unknown_snapshot) FROM f
+  UNION ALL SELECT 'unreadable_date_created', count(*) FILTER (WHERE unreadable_date_created) FROM f)
+"""
