@@ -43,7 +43,8 @@ def value_counts(docs: DataFrame, fields: dict[str, str]) -> DataFrame:
     for out, f in fields.items():
         c = F.col(f"`{f}`")
         if isinstance(docs.schema[f].dataType, ArrayType):
-            aggs.append(F.coalesce(F.sum(F.size(F.array_compact(c))), F.lit(0)).cast("bigint").alias(out))
+            n = F.when(c.isNotNull(), F.size(F.array_compact(c)))
+            aggs.append(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(out))
         else:
             aggs.append(F.count(c).cast("bigint").alias(out))
     return docs.agg(*aggs)

@@ -354,7 +354,7 @@ def index_health(index: DataFrame, sample_info: DataFrame, snapshots: DataFrame)
         "missing_sample": F.col("_variants").isNull(),
         "ambiguous_sample": F.col("_variants") > 1,
         "stale_body": (F.col("_variants") == 1) & ~agree,
-        "empty_membership": F.coalesce(F.size(F.array_compact("snapshot_ids")) == 0, F.lit(True)),
+        "empty_membership": F.col("snapshot_ids").isNull() | (F.size(F.array_compact("snapshot_ids")) == 0),
         "unknown_snapshot": F.coalesce(F.col("_unknown"), F.lit(False)),
         "unreadable_date_created": F.col("date_created").isNotNull() & normalize_created(F.col("date_created")).isNull(),
     }

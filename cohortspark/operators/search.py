@@ -205,7 +205,7 @@ class Exists(Clause):
             return _false(), F.lit(float(self.boost))
         c = ctx.col(self.field)
         if isinstance(dtype, ArrayType):
-            m = F.coalesce(F.size(F.array_compact(c)) > 0, _false())
+            m = c.isNotNull() & (F.size(F.array_compact(c)) > 0)
         else:
             m = c.isNotNull()
         return m, F.lit(float(self.boost))
