@@ -134,9 +134,17 @@ def multi_terms_facets(docs: DataFrame, fields: list[str], size: int = 10) -> Da
             .select("facet", "rank", "value", "doc_count"))
 
 
-def date_histogram(docs: DataFrame, ts: str, unit: str = "month") -> DataFrame:
-    """Documents per calendar bucket of a timestamp; empty buckets omitted."""
-    bucket = F.date_trunc(unit, F.col(f"`{ts}`"))
+def date_histogram(docs: DataFrame, ts: str, unit: str = "month", zone: str = "UTC") -> DataFrame:
+    """Documents per calendar bucket of a timestamp in ``zone``, whatever the
+    session time zone; empty buckets omitted.
+
+    The instant is turned into ``zone``'s wall-clock time (a zone-free
+    timestamp), truncated there, and turned back into an instant.
+    """
+    session = docs.sparkSession.conf.get("spark.sql.session.timeZone")
+    wall = F.convert_timezone(F.lit(session), F.lit(zone), F.col(f"`{ts}`").cast("timestamp_ntz"))
+    start = F.date_trunc(unit, wall).cast("timestamp_ntz")
+    bucket = F.convert_timezone(F.lit(zone), F.lit(session), start).cast("timestamp")
     return (docs.select(bucket.alias("bucket")).where(F.col("bucket").isNotNull())
             .groupBy("bucket").agg(F.count(F.lit(1)).cast("bigint").alias("doc_count")))
 

@@ -101,3 +101,27 @@ def test_directory_lookup_within_a_snapshot(spark):
     assert mf.lookup_directory(manifest, "/v/r2", 0).count() == 0
     mine = spark.createDataFrame([("f2",), ("f3",)], "file_id string")
     assert sorted(r.file_id for r in mf.lookup_directory(manifest, "/v/r2", -1, mine).collect()) == ["f2", "f3"]
+
+
+def test_date_buckets_do_not_depend_on_the_session_zone(spark):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from cohortspark.operators.aggs import date_histogram
+    instants = [datetime(2021, 1, 31, 23, 30, tzinfo=timezone.utc), datetime(2021, 2, 1, 0, 30, tzinfo=timezone.utc)]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+
+    def buckets():
+        out = date_histogram(df, "t").select(F.unix_micros("bucket").alias("m"), "doc_count")
+        return sorted((r.m, r.doc_count) for r in out.collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = buckets()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        pacific = buckets()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    starts = [int(datetime(2021, m, 1, tzinfo=timezone.utc).timestamp() * 1_000_000) for m in (1, 2)]
+    assert utc == pacific == [(starts[0], 1), (starts[1], 1)]
