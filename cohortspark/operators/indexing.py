@@ -44,6 +44,11 @@ INDEX_COLUMNS = ("root_id", "snapshot_ids", "date_created", "sample", "family_id
                  "Phase1_LC_Centers", "EBV_Coverage", "population_description",
                  "super_population_description")
 
+# Up to this many keys (a key string and a flag or a short id list each,
+# well under 100 MB) are broadcast to the index join, so the index itself
+# is not shuffled; larger key sets leave the join to Spark.
+MAX_BROADCAST_KEYS = 1_000_000
+
 REJECT_CONFLICT = "source rows differ"
 REJECT_DUPLICATE = "several documents hold the key"
 
@@ -184,6 +189,17 @@ def _conform(df: DataFrame, like: DataFrame) -> DataFrame:
 Builder = Callable[[DataFrame], DataFrame]
 
 
+def _bounded_broadcast(keys: DataFrame, pinned: bool) -> DataFrame:
+    """Broadcast ``keys`` when its counted size is within the bound.
+
+    Only pinned (checkpointed) decisions are counted, where counting reads
+    the checkpoint instead of recomputing the plan.
+    """
+    if pinned and keys.count() <= MAX_BROADCAST_KEYS:
+        return F.broadcast(keys)
+    return keys
+
+
 def index_snapshot(index: DataFrame, root_rows: DataFrame, key: str, snapshot_id: str,
                    builder: Builder, keep_existing: bool = True, pin: bool = True) -> IndexResult:
     """Index one snapshot's root rows into ``index``.
@@ -198,13 +214,13 @@ def index_snapshot(index: DataFrame, root_rows: DataFrame, key: str, snapshot_id
     good = decisions.where(F.col("reason").isNull())
     sid = F.array(F.lit(snapshot_id))
     if keep_existing:
-        hits = good.where("_has_doc").select("root_id", F.lit(True).alias("_hit"))
+        hits = _bounded_broadcast(good.where("_has_doc").select("root_id", F.lit(True).alias("_hit")), pin)
         tagged = index.join(hits, "root_id", "left")
         ids = F.when(F.col("_hit"), append_missing(F.col("snapshot_ids"), sid)).otherwise(F.col("snapshot_ids"))
         kept = tagged.withColumn("snapshot_ids", ids).drop("_hit")
         build_keys = good.where(~F.col("_has_doc")).select("root_id")
     else:
-        kept = index.join(good.select("root_id"), "root_id", "left_anti")
+        kept = index.join(_bounded_broadcast(good.select("root_id"), pin), "root_id", "left_anti")
         build_keys = good.select("root_id")
     rows = distinct_rows.join(build_keys.withColumnRenamed("root_id", key), key, "left_semi")
     built = builder(rows).withColumn("snapshot_ids", sid)
@@ -232,7 +248,7 @@ def index_many_snapshots(index: DataFrame, root_rows: DataFrame, key: str,
              .agg(F.array_sort(F.collect_list(F.struct("_order", "snapshot_id"))).alias("_o"))
              .select("root_id", F.transform("_o", lambda s: s["snapshot_id"]).alias("_ids")))
     good = decisions.where(F.col("reason").isNull()).join(order, "root_id")
-    hits = good.where("_has_doc").select("root_id", "_ids")
+    hits = _bounded_broadcast(good.where("_has_doc").select("root_id", "_ids"), False)
     tagged = index.join(hits, "root_id", "left")
     ids = F.when(F.col("_ids").isNotNull(), append_missing(F.col("snapshot_ids"), F.col("_ids"))).otherwise(
         F.col("snapshot_ids"))
