@@ -125,3 +125,25 @@ def test_directory_rollup_by_hand(spark):
     ab = md5(["0000000a", "0000000b"])
     a = md5(["0000000c", ab])
     assert got == {"/a/b": (15, 2, ab), "/a": (16, 3, a), "/": (18, 4, md5(["0000000d", a]))}
+
+
+def test_read_csv_with_load_options(spark):
+    import os
+    import uuid
+
+    from cohortspark.session import work_dir
+    folder = f"{work_dir(spark)}/tests/csv-{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    # A made-up export: a title line, a header, a quoted newline, an escaped
+    # quote and the null marker.
+    text = ('exported table\nid,note,n\n'
+            '1,"two\nlines",5\n'
+            '2,"says ""hi""",NA\n'
+            '3,NA,7\n')
+    for name in ("a.csv", "b.csv"):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    df = delimited.read_csv(spark, folder, table_schema("id bigint, note string, n bigint"),
+                            skip_leading_rows=1, header=True, null_marker="NA")
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == sorted([(1, "two\nlines", 5), (2, 'says "hi"', None), (3, None, 7)] * 2)
