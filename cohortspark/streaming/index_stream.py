@@ -27,12 +27,19 @@ from cohortspark.streaming.batches import batch_path, committed_batches, is_comm
 
 
 def current_index(spark: SparkSession, base_index: str, output: str, before: int | None = None) -> DataFrame:
-    """The base index with each key's latest committed batch version applied.
+    """The index with each key's latest committed batch version applied.
 
-    ``before`` limits the view to batches with a smaller id.
+    The starting point is the latest compacted copy (or ``base_index`` when
+    there is none); only batches after it are laid over. ``before`` limits
+    the view to batches with a smaller id.
     """
-    base = spark.read.parquet(base_index)
-    ids = [i for i in committed_batches(spark, f"{output}/docs") if before is None or i < before]
+    def usable(i: int) -> bool:
+        return before is None or i < before
+
+    compacted = [i for i in committed_batches(spark, f"{output}/compacted") if usable(i)]
+    start = compacted[-1] if compacted else -1
+    base = spark.read.parquet(batch_path(f"{output}/compacted", start) if compacted else base_index)
+    ids = [i for i in committed_batches(spark, f"{output}/docs") if usable(i) and i > start]
     if not ids:
         return base
     deltas = spark.read.parquet(*[batch_path(f"{output}/docs", i) for i in ids])
@@ -44,12 +51,15 @@ def current_index(spark: SparkSession, base_index: str, output: str, before: int
 
 def stream_index_snapshot(spark: SparkSession, roots_dir: str, roots_schema: StructType, base_index: str,
                           sample_info: DataFrame, snapshot_id: str, builder: Callable[[DataFrame], DataFrame],
-                          checkpoint: str, output: str, max_files_per_trigger: int | None = None) -> None:
+                          checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+                          compact_every: int = 16) -> None:
     """Run the stream until the available files are consumed.
 
     Call again later with the same ``checkpoint`` and ``output`` to resume
     after the last committed batch; read the result with
-    :func:`current_index`.
+    :func:`current_index`. Every ``compact_every`` batches the view is
+    folded into a compacted copy, so a batch never reads more than that many
+    earlier versions.
     """
     def index_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch_path(f"{output}/docs", batch_id)
@@ -63,6 +73,13 @@ def stream_index_snapshot(spark: SparkSession, roots_dir: str, roots_schema: Str
         result.rejected.write.mode("overwrite").parquet(batch_path(f"{output}/rejected", batch_id))
         (apply_mapping(result.index, SAMPLE_MAPPING).withColumn("_batch", F.lit(batch_id))
          .sortWithinPartitions("root_id").write.mode("overwrite").parquet(out))
+        compacted = committed_batches(spark, f"{output}/compacted")
+        since = [i for i in committed_batches(spark, f"{output}/docs")
+                 if i > (compacted[-1] if compacted else -1)]
+        if len(since) >= compact_every:
+            (apply_mapping(current_index(spark, base_index, output), SAMPLE_MAPPING)
+             .sortWithinPartitions("root_id").write.mode("overwrite")
+             .parquet(batch_path(f"{output}/compacted", batch_id)))
 
     reader = spark.readStream.schema(roots_schema)
     if max_files_per_trigger:
