@@ -248,7 +248,11 @@ def index_many_snapshots(index: DataFrame, root_rows: DataFrame, key: str,
              .agg(F.array_sort(F.collect_list(F.struct("_order", "snapshot_id"))).alias("_o"))
              .select("root_id", F.transform("_o", lambda s: s["snapshot_id"]).alias("_ids")))
     good = decisions.where(F.col("reason").isNull()).join(order, "root_id")
-    hits = _bounded_broadcast(good.where("_has_doc").select("root_id", "_ids"), False)
+    if pin:
+        # Existing and new documents both read the ordered lists; gather
+        # them once.
+        good = good.checkpoint(eager=True)
+    hits = _bounded_broadcast(good.where("_has_doc").select("root_id", "_ids"), pin)
     tagged = index.join(hits, "root_id", "left")
     ids = F.when(F.col("_ids").isNotNull(), append_missing(F.col("snapshot_ids"), F.col("_ids"))).otherwise(
         F.col("snapshot_ids"))
