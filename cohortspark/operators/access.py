@@ -221,3 +221,17 @@ def change_history(policies: DataFrame, changes: DataFrame) -> DataFrame:
     return steps.select(*POLICY_KEY, "step", "change_id", "changed_at", "action",
                         before.alias("present_before"), after.alias("present_after"),
                         (before != after).alias("effective"))
+
+
+def dataset_access(policies: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per member and dataset: the sorted distinct policies held on it, the
+    dataset's name and how many catalogued snapshots it has (0 for a dataset
+    missing from the catalog)."""
+    held = (policies.where(F.col("resource_type") == "dataset")
+            .select("member", F.col("resource_id").alias("dataset_id"), "policy").distinct()
+            .groupBy("member", "dataset_id").agg(F.array_sort(F.collect_list("policy")).alias("policies")))
+    catalog = snapshots.groupBy("dataset_id").agg(F.max("dataset").alias("dataset"),
+                                                  F.count(F.lit(1)).cast("bigint").alias("snapshots"))
+    return (held.join(catalog, "dataset_id", "left")
+            .select("member", "dataset_id", "dataset", "policies",
+                    F.coalesce("snapshots", F.lit(0)).cast("bigint").alias("snapshots")))

@@ -53,6 +53,11 @@ def user_visible_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ac.visible_counts(read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "policies"))
 
 
+def dataset_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's policies on each dataset, with its name and snapshots."""
+    return ac.dataset_access(read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "snapshots"))
+
+
 def policy_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged change per policy tuple, in time order, with its effect."""
     return ac.change_history(read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "policy_changes"))
@@ -125,3 +130,11 @@ SELECT resource_type, resource_id, policy, member, step, change_id, changed_at,
        (CASE WHEN prev IS NULL THEN at_start ELSE prev = 'add' END) <> (action = 'add') AS effective
 FROM steps
 """
+
+DATASET_ACCESS_SQL = """
+WITH held AS (SELECT member, resource_id AS dataset_id, list(DISTINCT policy ORDER BY policy) AS policies
+              FROM policies WHERE resource_type = 'dataset' GROUP BY member, resource_id),
+catalog AS (SELECT dataset_id, max(dataset) AS dataset, count(*)::BIGINT AS snapshots FROM snapshots GROUP BY dataset_id)
+SELECT h.member, h.dataset_id, c.dataset, h.policies, coalesce(c.snapshots, 0)::BIGINT AS snapshots
+FROM held h LEFT JOIN catalog c USING (dataset_id)
+"""
