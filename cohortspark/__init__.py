@@ -12,6 +12,9 @@ Subpackages:
 * ``operators``: snapshots, indexing, access, search, aggregations, manifests.
 * ``plans``: ready-made jobs over a dataset folder, one per report.
 * ``streaming``: incremental versions of indexing, loads and policy upkeep.
+
+``python -m cohortspark list`` shows the ready-made jobs and
+``python -m cohortspark run JOB DATASET_DIR`` runs one.
 """
 
 __version__ = "0.1.0"

@@ -4,8 +4,10 @@ Root values stream in from files. Each micro-batch reads the current
 documents of only its own keys (the base index minus keys changed by earlier
 batches, plus those keys' latest versions), indexes the batch into them, and
 writes just those documents under a path derived from its batch id. The
-index is the base with every key's latest batch version laid over it, so a
-batch costs work in proportion to its keys, not to the index.
+index is the latest compacted copy (at first the base) with every key's
+newer batch versions laid over it, so a batch costs work in proportion to
+its keys, not to the index; every few batches the view is compacted so
+reads never pile up versions.
 
 Keep-mode indexing of one snapshot is idempotent and order-free (a key's
 document is created once and gains the snapshot once), so after all values
