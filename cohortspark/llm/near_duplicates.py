@@ -5,8 +5,8 @@
 2. Signature bands group likely similar nodes. Every member of a band group is
    compared with the group's smallest node, which is linear in its size.
 3. Where that leaves several components in one group, the members still apart
-   are compared block by block inside tasks, so no link is missed and no list
-   of all pairs is ever made.
+   are compared block by block inside tasks: first each with its most similar
+   partner, then all pairs that remain, so no link between them is missed.
 4. A comparison reads the signatures batch by batch and stops as soon as the
    posterior probability of reaching the threshold falls below ``miss``.
    Survivors are confirmed on their full shingle sets.
@@ -97,8 +97,11 @@ def _signatures(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint16).reshape(len(column), HASHES)
 
 
-def _block_pairs(least: dict[int, int]):
-    """Compare members of different components inside each block pair of a band group."""
+def _block_pairs(least: dict[int, int], nearest_only: bool):
+    """Compare members of different components inside each block pair of a band group.
+
+    Returns each member's most similar partner only, or all plausible pairs.
+    """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         signatures, found = _signatures(rows.signature), []
         nodes, component, band = rows.node.to_numpy(), rows.component.to_numpy(), rows.band.to_numpy()
@@ -108,15 +111,18 @@ def _block_pairs(least: dict[int, int]):
             first, second = at[part[at] == low[at]], at[part[at] == high[at]]
             for i in first:
                 others = second[component[second] != component[i]]
-                if low[i] == high[i]:
+                if low[i] == high[i] and not nearest_only:
                     others = others[nodes[others] > nodes[i]]
                 if not len(others):
                     continue
                 # A pair that shares several bands is compared in the first of them only.
-                seen = (bands[others, :band[i]] == bands[i, :band[i]]).any(axis=1) if band[i] else False
-                others = others[~np.broadcast_to(seen, len(others))]
+                if band[i]:
+                    others = others[~(bands[others, :band[i]] == bands[i, :band[i]]).any(axis=1)]
                 left = np.broadcast_to(signatures[i], (len(others), HASHES))
-                found += [(nodes[i], nodes[others[k]]) for k in survivors(left, signatures[others], least)]
+                others = others[survivors(left, signatures[others], least)]
+                if nearest_only and len(others):
+                    others = others[[(signatures[others] == signatures[i]).sum(axis=1).argmax()]]
+                found += [(nodes[i], node) for node in nodes[others]]
         return pd.DataFrame(found, columns=["a", "b"])
     return run
 
@@ -138,7 +144,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
-                          percent: int = 80, miss: float = 1e-6) -> DataFrame:
+                          percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A
@@ -194,25 +200,29 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     linked = connected_components(links)
 
     # Groups of two are settled; larger ones may hold links that avoid the pivot.
-    labelled = (members.where("size > 2").join(linked, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    apart = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("bucket"))
-    parts = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    open_rows = (labelled.join(apart, "bucket").join(signatures, "node")
-                 .withColumn("parts", parts).withColumn("part", F.expr("pmod(xxhash64(node), parts)").cast("int"))
-                 .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-                 .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
-    # Small groups share a task call; each block pair of a large one gets its own.
+    # Nearest partners first: what they join need not be compared pair by pair.
     calls = max(1, members.count() // ROWS_A_CALL)
-    call = F.when(F.col("parts") == 1, F.pmod("bucket", F.lit(calls))).otherwise(F.xxhash64("bucket", "low", "high"))
-    more = (open_rows.withColumn("call", call)
-            .select("call", "bucket", "band", "node", "component", "signature", "part", "low", "high")
-            .groupBy("call").applyInPandas(_block_pairs(least), "a binary, b binary").distinct())
-    more = write_and_read(_confirmed(more, sets, percent), "late_links")
-    joined = connected_components(links.union(more)) if more.take(1) else linked
-
-    named = nodes.select("node", "head.id").join(joined, "node", "left").select(
+    for nearest_only in (True, False):
+        labelled = (members.where("size > 2").join(linked, "node", "left")
+                    .withColumn("component", F.coalesce("component", "node")))
+        apart = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low <> high").select("bucket"))
+        open_rows = (labelled.join(apart, "bucket").join(signatures, "node")
+                     .withColumn("parts", F.ceil(F.col("size") / BLOCK_ROWS).cast("int"))
+                     .withColumn("part", F.expr("pmod(xxhash64(node), parts)").cast("int"))
+                     .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+                     .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
+        # Small groups share a task call; each block pair of a large one gets its own.
+        call = F.when(F.col("parts") == 1, F.pmod("bucket", F.lit(calls))).otherwise(F.xxhash64("bucket", "low", "high"))
+        more = (open_rows.withColumn("call", call)
+                .select("call", "bucket", "band", "node", "component", "signature", "part", "low", "high")
+                .groupBy("call").applyInPandas(_block_pairs(least, nearest_only), "a binary, b binary").distinct())
+        more = write_and_read(_confirmed(more, sets, percent), "late_links")
+        if more.take(1):
+            links = links.union(more)
+            linked = connected_components(links)
+
+    named = nodes.select("node", "head.id").join(linked, "node", "left").select(
         "node", "id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     labels = named.join(smallest, "component").select("node", "component_id")
