@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -29,7 +30,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 NEVER = np.iinfo(np.int64).max
 NOTHING = (NEVER, -1)
 LONG_WORD = 64
-MOST_WORDS = 400_000
+MOST_WORDS = 250_000
+SLICE_BYTES = 2 << 20
 
 
 def _byte_names() -> dict[str, int]:
@@ -68,6 +70,8 @@ class Vocabulary:
         self._size, self._keys = size, keys[order]
         self._ranks = np.array([r for r, _ in self.merges.values()], np.int64)[order]
         self.forget()
+        self.blob = np.frombuffer(b"".join(self.bytes_of.get(i, b"") for i in range(size)), np.uint8)
+        self.blob_ends = np.concatenate([[0], np.cumsum([len(self.bytes_of.get(i, b"")) for i in range(size)])])
         made = np.flatnonzero(made_at >= 0)
         self.reachable = np.ones(size, bool)
         self.reachable[made] = self._undisturbed(left[made], right[made], made_at[made])
@@ -198,11 +202,24 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray,
     at = np.fromiter(map(vocabulary.known.__getitem__, words), np.int64, len(words))
     starts = vocabulary.known_ends[at]
     sizes = vocabulary.known_ends[at + 1] - starts
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    take = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)
+    take, ends = _gather(starts, sizes)
     return vocabulary.known_ids[take], ends[text_ends]
 
 
+def _gather(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all elements of the given runs, in order, and where each run ends."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes), ends
+
+
+def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The text of each run of ids; invalid UTF-8 becomes U+FFFD."""
+    starts = vocabulary.blob_ends[ids]
+    take, at = _gather(starts, vocabulary.blob_ends[ids + 1] - starts)
+    data, cuts = vocabulary.blob[take].tobytes(), at[ends].tolist()
+    return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+
+
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """Send a vocabulary file, local or on any Spark file system, to all tasks."""
     if os.path.exists(path):
@@ -214,31 +231,35 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 def shared_vocabulary(shared: Broadcast) -> Vocabulary:
     """The parsed vocabulary; a worker keeps it, and its encoded words, for later tasks."""
     if "vocabulary" not in shared.value:
-        shared.value["vocabulary"] = Vocabulary(shared.value["content"])
+        shared.value["vocabulary"] = Vocabulary(shared.value.pop("content"))
     return shared.value["vocabulary"]
 
 
-def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", into: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", into: str = "ids",
+           decoded_into: str | None = None) -> DataFrame:
     """Add the token ids of every whole text as ``into`` (array of int).
 
     Special strings in a text become their own tokens. A null or empty text has
-    no tokens. All other columns pass through; a column already named ``into``
-    is replaced.
+    no tokens. With ``decoded_into`` the ids are also decoded in the same pass,
+    to check the round trip. All other columns pass through; columns that
+    already have one of the new names are replaced.
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared_vocabulary(shared)
         for whole in batches:
-            for batch in text_slices(whole, "_text"):
+            for batch in text_slices(whole, "_text", SLICE_BYTES):
                 flat, ends = encode_texts(vocabulary, pc.fill_null(batch.column("_text"), "").to_pylist())
                 ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
-                yield pa.RecordBatch.from_arrays([batch.column("_row"), ids], ["_row", "_ids"])
+                texts = decode_ids(vocabulary, flat, ends) if decoded_into else [None] * len(batch)
+                yield pa.RecordBatch.from_arrays([batch.column("_row"), ids, pa.array(texts, pa.string())], ["_row", "_ids", "_decoded"])
 
-    rest = [c for c in docs.columns if c != into]
+    rest = [c for c in docs.columns if c not in (into, decoded_into)]
     packed = docs.select(F.struct(*rest).alias("_row"), F.col(text_col).cast("string").alias("_text"))
-    schema = f"_row {packed.schema['_row'].dataType.simpleString()}, _ids array<int>"
-    return packed.mapInArrow(run, schema).select("_row.*", F.col("_ids").alias(into))
+    schema = f"_row {packed.schema['_row'].dataType.simpleString()}, _ids array<int>, _decoded string"
+    added = [F.col("_ids").alias(into)] + ([F.col("_decoded").alias(decoded_into)] if decoded_into else [])
+    return packed.mapInArrow(run, schema).select("_row.*", *added)
 
 
 def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "ids", into: str = "decoded") -> DataFrame:
@@ -249,9 +270,8 @@ def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "ids", into:
     shared = share_vocabulary(encoded.sparkSession, vocabulary_path)
 
     @F.pandas_udf("string")
-    def text_of(column):
-        table = shared_vocabulary(shared).bytes_of
-        return column.map(lambda ids: None if ids is None else
-                          b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace"))
+    def text_of(column: pd.Series) -> pd.Series:
+        vocabulary = shared_vocabulary(shared)
+        return column.map(lambda ids: None if ids is None else decode_ids(vocabulary, ids, np.array([0, len(ids)]))[0])
 
     return encoded.withColumn(into, text_of(F.col(ids_col)))
