@@ -236,13 +236,13 @@ def shared_vocabulary(shared: Broadcast) -> Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", into: str = "ids",
-           decoded_into: str | None = None) -> DataFrame:
+           decoded_into: str | None = None, keep_text: bool = True) -> DataFrame:
     """Add the token ids of every whole text as ``into`` (array of int).
 
     Special strings in a text become their own tokens. A null or empty text has
     no tokens. With ``decoded_into`` the ids are also decoded in the same pass,
-    to check the round trip. All other columns pass through; columns that
-    already have one of the new names are replaced.
+    to check the round trip. All other columns pass through, the text unless
+    ``keep_text`` is false; columns that already have a new name are replaced.
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary_path)
 
@@ -253,13 +253,17 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", into:
                 flat, ends = encode_texts(vocabulary, pc.fill_null(batch.column("_text"), "").to_pylist())
                 ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
                 texts = decode_ids(vocabulary, flat, ends) if decoded_into else [None] * len(batch)
-                yield pa.RecordBatch.from_arrays([batch.column("_row"), ids, pa.array(texts, pa.string())], ["_row", "_ids", "_decoded"])
-
-    rest = [c for c in docs.columns if c not in (into, decoded_into)]
-    packed = docs.select(F.struct(*rest).alias("_row"), F.col(text_col).cast("string").alias("_text"))
-    schema = f"_row {packed.schema['_row'].dataType.simpleString()}, _ids array<int>, _decoded string"
-    added = [F.col("_ids").alias(into)] + ([F.col("_decoded").alias(decoded_into)] if decoded_into else [])
-    return packed.mapInArrow(run, schema).select("_row.*", *added)
+                kept = batch.column("_text") if keep_text else pa.nulls(len(batch), pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column("_row"), kept, ids, pa.array(texts, pa.string())],
+                                                 ["_row", "_text", "_ids", "_decoded"])
+
+    rest = [c for c in docs.columns if c not in (into, decoded_into, text_col)]
+    packed = docs.select(F.struct(F.lit(0).alias("_"), *rest).alias("_row"), F.col(text_col).cast("string").alias("_text"))
+    schema = f"_row {packed.schema['_row'].dataType.simpleString()}, _text string, _ids array<int>, _decoded string"
+    new = {into: F.col("_ids")} | ({decoded_into: F.col("_decoded")} if decoded_into else {})
+    old = {c: F.col("_text") if c == text_col else F.col(f"_row.`{c}`") for c in docs.columns
+           if c not in new and (keep_text or c != text_col)}
+    return packed.mapInArrow(run, schema).select(*[column.alias(name) for name, column in (old | new).items()])
 
 
 def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "ids", into: str = "decoded") -> DataFrame:

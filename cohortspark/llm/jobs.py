@@ -52,7 +52,7 @@ def encode_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str |
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    decoded = bpe.encode(docs.select("doc_id", F.col("text").alias("whole")), path, text_col="whole", decoded_into="decoded")
+    decoded = bpe.encode(docs, path, decoded_into="decoded", keep_text=False)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
