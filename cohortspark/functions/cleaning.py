@@ -69,8 +69,9 @@ def infer_cell_types(df, columns: list[str]) -> dict[str, str]:
     aggs = []
     for i, c in enumerate(columns):
         v = F.trim(F.col(f"`{c}`"))
-        aggs.append(F.coalesce(F.bool_and(v.isNull() | v.rlike(_INTEGER_RE)), F.lit(True)).alias(f"i{i}"))
-        aggs.append(F.coalesce(F.bool_and(v.isNull() | v.try_cast("double").isNotNull()), F.lit(True)).alias(f"d{i}"))
+        padded = v.rlike(r"^[+-]?0[0-9]")
+        aggs.append(F.coalesce(F.bool_and(v.isNull() | (v.rlike(_INTEGER_RE) & ~padded)), F.lit(True)).alias(f"i{i}"))
+        aggs.append(F.coalesce(F.bool_and(v.isNull() | (v.try_cast("double").isNotNull() & ~padded)), F.lit(True)).alias(f"d{i}"))
     row = df.agg(*aggs).first()
     out = {}
     for i, c in enumerate(columns):

@@ -67,19 +67,15 @@ def filter_agg(docs: DataFrame, predicate, max_field: str) -> DataFrame:
                     F.max(F.when(predicate, F.col(max_field))).alias(f"max_{max_field}"))
 
 
-# Numbers held as text are read as decimals with this many digits after the
-# point, so sums and bucket bounds are exact before the final conversion.
-NUMBER_TYPE = "decimal(28,10)"
-
-
 def as_number(col):
-    """Text read as a decimal number; unreadable text is null."""
-    return F.trim(col).try_cast(NUMBER_TYPE)
+    """Text read as a number; unreadable and non-finite text is null."""
+    x = F.trim(col).try_cast("double")
+    return F.when(F.abs(x) < float("inf"), x)
 
 
 def numeric_stats(docs: DataFrame, field: str) -> DataFrame:
     """Min, max, sum and mean of a field's numbers, and their distinct count
-    ('6' and '6.00' are one value). Sums are exact decimals."""
+    ('6' and '6.00' are one value)."""
     x = as_number(F.col(f"`{field}`"))
     return docs.select(x.alias("_x")).agg(
         F.min("_x").cast("double").alias("min_value"), F.max("_x").cast("double").alias("max_value"),
@@ -90,8 +86,11 @@ def numeric_stats(docs: DataFrame, field: str) -> DataFrame:
 def histogram(docs: DataFrame, field: str, width: float) -> DataFrame:
     """Half-open buckets [b, b + width) holding at least one value."""
     x = as_number(F.col(f"`{field}`"))
-    w = F.lit(width).cast(NUMBER_TYPE)
-    bucket = (F.floor(x / w) * w).cast("double")
+    w = F.lit(float(width))
+    at = F.rint(x / w - 0.5)
+    # A division may round across a bound; the products decide.
+    at = F.when(at * w > x, at - 1).when((at + 1) * w <= x, at + 1).otherwise(at)
+    bucket = at * w + 0.0
     return (docs.select(bucket.alias("bucket")).where(F.col("bucket").isNotNull())
             .groupBy("bucket").agg(F.count(F.lit(1)).cast("bigint").alias("doc_count")))
 
@@ -158,9 +157,9 @@ def range_buckets(docs: DataFrame, field: str, ranges: list[tuple[float | None,
     for lo, hi in ranges:
         c = x.isNotNull()
         if lo is not None:
-            c = c & (x >= F.lit(lo).cast(NUMBER_TYPE))
+            c = c & (x >= F.lit(float(lo)))
         if hi is not None:
-            c = c & (x < F.lit(hi).cast(NUMBER_TYPE))
+            c = c & (x < F.lit(float(hi)))
         conds.append(c)
     counts = docs.agg(*[F.count_if(c).cast("bigint").alias(f"r{i}") for i, c in enumerate(conds)])
     return counts.select(F.explode(F.array(*[

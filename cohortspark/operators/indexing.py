@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cohortspark.functions.dates import epoch_millis, stamp_text
-from cohortspark.session import work_dir
+from cohortspark.functions.json import whole_json
+from cohortspark.sources.sinks import write_and_read
 
 RESERVED = ("root_id", "snapshot_ids")
 
@@ -44,11 +45,6 @@ INDEX_COLUMNS = ("root_id", "snapshot_ids", "date_created", "sample", "family_id
                  "Phase1_LC_Centers", "EBV_Coverage", "population_description",
                  "super_population_description")
 
-# Up to this many keys (a key string and a flag or a short id list each,
-# well under 100 MB) are broadcast to the index join, so the index itself
-# is not shuffled; larger key sets leave the join to Spark.
-MAX_BROADCAST_KEYS = 1_000_000
-
 REJECT_CONFLICT = "source rows differ"
 REJECT_DUPLICATE = "several documents hold the key"
 
@@ -142,20 +138,20 @@ def key_decisions(root_rows: DataFrame, key: str, index: DataFrame,
 
     Returns ``(decisions, distinct_rows)``. ``decisions`` has one row per key
     with ``root_id``, ``reason`` (null when good) and ``_has_doc``. With
-    ``pin`` the decisions are checkpointed to the shared folder once, so the
-    rejected list, the kept documents and the built ones all read the same
-    result instead of recomputing the distinct rows and document counts.
+    ``pin`` the decisions are written to the shared folder once. All later
+    steps read that table, and Spark picks their joins by its size in bytes.
+    Only documents of these keys are counted, not the whole index.
     """
     variants, distinct_rows = key_variants(root_rows, key)
     keys = variants.select(F.col(key).alias("root_id"), "_variants")
-    with_docs = keys.join(document_counts(index), "root_id", "left")
+    touched = index.select("root_id").join(keys.select("root_id"), "root_id", "left_semi")
+    with_docs = keys.join(document_counts(touched), "root_id", "left")
     docs = F.coalesce(F.col("_docs"), F.lit(0))
     reason = (F.when(F.col("_variants") > 1, F.lit(REJECT_CONFLICT))
               .when(docs > 1, F.lit(REJECT_DUPLICATE)))
     decisions = with_docs.select("root_id", reason.alias("reason"), (docs == 1).alias("_has_doc"))
     if pin:
-        work_dir(index.sparkSession)
-        decisions = decisions.checkpoint(eager=True)
+        decisions = write_and_read(decisions, "key_decisions")
     return decisions, distinct_rows
 
 
@@ -189,17 +185,6 @@ def _conform(df: DataFrame, like: DataFrame) -> DataFrame:
 Builder = Callable[[DataFrame], DataFrame]
 
 
-def _bounded_broadcast(keys: DataFrame, pinned: bool) -> DataFrame:
-    """Broadcast ``keys`` when its counted size is within the bound.
-
-    Only pinned (checkpointed) decisions are counted, where counting reads
-    the checkpoint instead of recomputing the plan.
-    """
-    if pinned and keys.count() <= MAX_BROADCAST_KEYS:
-        return F.broadcast(keys)
-    return keys
-
-
 def index_snapshot(index: DataFrame, root_rows: DataFrame, key: str, snapshot_id: str,
                    builder: Builder, keep_existing: bool = True, pin: bool = True) -> IndexResult:
     """Index one snapshot's root rows into ``index``.
@@ -214,13 +199,13 @@ def index_snapshot(index: DataFrame, root_rows: DataFrame, key: str, snapshot_id
     good = decisions.where(F.col("reason").isNull())
     sid = F.array(F.lit(snapshot_id))
     if keep_existing:
-        hits = _bounded_broadcast(good.where("_has_doc").select("root_id", F.lit(True).alias("_hit")), pin)
+        hits = good.where("_has_doc").select("root_id", F.lit(True).alias("_hit"))
         tagged = index.join(hits, "root_id", "left")
         ids = F.when(F.col("_hit"), append_missing(F.col("snapshot_ids"), sid)).otherwise(F.col("snapshot_ids"))
         kept = tagged.withColumn("snapshot_ids", ids).drop("_hit")
         build_keys = good.where(~F.col("_has_doc")).select("root_id")
     else:
-        kept = index.join(_bounded_broadcast(good.select("root_id"), pin), "root_id", "left_anti")
+        kept = index.join(good.select("root_id"), "root_id", "left_anti")
         build_keys = good.select("root_id")
     rows = distinct_rows.join(build_keys.withColumnRenamed("root_id", key), key, "left_semi")
     built = builder(rows).withColumn("snapshot_ids", sid)
@@ -251,16 +236,15 @@ def index_many_snapshots(index: DataFrame, root_rows: DataFrame, key: str,
     if pin:
         # Existing and new documents both read the ordered lists; gather
         # them once.
-        good = good.checkpoint(eager=True)
-    hits = _bounded_broadcast(good.where("_has_doc").select("root_id", "_ids"), pin)
+        good = write_and_read(good, "key_snapshots")
+    hits = good.where("_has_doc").select("root_id", "_ids")
     tagged = index.join(hits, "root_id", "left")
     ids = F.when(F.col("_ids").isNotNull(), append_missing(F.col("snapshot_ids"), F.col("_ids"))).otherwise(
         F.col("snapshot_ids"))
     kept = tagged.withColumn("snapshot_ids", ids).drop("_ids")
     fresh = good.where(~F.col("_has_doc")).select(F.col("root_id").alias(key), "_ids")
-    rows = distinct_rows.join(fresh, key)
-    built = builder(rows.drop("_ids")).join(
-        rows.select(F.col(key).alias("root_id"), F.col("_ids").alias("snapshot_ids")), "root_id")
+    built = builder(distinct_rows.join(fresh.select(key), key, "left_semi")).join(
+        fresh.select(F.col(key).alias("root_id"), F.col("_ids").alias("snapshot_ids")), "root_id")
     return IndexResult(_conform(kept, index).unionByName(_conform(built, index)), rejected)
 
 
@@ -438,8 +422,10 @@ def run_builder(context: DataFrame, fn: Callable[[str, str, str, str], str],
         out = [fn(a, b, c, d) for a, b, c, d in zip(rid, sid, name, project)]
         return pd.Series(["".join(o) if isinstance(o, list) else o for o in out])
 
-    raw = context.select("root_id", call("root_id", "snapshot_id", "snapshot_name", "project").alias("_json"))
-    parsed = raw.withColumn("_v", F.try_parse_json("_json"))
+    # Written once, so that the output that is checked is the output returned.
+    raw = write_and_read(context.select("root_id", call("root_id", "snapshot_id", "snapshot_name", "project").alias("_json")),
+                         "builder_output")
+    parsed = raw.withColumn("_v", whole_json(F.col("_json")))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     bad = parsed.where(~is_object).select("root_id", "_json").limit(5).collect()
     if bad:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortspark.functions.json import whole_json
+
 
 def flatten_nested(df: DataFrame, array_column: str, drop_fields: tuple[str, ...] = (),
                    keep: tuple[str, ...] = ()) -> DataFrame:
@@ -32,7 +34,7 @@ def to_json_documents(df: DataFrame, key: str = "root_id") -> DataFrame:
 def from_json_documents(df: DataFrame, schema: StructType | str, column: str = "document",
                         key: str = "root_id") -> DataFrame:
     """Parse document text into typed fields; invalid JSON is an error."""
-    kind = F.schema_of_variant(F.try_parse_json(F.col(column)))
+    kind = F.schema_of_variant(whole_json(F.col(column)))
     bad = df.where(~F.coalesce(kind.startswith("OBJECT"), F.lit(False))).select(key).limit(5).collect()
     if bad:
         raise ValueError(f"documents are not JSON objects: {[r[0] for r in bad]}")

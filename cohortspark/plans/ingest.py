@@ -51,8 +51,8 @@ def load_sample_rows(spark: SparkSession, data_dir: str, max_bad_records: int =
                      load_tag: str = "staged_sample_load") -> DataFrame:
     """Load staged sample files with a per-file bad-line budget.
 
-    Writes the per-file report, the quarantined lines, and the good rows of
-    files within budget (with load tag and row id); returns the report.
+    Writes the per-file report, the quarantined lines, and the sample table
+    with the good rows of files within budget appended; returns the report.
     """
     judged = judged_sample_lines(spark, data_dir).persist()
     try:
@@ -60,22 +60,31 @@ def load_sample_rows(spark: SparkSession, data_dir: str, max_bad_records: int =
         write_table(jl.quarantine(judged), "sample_load_quarantine")
         loaded = report.where("loaded").select("path")
         good = jl.good_rows(judged, SAMPLE_INFO_SCHEMA).join(loaded, "path", "left_semi")
-        appended = write_table(jl.with_load_columns(good, SAMPLE_INFO_SCHEMA, load_tag), "sample_info_append")
-        log.info("appended rows of %s at %s", load_tag, appended)
+        table = append_rows(read_table(spark, data_dir, "sample_info"), jl.with_load_columns(good, SAMPLE_INFO_SCHEMA, load_tag))
+        log.info("sample table with the rows of %s at %s", load_tag, table)
     finally:
         judged.unpersist()
     return report.select("path", "row_count", "bad_row_count", "unknown_fields", "loaded")
 
 
+def append_rows(table: DataFrame, rows: DataFrame) -> str:
+    """Write old and new rows together to a new location and return its path.
+
+    Columns that only the new rows have (load tag, row id) are null in old rows.
+    """
+    return write_table(table.unionByName(rows, allowMissingColumns=True), "sample_info_append")
+
+
 def upsert_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace sample rows by Sample with good staged rows; repeated incoming
     keys are rejected with their lines. Writes the new table."""
-    judged = judged_sample_lines(spark, data_dir)
+    judged = write_and_read(judged_sample_lines(spark, data_dir).where("_good"), "sample_lines")
     incoming = jl.good_rows(judged, SAMPLE_INFO_SCHEMA)
     old = read_table(spark, data_dir, "sample_info")
     new, rejected = jl.upsert_rows(old, incoming.drop("path", "line_no"), "Sample")
     rejected_lines = incoming.join(rejected.select("Sample").distinct(), "Sample", "left_semi")
-    write_table(rejected_lines.select("path", "line_no", "Sample"), "sample_upsert_rejected")
+    write_table(judged.join(rejected_lines.select("path", "line_no"), ["path", "line_no"], "left_semi")
+                .select("path", "line_no", "Sample", "line"), "sample_upsert_rejected")
     table = write_and_read(new, "sample_info_upsert")
     return table.select("Sample", "Family_ID", "Population", "EBV_Coverage", "origin")
 
@@ -112,9 +121,12 @@ LIMS_COLUMNS = {"path": "string", "ordinal": "bigint", "kind": "string", "id": "
 
 def lims_objects(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Objects of the staged LIMS files, one typed table per kind."""
-    objects = lims.split_objects(staged(spark, data_dir, LIMS_LINES))
+    objects = write_and_read(lims.split_objects(staged(spark, data_dir, LIMS_LINES)), "lims_objects")
     lims.check_objects(objects)
-    objects = objects.withColumn("kind", lims.lims_kind(F.col("path")))
+    objects = lims.unnest_arrays(objects).withColumn("kind", lims.lims_kind(F.col("path")))
+    strange = [r.path for r in objects.where("kind = ''").select("path").distinct().limit(5).collect()]
+    if strange:
+        raise ValueError(f"LIMS files of unknown kind: {strange}")
     return {kind: lims.conform(objects.where(F.col("kind") == kind), schema)
             for kind, schema in lims.LIMS_SCHEMAS.items()}
 

@@ -35,13 +35,14 @@ def _chunked_hashes(chunk_bytes: int):
     to executors by value."""
     def hash_files(batches):
         import hashlib
+        from urllib.parse import quote
 
         import pandas as pd
         import pyarrow.fs as pafs
         for batch in batches:
             md5s, shas = [], []
-            for uri in batch["path"]:
-                fs, p = pafs.FileSystem.from_uri(uri)
+            for path in batch["path"]:
+                fs, p = pafs.FileSystem.from_uri(quote(path, safe=":/"))
                 m, s = hashlib.md5(), hashlib.sha256()
                 with fs.open_input_stream(p) as f:
                     while True:
@@ -57,7 +58,7 @@ def _chunked_hashes(chunk_bytes: int):
 
 
 def register_files(spark: SparkSession, root: str, load_tag: str,
-                   crc32c: DataFrame | None = None) -> DataFrame:
+                   crc32c: DataFrame | None = None, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
     """Manifest rows for every file below ``root``, hashed where they lie.
 
     The file id is derived from the path, so registering again gives the
@@ -66,9 +67,9 @@ def register_files(spark: SparkSession, root: str, load_tag: str,
     """
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
               .select("path", "length", "modificationTime"))
-    big = listed.where(F.col("length") > MAX_INLINE_BYTES)
+    big = listed.where(F.col("length") > max_inline_bytes)
     small_hashed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-                    .where(F.col("length") <= MAX_INLINE_BYTES)
+                    .where(F.col("length") <= max_inline_bytes)
                     .select("path", F.md5("content").alias("md5"), F.sha2("content", 256).alias("sha256")))
     big_hashed = big.select("path").mapInPandas(_chunked_hashes(CHUNK_BYTES), "path string, md5 string, sha256 string")
     hashes = small_hashed.unionByName(big_hashed)

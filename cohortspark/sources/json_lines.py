@@ -1,7 +1,7 @@
 """JSON-lines loads against a declared table schema, with quarantine.
 
-Each line is one candidate row. A line is good when it parses as one JSON
-object and every declared field it holds has the declared type: strings take
+Each line is one candidate row. A line is good when it is one JSON object,
+with nothing after it, and every declared field it holds has the declared type: strings take
 JSON strings, doubles any JSON number, longs whole numbers, booleans true or
 false, and null is always allowed. Absent fields load as null. Field names
 match case-sensitively; undeclared fields do not make a line bad but are
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DataType, DoubleType, FloatType, IntegerType, LongType,
                                StringType, StructType, TimestampType)
 
+from cohortspark.functions.json import whole_json
 from cohortspark.sources.tables import spread
 
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
@@ -57,7 +58,7 @@ def judge_lines(lines: DataFrame, schema: StructType, line_col: str = "line") ->
     All checks are built-in expressions evaluated JVM-side, line by line; an
     input arriving in fewer partitions than there are cores is spread first.
     """
-    v = F.try_parse_json(F.col(line_col))
+    v = whole_json(F.col(line_col))
     judged = (lines if lines.isStreaming else spread(lines)).withColumn("_v", v)
     top = F.schema_of_variant(F.col("_v"))
     is_object = F.coalesce(top.startswith("OBJECT"), F.lit(False))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from cohortspark.functions.schema import table_schema
 from cohortspark.functions.dates import parse_stamp_utc
+from cohortspark.functions.json import whole_json
 
 # Declared LIMS tables (column names and types).
 DONORS_SCHEMA = table_schema(
@@ -33,7 +34,10 @@ BIOSAMPLES_SCHEMA = table_schema(
     "obtained_at timestamp")
 LIMS_SCHEMAS = {"donors": DONORS_SCHEMA, "biosamples": BIOSAMPLES_SCHEMA}
 
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# Inside a value, objects are parted by commas; a bare '} {' ends one object and starts the next.
+_TWO_OBJECTS = r"\}\s*\{"
+_PIECE = rf'(?:{_STRING_LITERAL}|[^"}}]++|\}}(?!\s*\{{)|")*+\}}?'
 
 
 def _count(s: Column, ch: str) -> Column:
@@ -58,11 +62,18 @@ def _running_sum(df: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def split_objects(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
-    """One row per top-level object: path, ordinal (1-based) and its text."""
+    """One row per top-level object: path, ordinal (1-based) and its text.
+
+    Several objects may share a line. A top-level array comes back whole.
+    """
+    pieces = F.filter(F.regexp_extract_all("line", F.lit(_PIECE), F.lit(0)), lambda p: p != "")
+    parted = F.when(F.col("line").rlike(_TWO_OBJECTS), pieces).otherwise(F.array("line"))
+    lines = (lines.select("path", "line_no", F.posexplode(parted).alias("_piece", "line"))
+             .withColumn("line_no", F.struct("line_no", "_piece")).drop("_piece"))
     stripped = F.regexp_replace(F.col("line"), _STRING_LITERAL, '""')
     delta = _count(stripped, "{") + _count(stripped, "[") - _count(stripped, "}") - _count(stripped, "]")
     marked = (lines.withColumn("_delta", delta)
-              .withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines))))
+              .withColumn("_block", F.floor(F.col("line_no.line_no") / F.lit(block_lines))))
     marked = _running_sum(marked, "_delta", "_after")
     marked = marked.withColumn("_start", ((F.col("_after") - F.col("_delta") == 0)
                                           & (F.trim(F.col("line")) != "")).cast("int"))
@@ -74,15 +85,22 @@ def split_objects(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
 
 
 def check_objects(objects: DataFrame) -> None:
-    """Fail if any piece of a file is not exactly one JSON object."""
-    kind = F.schema_of_variant(F.try_parse_json("text"))
-    bad = objects.where(~F.coalesce(kind.startswith("OBJECT"), F.lit(False))).select("path", "ordinal").limit(5)
+    """Fail if any piece of a file is not one JSON object or one array of objects."""
+    kind = F.schema_of_variant(whole_json(F.col("text")))
+    bad = objects.where(~F.coalesce(kind.rlike("^(ARRAY<)?OBJECT|^ARRAY<VOID>"), F.lit(False))).select("path", "ordinal").limit(5)
     rows = bad.collect()
     if rows:
         where = ", ".join(f"{r.path} object {r.ordinal}" for r in rows)
         raise ValueError(f"LIMS file does not parse as concatenated JSON objects: {where}")
 
 
+def unnest_arrays(objects: DataFrame) -> DataFrame:
+    """The elements of top-level arrays as objects of their own, numbered from the array's place."""
+    elements = F.when(F.trim("text").startswith("["), F.from_json("text", "array<string>")).otherwise(F.array("text"))
+    return (objects.select("path", "ordinal", F.posexplode(elements).alias("_at", "text"))
+            .select("path", (F.col("ordinal") + F.col("_at")).alias("ordinal"), "text"))
+
+
 def conform(objects: DataFrame, schema: StructType) -> DataFrame:
     """Parse object text into the declared columns; integers fill doubles and
     'yyyy-MM-dd HH:mm:ss UTC' text fills timestamps."""
