@@ -31,7 +31,7 @@ NEVER = np.iinfo(np.int64).max
 NOTHING = (NEVER, -1)
 LONG_WORD = 64
 MOST_WORDS = 250_000
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _byte_names() -> dict[str, int]:
