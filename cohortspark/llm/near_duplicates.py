@@ -97,21 +97,33 @@ def _signatures(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint16).reshape(len(column), HASHES)
 
 
-def _block_pairs(least: dict[int, int], nearest_only: bool):
+def alike(left: bytes, right: bytes, percent: int) -> bool:
+    """Whether two full shingle sets share ``percent`` of their union."""
+    a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def _block_pairs(least: dict[int, int], percent: int | None = None):
     """Compare members of different components inside each block pair of a band group.
 
-    Returns each member's most similar partner only, or all plausible pairs.
+    Returns each member's most similar partner. With ``percent`` every plausible
+    pair is confirmed on the full sets here, and one link per other component
+    comes back, so the output stays small where large groups lie close together.
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         signatures, found = _signatures(rows.signature), []
         nodes, component, band = rows.node.to_numpy(), rows.component.to_numpy(), rows.band.to_numpy()
         part, low, high = rows.part.to_numpy(), rows.low.to_numpy(), rows.high.to_numpy()
+        sets = rows.shingles.to_numpy() if percent else None
         bands = np.ascontiguousarray(signatures).view(np.dtype((np.void, 2 * BAND_ROWS)))
         for at in rows.groupby(["bucket", "low", "high"], sort=False).indices.values():
             first, second = at[part[at] == low[at]], at[part[at] == high[at]]
             for i in first:
                 others = second[component[second] != component[i]]
-                if low[i] == high[i] and not nearest_only:
+                if low[i] == high[i] and percent:
                     others = others[nodes[others] > nodes[i]]
                 if not len(others):
                     continue
@@ -120,9 +132,14 @@ def _block_pairs(least: dict[int, int], nearest_only: bool):
                     others = others[~(bands[others, :band[i]] == bands[i, :band[i]]).any(axis=1)]
                 left = np.broadcast_to(signatures[i], (len(others), HASHES))
                 others = others[survivors(left, signatures[others], least)]
-                if nearest_only and len(others):
-                    others = others[[(signatures[others] == signatures[i]).sum(axis=1).argmax()]]
-                found += [(nodes[i], node) for node in nodes[others]]
+                if percent:
+                    links = {}
+                    for k in others:
+                        if component[k] not in links and alike(sets[i], sets[k], percent):
+                            links[component[k]] = nodes[k]
+                    found += [(nodes[i], node) for node in links.values()]
+                elif len(others):
+                    found.append((nodes[i], nodes[others[(signatures[others] == signatures[i]).sum(axis=1).argmax()]]))
         return pd.DataFrame(found, columns=["a", "b"])
     return run
 
@@ -131,12 +148,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs whose full sets reach the similarity."""
     @pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) else 0
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pd.Series(out, dtype=bool)
+        return pd.Series([alike(a, b, percent) for a, b in zip(left, right)], dtype=bool)
 
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
@@ -215,9 +227,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         # Small groups share a task call; each block pair of a large one gets its own.
         call = F.when(F.col("parts") == 1, F.pmod("bucket", F.lit(calls))).otherwise(F.xxhash64("bucket", "low", "high"))
         more = (open_rows.withColumn("call", call)
-                .select("call", "bucket", "band", "node", "component", "signature", "part", "low", "high")
-                .groupBy("call").applyInPandas(_block_pairs(least, nearest_only), "a binary, b binary").distinct())
-        more = write_and_read(_confirmed(more, sets, percent), "late_links")
+                .select("call", "bucket", "band", "node", "component", "signature", "part", "low", "high"))
+        compare = _block_pairs(least, None if nearest_only else percent)
+        more = (more if nearest_only else more.join(sets, "node")).groupBy("call").applyInPandas(compare, "a binary, b binary").distinct()
+        more = write_and_read(_confirmed(more, sets, percent) if nearest_only else more, "late_links")
         if more.take(1):
             links = links.union(more)
             linked = connected_components(links)
