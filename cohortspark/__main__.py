@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from cohortspark.plans import access, files, indexing, ingest, search, snapshots
+from cohortspark.plans import access, cohorts, files, indexing, ingest, search, snapshots
 
-MODULES = (access, files, indexing, ingest, search, snapshots)
+MODULES = (access, cohorts, files, indexing, ingest, search, snapshots)
 
 
 def jobs() -> dict:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 NULL_SENTINELS = ("", "null", "'--")
 
 _INTEGER_RE = r"^[+-]?[0-9]+$"
+# JSON numbers, whole and any.
+_WHOLE_RE = r"\A-?(0|[1-9][0-9]*)\z"
+_NUMBER_RE = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def normalize_header(name: str) -> str:
@@ -59,24 +62,27 @@ def normalize_columns(df):
     return df.toDF(*names)
 
 
-def infer_cell_types(df, columns: list[str]) -> dict[str, str]:
-    """One aggregate pass picks 'bigint', 'double' or 'string' per column.
+def describe_cells(df, columns: list[str]):
+    """Per column, the number of non-null cells and the one type that fits all.
 
-    A column is whole numbers if every non-null cell is one, else numbers if
-    every non-null cell reads as a double, else text; one type per column,
-    never per cell, so declared text such as zero-padded ids stays text.
+    ``bigint`` if every cell is a JSON number without fraction or exponent that
+    fits 64 bits, ``double`` if every cell is a JSON number, else ``string``.
+    Those have no leading zeros, so zero-padded ids stay text; so do empty columns.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.trim(F.col(f"`{c}`"))
-        padded = v.rlike(r"^[+-]?0[0-9]")
-        aggs.append(F.coalesce(F.bool_and(v.isNull() | (v.rlike(_INTEGER_RE) & ~padded)), F.lit(True)).alias(f"i{i}"))
-        aggs.append(F.coalesce(F.bool_and(v.isNull() | (v.try_cast("double").isNotNull() & ~padded)), F.lit(True)).alias(f"d{i}"))
-    row = df.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(columns):
-        out[c] = "bigint" if row[f"i{i}"] else "double" if row[f"d{i}"] else "string"
-    return out
+    cells = df.select(*[F.trim(F.col(f"`{c}`")).alias(c) for c in columns]).unpivot([], [f"`{c}`" for c in columns], "column_name", "cell")
+    cells = cells.where(F.col("cell").isNotNull())
+    whole = F.col("cell").rlike(_WHOLE_RE) & F.col("cell").try_cast("bigint").isNotNull()
+    found = cells.groupBy("column_name").agg(F.count("*").alias("filled"), F.bool_and(whole).alias("whole"),
+                                             F.bool_and(F.col("cell").rlike(_NUMBER_RE)).alias("number"))
+    named = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return named.join(found, "column_name", "left").select(
+        "column_name", F.when(F.col("whole"), "bigint").when(F.col("number"), "double").otherwise("string").alias("datatype"),
+        F.coalesce("filled", F.lit(0)).cast("bigint").alias("filled"))
+
+
+def infer_cell_types(df, columns: list[str]) -> dict[str, str]:
+    """The type of every column, as ``describe_cells`` finds it."""
+    return {r.column_name: r.datatype for r in describe_cells(df, columns).collect()}
 
 
 def coerce_cells(df, types: dict[str, str]):

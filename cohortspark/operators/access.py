@@ -102,16 +102,18 @@ def visible_counts(docs: DataFrame, policies: DataFrame,
                    ids_col: str = "snapshot_ids") -> DataFrame:
     """For every member with a reader grant, how many documents they see.
 
-    Documents are first counted per distinct membership list, then each list
-    is matched to the grants of its snapshots, so the join works on lists, not
-    documents.
+    Documents are first counted per distinct membership list. Each list then
+    gathers the distinct readers of its snapshots, and the counts are summed per
+    reader before the shuffle, so no row per reader and list is ever moved.
     """
     sig = F.array_sort(F.array_distinct(F.col(ids_col)))
     per_sig = docs.groupBy(sig.alias("_sig")).agg(F.count(F.lit(1)).alias("_docs"))
-    exploded = per_sig.select("_sig", "_docs", F.explode("_sig").alias("snapshot_id"))
+    exploded = per_sig.select(F.sha2(F.to_json("_sig").cast("binary"), 256).alias("_list"), "_docs", F.explode("_sig").alias("snapshot_id"))
     grants = reader_grants(policies)
-    seen = (exploded.join(grants, "snapshot_id")
-            .select("member", "_sig", "_docs").distinct()
+    readers = grants.groupBy("snapshot_id").agg(F.array_sort(F.collect_set("member")).alias("_readers"))
+    seen = (exploded.join(readers, "snapshot_id")
+            .groupBy("_list", "_docs").agg(F.array_distinct(F.flatten(F.collect_set("_readers"))).alias("_readers"))
+            .select("_docs", F.explode("_readers").alias("member"))
             .groupBy("member").agg(F.sum("_docs").alias("visible_docs")))
     members = grants.select("member").distinct()
     return (members.join(seen, "member", "left")

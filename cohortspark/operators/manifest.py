@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.paths import ancestors, depth, parent_dir, sample_from_path
+from cohortspark.functions.paths import ancestors, base_name, depth, parent_dir, sample_from_path
 from cohortspark.session import work_dir
 
 LOAD_STATES = ("succeeded", "failed", "not_tried", "running")
@@ -64,6 +64,30 @@ def fileref_table(paths: DataFrame, manifest: DataFrame, sample_column: str = "S
     return paths.join(by_path, "path", "left").select(sample_column, "file_ref", "path")
 
 
+def retry_requests(load_results: DataFrame) -> DataFrame:
+    """Unloaded (source, target) pairs with what the next load should do.
+
+    ``outcome`` is the first that applies: ``invalid`` (the target is no
+    absolute path), ``exists`` (the target was loaded), ``running`` (it is being
+    loaded), ``conflict`` (another request wants it) or ``load``. BAM files are
+    described by their sample, others by their file name.
+    """
+    state = F.col("state")
+    pairs = load_results.groupBy("source_path", "target_path").agg(
+        F.max(F.coalesce(state.isin("failed", "not_tried"), F.lit(False))).alias("unloaded"),
+        F.max(F.coalesce(state == "succeeded", F.lit(False))).alias("done"),
+        F.max(F.coalesce(state == "running", F.lit(False))).alias("busy"))
+    targets = pairs.groupBy("target_path").agg(F.count_if("unloaded").alias("requests"), F.max("done").alias("taken"),
+                                               F.max("busy").alias("loading"))
+    source = F.col("source_path")
+    outcome = (F.when(~F.coalesce(F.col("target_path").startswith("/"), F.lit(False)), "invalid")
+               .when(F.col("taken"), "exists").when(F.col("loading"), "running")
+               .when(F.col("requests") > 1, "conflict").otherwise("load"))
+    described = F.when(source.endswith(".bam"), F.concat(sample_from_path(source), F.lit(" BAM file"))).otherwise(base_name(source))
+    return (pairs.where("unloaded").join(targets, "target_path", "left")
+            .select("source_path", "target_path", described.alias("description"), outcome.alias("outcome")))
+
+
 def delete_load_results(load_results: DataFrame, load_tag: str, job_id: str | None = None) -> DataFrame:
     """Load results without the rows of one tag (and optionally one job)."""
     gone = F.col("load_tag") == load_tag

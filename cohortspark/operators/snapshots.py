@@ -169,12 +169,9 @@ def snapshot_overlap(snapshot_roots: DataFrame) -> DataFrame:
     per_root = roots.groupBy("root_value").agg(F.array_sort(F.collect_list("snapshot_id")).alias("_set"))
     per_set = (per_root.where(F.size("_set") >= 2)
                .groupBy("_set").agg(F.count(F.lit(1)).alias("_roots")))
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.size("_set") - 1),
-        lambda i: F.transform(F.slice("_set", i + 1, F.size("_set")),
-                              lambda b: F.struct(F.element_at("_set", i).alias("a"), b.alias("b")))))
-    shared = (per_set.select("_roots", F.explode(pairs).alias("_p"))
-              .groupBy(F.col("_p.a").alias("snapshot_a"), F.col("_p.b").alias("snapshot_b"))
+    firsts = per_set.select("_roots", "_set", F.posexplode("_set").alias("_at", "snapshot_a"))
+    shared = (firsts.select("_roots", "snapshot_a", F.explode(F.expr("slice(_set, _at + 2, size(_set))")).alias("snapshot_b"))
+              .groupBy("snapshot_a", "snapshot_b")
               .agg(F.sum("_roots").cast("bigint").alias("shared_roots")))
     sizes = roots.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_n"))
     return (shared

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.operators import manifest as mf
-from cohortspark.sources.sinks import write_and_read
+from cohortspark.functions.paths import sample_from_path
+from cohortspark.sources.sinks import write_and_read, write_ndjson, write_table
 from cohortspark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def link_bam_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """BAM link rows derived from registered BAM paths, written as a table."""
@@ -25,6 +31,38 @@ def load_target_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return mf.load_target_outcome(read_table(spark, data_dir, "load_results"))
 
 
+STAGING_BUCKET = "gs://staging-example"
+
+
+def append_bam_links(spark: SparkSession, data_dir: str, load_tag: str = "bam_links_01") -> DataFrame:
+    """Append links for all staged BAM files to the link table, under a load tag.
+
+    A staged URI names its registered file by its path. The written table gives
+    appended rows a row id derived from tag and URI; URIs without a registered
+    file are listed.
+    """
+    uri = F.col("source_path")
+    staged = (read_table(spark, data_dir, "load_results").where(uri.startswith(f"{STAGING_BUCKET}/bam_files/") & uri.endswith(".bam"))
+              .select(F.substring(uri, len(STAGING_BUCKET) + 1, 2**31 - 1).alias("path")).distinct()
+              .withColumn("Sample", sample_from_path(F.col("path"))))
+    new = write_and_read(mf.fileref_table(staged, read_table(spark, data_dir, "file_manifest")), "new_bam_links")
+    log.info("BAM files without a registered file at %s", write_table(new.where("file_ref is null"), "unregistered_bam_files"))
+    row_id = F.substring(F.sha2(F.concat_ws("\u0000", F.lit(load_tag), "path"), 256), 1, 32)
+    rows = new.select("Sample", F.col("path").alias("BAM_File_Path"), F.col("file_ref").alias("BAM_File_Ref"),
+                      F.lit(load_tag).alias("load_tag"), row_id.alias("row_id"))
+    table = write_and_read(read_table(spark, data_dir, "bam_file").unionByName(rows, allowMissingColumns=True), "bam_file")
+    return table.select("Sample", "BAM_File_Path", "BAM_File_Ref", "load_tag")
+
+
+def retry_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all files that earlier loads left out; write the next control file."""
+    requests = write_and_read(mf.retry_requests(read_table(spark, data_dir, "load_results")), "retry_requests")
+    control = requests.where("outcome = 'load'").select(F.col("source_path").alias("sourcePath"), F.col("target_path").alias("targetPath"),
+                                                        "description")
+    log.info("control file at %s", write_ndjson(control, "bulk_load_control"))
+    return requests
+
+
 def fileref_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """BAM link rows with references set from registered paths."""
     return mf.fileref_backfill(read_table(spark, data_dir, "bam_file"), read_table(spark, data_dir, "file_manifest"))
@@ -111,3 +149,24 @@ WITH o AS (SELECT (row_number() OVER (ORDER BY path, file_id))::BIGINT AS positi
 l AS (SELECT least(500, count(*)) AS l FROM o)
 SELECT position, path, file_id FROM o, l WHERE position <= l.l AND position >= greatest(1, l.l - 100 + 1)
 """
+
+APPEND_BAM_LINKS_SQL = f"""
+SELECT Sample, BAM_File_Path, BAM_File_Ref, NULL AS load_tag FROM bam_file
+UNION ALL
+SELECT string_split(string_split(path, '/')[-1], '.')[1], path,
+       (SELECT min(file_id) FROM file_manifest m WHERE m.path = u.path), 'bam_links_01'
+FROM (SELECT DISTINCT replace(source_path, '{STAGING_BUCKET}/', '/') AS path FROM load_results
+      WHERE source_path LIKE '{STAGING_BUCKET}/bam\\_files/%.bam' ESCAPE '\\') u
+"""
+
+RETRY_BULK_LOAD_SQL = """
+WITH r AS (SELECT DISTINCT source_path, target_path FROM load_results WHERE state IN ('failed', 'not_tried'))
+SELECT source_path, target_path,
+       CASE WHEN ends_with(source_path, '.bam') THEN string_split(string_split(source_path, '/')[-1], '.')[1] || ' BAM file'
+            ELSE string_split(source_path, '/')[-1] END AS description,
+       CASE WHEN NOT starts_with(target_path, '/') THEN 'invalid'
+            WHEN target_path IN (SELECT target_path FROM load_results WHERE state = 'succeeded') THEN 'exists'
+            WHEN target_path IN (SELECT target_path FROM load_results WHERE state = 'running') THEN 'running'
+            WHEN (SELECT count(*) FROM r o WHERE o.target_path = r.target_path) > 1 THEN 'conflict' ELSE 'load' END AS outcome
+FROM r
+"""

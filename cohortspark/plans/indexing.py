@@ -112,8 +112,33 @@ def build_documents_udf(spark: SparkSession, data_dir: str, snapshot_name: str =
 def root_keys(spark: SparkSession, data_dir: str, snapshot_name: str = "qc_pass_2019_04") -> DataFrame:
     """A snapshot's root keys in ascending order with positions; repeats kept."""
     sid = snapshot_id(read_table(spark, data_dir, "snapshots"), snapshot_name)
-    keys = snapshot_root_rows(spark, data_dir, sid).select(F.col("Sample").alias("root_key"))
-    return global_position(keys, [F.col("root_key").asc()]).select("position", "root_key")
+    # The hash of the whole row lets a key with very many rows span several tasks.
+    keys = snapshot_root_rows(spark, data_dir, sid).select(F.col("Sample").alias("root_key"), F.xxhash64("*").alias("row"))
+    return global_position(keys, [F.col("root_key").asc(), F.col("row").asc()]).select("position", "root_key")
+
+
+def compact_streamed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold streamed document versions into the index; report each key's share.
+
+    A key's latest version replaces all its stored documents. Returns, per key
+    of the written index, the folded versions, the last batch, the documents
+    and the snapshots they list.
+    """
+    batches, docs = read_table(spark, data_dir, "index_batches"), read_table(spark, data_dir, "index_docs")
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    latest = write_and_read(
+        batches.dropDuplicates(["root_id", "batch_id"]).groupBy("root_id")
+        .agg(F.count("*").alias("versions_folded"), F.max(F.struct("batch_id", document.alias("document"))).alias("last")),
+        "latest_versions")
+    kept = docs.join(latest.select("root_id"), "root_id", "left_anti").select(*docs.columns)
+    index = write_and_read(ix.apply_mapping(kept.union(latest.select("last.document.*")), ix.SAMPLE_MAPPING), "index_compacted",
+                           sort_within=["root_id"])
+    members = index.select("root_id", F.posexplode_outer("snapshot_ids").alias("at", "snapshot_id"))
+    per_key = members.groupBy("root_id").agg(F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("documents"),
+                                             F.array_sort(F.collect_set("snapshot_id")).alias("snapshot_ids"))
+    folded = latest.select("root_id", "versions_folded", F.col("last.batch_id").alias("last_batch"))
+    return per_key.join(folded, "root_id", "left").select(
+        "root_id", F.coalesce("versions_folded", F.lit(0)).cast("bigint").alias("versions_folded"), "last_batch", "documents", "snapshot_ids")
 
 
 def check_unique_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,3 +388,14 @@ SELECT * FROM (
   UNION ALL SELECT 'unknown_snapshot', count(*) FILTER (WHERE unknown_snapshot) FROM f
   UNION ALL SELECT 'unreadable_date_created', count(*) FILTER (WHERE unreadable_date_created) FROM f)
 """
+
+COMPACT_STREAMED_INDEX_SQL = """
+WITH v AS (SELECT DISTINCT * FROM index_batches),
+n AS (SELECT root_id, count(DISTINCT batch_id) AS versions_folded, max(batch_id) AS last_batch FROM v GROUP BY root_id),
+t AS (SELECT root_id, snapshot_ids FROM index_docs WHERE root_id NOT IN (SELECT root_id FROM n)
+      UNION ALL SELECT v.root_id, v.snapshot_ids FROM v JOIN n ON v.root_id = n.root_id AND v.batch_id = n.last_batch)
+SELECT t.root_id, coalesce(any_value(n.versions_folded), 0) AS versions_folded, any_value(n.last_batch) AS last_batch,
+       count(*) AS documents,
+       coalesce(list_sort(list_distinct(flatten(list(coalesce(t.snapshot_ids, []))))), []) AS snapshot_ids
+FROM t LEFT JOIN n USING (root_id) GROUP BY t.root_id
+"""

@@ -11,10 +11,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortspark.functions.cleaning import coerce_cells, describe_cells
 from cohortspark.functions.schema import table_schema
 from cohortspark.operators.aggs import terms_facet
+from cohortspark.operators.lineage import trace_sources
+from cohortspark.operators.records import flatten_nested
 from cohortspark.sources import delimited, lims
 from cohortspark.sources import json_lines as jl
 from cohortspark.sources.sinks import write_and_read, write_ndjson, write_table
@@ -106,6 +109,35 @@ def clean_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned(spark, data_dir, FILE_LINES, delimited.FILE_EXPORT_SCHEMA, "file_export")
 
 
+def flatten_samples(spark: SparkSession, path: str, sample_fields: str) -> DataFrame:
+    """Samples nested in files of JSON case arrays, as flat rows of the given fields.
+
+    Writes the rows as JSON lines and returns them read back. A file that is
+    not valid JSON is an error.
+    """
+    cases = (spark.read.option("multiLine", "true").option("mode", "FAILFAST")
+             .schema(f"samples array<struct<{sample_fields}>>").json(path))
+    rows = flatten_nested(cases, "samples")
+    return spark.read.schema(rows.schema).json(write_ndjson(rows, "flat_samples"))
+
+
+def type_untyped_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the schema of each export table from its cells; write typed records."""
+    drafts = None
+    for table, prefix in (("case", CASE_LINES), ("file", FILE_LINES)):
+        lines = staged(spark, data_dir, prefix)
+        names = sorted(r[0] for r in delimited.headers(lines).select(F.explode("_names")).distinct().collect())
+        as_text = StructType([StructField(n, StringType()) for n in names])
+        records = write_and_read(delimited.clean_export(lines, as_text), f"{table}_cells")
+        types = write_and_read(describe_cells(records, names), f"{table}_types")
+        write_table(coerce_cells(records, {r.column_name: r.datatype for r in types.collect()}), f"{table}_typed")
+        draft = types.select(F.lit(table).alias("table_name"), "column_name",
+                             F.when(F.col("datatype") == "bigint", "INTEGER").when(F.col("datatype") == "double", "FLOAT")
+                             .otherwise("STRING").alias("datatype"), "filled")
+        drafts = draft if drafts is None else drafts.union(draft)
+    return drafts
+
+
 def case_site_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case records per primary site, every site kept, ranked by count."""
     records = delimited.clean_export(staged(spark, data_dir, CASE_LINES), delimited.CASE_EXPORT_SCHEMA)
@@ -159,6 +191,18 @@ def lims_donation_links(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.max("_d").alias("in_donor"), F.max("_b").alias("in_biosample")))
 
 
+def trace_donor_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donors of every biosample and of the samples it was derived from, with
+    the fewest steps back to a sample the donor gave."""
+    objs = lims_objects(spark, data_dir)
+    bios = write_and_read(objs["biosamples"].select("id", "derived_from", "donated_by"), "biosample_links")
+    gave = (objs["donors"].select(F.explode("donated").alias("node"), F.col("id").alias("source"))
+            .union(bios.select(F.col("id").alias("node"), F.explode("donated_by").alias("source"))))
+    traced = trace_sources(bios.select(F.col("id").alias("node"), F.col("derived_from").alias("parent")), gave, "donor_lineage")
+    return (traced.join(bios.select(F.col("id").alias("node")), "node", "left_semi")
+            .select(F.col("node").alias("biosample_id"), F.col("source").alias("donor_id"), "steps"))
+
+
 def flatten_donations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per biosample each donor object lists as donated."""
     donors = lims_objects(spark, data_dir)["donors"]
@@ -249,3 +293,23 @@ SELECT (row_number() OVER (ORDER BY count(*) DESC, PrimarySite))::INTEGER AS ran
        count(*)::BIGINT AS case_count
 FROM ({CLEAN_CASE_EXPORT_SQL}) WHERE PrimarySite IS NOT NULL GROUP BY PrimarySite
 """
+
+
+def _types_sql(table: str, prefix: str) -> str:
+    whole, number = "-?(0|[1-9][0-9]*)", "-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?"
+    return f"""
+    SELECT '{table}' AS table_name, name AS column_name,
+           CASE WHEN count(v) = 0 THEN 'STRING'
+                WHEN bool_and(regexp_full_match(v, '{whole}') AND try_cast(v AS BIGINT) IS NOT NULL) FILTER (WHERE v IS NOT NULL) THEN 'INTEGER'
+                WHEN bool_and(regexp_full_match(v, '{number}')) FILTER (WHERE v IS NOT NULL) THEN 'FLOAT' ELSE 'STRING' END AS datatype,
+           count(v) AS filled
+    FROM (SELECT name, CASE WHEN trim(cell) NOT IN ('', 'null', '''--') THEN trim(cell) END AS v FROM (
+            SELECT unnest(h.names) AS name, unnest(list_resize(string_split(l.line, chr(9)), len(h.names))) AS cell
+            FROM (SELECT path, list_transform(string_split(line, chr(9)),
+                         lambda x: replace(regexp_replace(trim(x), '^# ', ''), ' ', '')) AS names
+                  FROM source_lines WHERE starts_with(path, '{prefix}') AND line_no = 1) h
+            LEFT JOIN (SELECT * FROM source_lines WHERE line_no > 1 AND line <> '') l USING (path)))
+    GROUP BY name"""
+
+
+TYPE_UNTYPED_EXPORTS_SQL = f"{_types_sql('case', CASE_LINES)} UNION ALL {_types_sql('file', FILE_LINES)}"

@@ -16,7 +16,7 @@ from cohortspark.operators import snapshots as sn
 from cohortspark.operators.access import readable_snapshot_ids
 from cohortspark.operators.ranking import top_n
 from cohortspark.plans.common import EXAMPLE_USER, snapshot_id
-from cohortspark.sources.sinks import write_table
+from cohortspark.sources.sinks import write_and_read
 from cohortspark.sources.tables import read_table
 
 
@@ -30,13 +30,9 @@ def _asset_roots(spark: SparkSession, data_dir: str, asset: str, snapshots: Data
     return sn.requested_roots(read_table(spark, data_dir, "snapshot_roots"), chosen)
 
 
-def write_cut(cut: dict[str, DataFrame], job: str) -> dict[str, str]:
+def write_cut(cut: dict[str, DataFrame], job: str) -> dict[str, DataFrame]:
     """Write every member table, all columns plus snapshot_id, partitioned."""
-    return {name: write_table(df, f"{job}_{name}", partition_by=["snapshot_id"]) for name, df in cut.items()}
-
-
-def _read_cut(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(p) for name, p in paths.items()}
+    return {name: write_and_read(df, f"{job}_{name}", partition_by=["snapshot_id"]) for name, df in cut.items()}
 
 
 def cut_and_write(spark: SparkSession, tables: dict[str, DataFrame], asset: sn.Asset, roots: DataFrame,
@@ -45,13 +41,11 @@ def cut_and_write(spark: SparkSession, tables: dict[str, DataFrame], asset: sn.A
     next link is followed from the written copy, so no table is computed
     twice and every later join starts from a short lineage."""
     root = sn.select_roots(tables[asset.root_table], asset.root_column, roots)
-    written = {asset.root_table: spark.read.parquet(
-        write_table(root, f"{job}_{asset.root_table}", partition_by=["snapshot_id"]))}
+    written = {asset.root_table: write_and_read(root, f"{job}_{asset.root_table}", partition_by=["snapshot_id"])}
     for link in asset.links:
         child = sn.follow_link(written[link.parent], link.parent_column, tables[link.child],
                                link.child_column)
-        written[link.child] = spark.read.parquet(
-            write_table(child, f"{job}_{link.child}", partition_by=["snapshot_id"]))
+        written[link.child] = write_and_read(child, f"{job}_{link.child}", partition_by=["snapshot_id"])
     return written
 
 
@@ -93,8 +87,7 @@ def cut_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Per-snapshot byte totals come from a grouped sum joined back on
     snapshot_id, not a window, so a huge snapshot is never one task.
     """
-    files = spark.read.parquet(write_table(_snapshot_files(spark, data_dir), "cut_files",
-                                           partition_by=["snapshot_id"]))
+    files = write_and_read(_snapshot_files(spark, data_dir), "cut_files", partition_by=["snapshot_id"])
     totals = files.groupBy("snapshot_id").agg(F.sum("size").cast("bigint").alias("snapshot_bytes"))
     return files.join(totals, "snapshot_id").select("snapshot_id", "file_id", "path", "size", "snapshot_bytes")
 
@@ -137,7 +130,7 @@ def snapshot_project(spark: SparkSession, data_dir: str, snapshot_name: str = "R
     full = sn.cut_snapshots(tables, replace(asset, columns={}), roots)
     projected = {"sample_info": sn.project_columns(full["sample_info"], asset.columns["sample_info"] + ("snapshot_id",)),
                  "pedigree": full["pedigree"]}
-    out = _read_cut(spark, write_cut(projected, "project"))
+    out = write_cut(projected, "project")
     return out["sample_info"].select("Sample", "Population", "Super_Population")
 
 
@@ -173,9 +166,10 @@ def snapshot_union(spark: SparkSession, data_dir: str, names: tuple[str, ...] =
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str, snapshot_name: str = "trio_2021_02") -> DataFrame:
-    """Read the BAM link table of one snapshot from the partitioned cut."""
-    sid = snapshot_id(read_table(spark, data_dir, "snapshots"), snapshot_name)
-    links = _cut_bam(spark, data_dir)["bam_file"]
+    """Cut one snapshot and read its BAM link table."""
+    snapshots = read_table(spark, data_dir, "snapshots")
+    sid = snapshot_id(snapshots, snapshot_name)
+    links = _cut_bam(spark, data_dir, snapshots.where(F.col("snapshot_id") == sid))["bam_file"]
     return links.where(F.col("snapshot_id") == sid).select("Sample", "BAM_File_Path", "BAM_File_Ref")
 
 

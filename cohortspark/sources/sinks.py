@@ -34,8 +34,12 @@ def write_table(df: DataFrame, job: str, partition_by: list[str] | None = None,
 
 def write_and_read(df: DataFrame, job: str, partition_by: list[str] | None = None,
                    sort_within: list[str] | None = None) -> DataFrame:
+    """Write to a new location and read it with the written types.
+
+    Types of partition columns are not guessed, so an id such as '001' stays text.
+    """
     path = write_table(df, job, partition_by, sort_within)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_ndjson(df: DataFrame, job: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 DATASET_TABLES = (
     "snapshots", "snapshot_roots", "sample_info", "pedigree", "bam_file",
     "file_manifest", "load_results", "policies", "policy_changes",
-    "index_docs", "source_lines",
+    "index_docs", "source_lines", "index_batches",
 )
 
 

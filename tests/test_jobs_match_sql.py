@@ -2,10 +2,10 @@
 
 import pytest
 
-from cohortspark.plans import access, files, indexing, ingest, search, snapshots
+from cohortspark.plans import access, cohorts, files, indexing, ingest, search, snapshots
 from tests.reference import compare, duck
 
-MODULES = (access, files, indexing, ingest, search, snapshots)
+MODULES = (access, cohorts, files, indexing, ingest, search, snapshots)
 JOBS = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
         if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[:-4].lower())]
 

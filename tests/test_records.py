@@ -22,7 +22,7 @@ def test_one_type_per_column(spark):
     df = spark.createDataFrame([(" 7", "1.5", "00012", None), ("8", "2", "x", None)],
                                "a string, b string, c string, d string")
     types = infer_cell_types(df, ["a", "b", "c", "d"])
-    assert types == {"a": "bigint", "b": "double", "c": "string", "d": "bigint"}
+    assert types == {"a": "bigint", "b": "double", "c": "string", "d": "string"}
     row = coerce_cells(df, types).first()
     assert (row.a, row.b, row.c) == (7, 1.5, "00012")
 
