@@ -52,6 +52,13 @@ class Context:
     def col(self, name: str) -> Column:
         return F.col(f"`{name}`")
 
+    def operand(self, name: str, value: object) -> Column:
+        """A query value to compare with a field; text fields compare as text."""
+        dtype = self.field_type(name)
+        target = dtype.elementType if isinstance(dtype, ArrayType) else dtype
+        is_number = isinstance(value, (bool, int, float))
+        return F.lit(_as_text(value) if is_number and target is not None and target.typeName() == "string" else value)
+
 
 class Clause:
     boost: float = 1.0
@@ -96,7 +103,7 @@ class Term(Clause):
     boost: float = 1.0
 
     def compile(self, ctx):
-        m = _value_match(ctx, self.field, lambda c: c == F.lit(self.value))
+        m = _value_match(ctx, self.field, lambda c: c == ctx.operand(self.field, self.value))
         return m, F.lit(float(self.boost))
 
 
@@ -107,7 +114,7 @@ class Terms(Clause):
     boost: float = 1.0
 
     def compile(self, ctx):
-        vals = [F.lit(v) for v in self.values]
+        vals = [ctx.operand(self.field, v) for v in self.values]
         m = _value_match(ctx, self.field, lambda c: c.isin(*vals)) if vals else _false()
         return m, F.lit(float(self.boost))
 
@@ -153,13 +160,13 @@ class Range(Clause):
         def pred(c):
             conds = []
             if self.gte is not None:
-                conds.append(c >= F.lit(self.gte))
+                conds.append(c >= ctx.operand(self.field, self.gte))
             if self.gt is not None:
-                conds.append(c > F.lit(self.gt))
+                conds.append(c > ctx.operand(self.field, self.gt))
             if self.lte is not None:
-                conds.append(c <= F.lit(self.lte))
+                conds.append(c <= ctx.operand(self.field, self.lte))
             if self.lt is not None:
-                conds.append(c < F.lit(self.lt))
+                conds.append(c < ctx.operand(self.field, self.lt))
             out = c.isNotNull()
             for x in conds:
                 out = out & x

@@ -7,9 +7,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Files up to this size are hashed JVM-side from their bytes; larger ones are
-# hashed in chunks so that no file is ever held in memory whole.
-MAX_INLINE_BYTES = 64 * 1024 * 1024
+from cohortspark.sources.tables import spread
+
+# Files are hashed in chunks, so none is ever held in memory whole.
 CHUNK_BYTES = 8 * 1024 * 1024
 
 
@@ -58,7 +58,7 @@ def _chunked_hashes(chunk_bytes: int):
 
 
 def register_files(spark: SparkSession, root: str, load_tag: str,
-                   crc32c: DataFrame | None = None, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
+                   crc32c: DataFrame | None = None) -> DataFrame:
     """Manifest rows for every file below ``root``, hashed where they lie.
 
     The file id is derived from the path, so registering again gives the
@@ -67,12 +67,7 @@ def register_files(spark: SparkSession, root: str, load_tag: str,
     """
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
               .select("path", "length", "modificationTime"))
-    big = listed.where(F.col("length") > max_inline_bytes)
-    small_hashed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-                    .where(F.col("length") <= max_inline_bytes)
-                    .select("path", F.md5("content").alias("md5"), F.sha2("content", 256).alias("sha256")))
-    big_hashed = big.select("path").mapInPandas(_chunked_hashes(CHUNK_BYTES), "path string, md5 string, sha256 string")
-    hashes = small_hashed.unionByName(big_hashed)
+    hashes = spread(listed.select("path")).mapInPandas(_chunked_hashes(CHUNK_BYTES), "path string, md5 string, sha256 string")
     rel = _relative(F.col("path"), root)
     digest = F.sha2(rel, 256)
     file_id = F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),

@@ -1,5 +1,6 @@
 """Exactly one JSON value per line or piece, whatever follows or surrounds it."""
 
+import hashlib
 import json
 
 import pytest
@@ -68,9 +69,19 @@ def test_loaded_rows_join_the_old_ones(spark):
     assert rows == {"A": None, "B": "tag"}
 
 
-def test_large_and_small_files_hash_alike(spark, tmp_path):
-    from cohortspark.sources.files import register_files
+def test_files_are_hashed_in_chunks(spark, tmp_path, monkeypatch):
+    from cohortspark.sources import files
+    monkeypatch.setattr(files, "CHUNK_BYTES", 3)
     (tmp_path / "a b").mkdir()
     (tmp_path / "a b" / "x#1%.txt").write_bytes(b"made up")
-    rows = [register_files(spark, str(tmp_path), "t", max_inline_bytes=n).first() for n in (0, 100)]
-    assert rows[0] == rows[1] and rows[0].size == 7
+    row = files.register_files(spark, str(tmp_path), "t").first()
+    assert (row.size, row.md5, row.sha256) == (7, hashlib.md5(b"made up").hexdigest(), hashlib.sha256(b"made up").hexdigest())
+
+
+def test_numbers_compare_with_keywords_as_text(spark):
+    from cohortspark.operators.search import Range, Term, Terms, search
+    docs = spark.createDataFrame([("a", "6.00"), ("b", "6"), ("c", "x"), ("d", None)], "root_id string, v string")
+    found = lambda clause: sorted(r.root_id for r in search(docs, clause).collect())
+    assert found(Term("v", 6)) == ["b"]
+    assert found(Terms("v", [6.0, 7])) == ["b"]
+    assert found(Range("v", gte=6, lt=7)) == ["a", "b"]
