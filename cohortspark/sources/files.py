@@ -44,7 +44,7 @@ def _chunked_hashes(chunk_bytes: int):
             for path in batch["path"]:
                 fs, p = pafs.FileSystem.from_uri(quote(path, safe=":/"))
                 m, s = hashlib.md5(), hashlib.sha256()
-                with fs.open_input_stream(p) as f:
+                with fs.open_input_stream(p, compression=None) as f:
                     while True:
                         chunk = f.read(chunk_bytes)
                         if not chunk:

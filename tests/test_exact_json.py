@@ -73,7 +73,7 @@ def test_files_are_hashed_in_chunks(spark, tmp_path, monkeypatch):
     from cohortspark.sources import files
     monkeypatch.setattr(files, "CHUNK_BYTES", 3)
     (tmp_path / "a b").mkdir()
-    (tmp_path / "a b" / "x#1%.txt").write_bytes(b"made up")
+    (tmp_path / "a b" / "x#1%.txt.gz").write_bytes(b"made up")
     row = files.register_files(spark, str(tmp_path), "t").first()
     assert (row.size, row.md5, row.sha256) == (7, hashlib.md5(b"made up").hexdigest(), hashlib.sha256(b"made up").hexdigest())
 
