@@ -1,23 +1,27 @@
-"""Repeated passages across documents, removed by aligning pairs of documents.
+"""Repeated passages across documents, found by the runs of lines they share.
 
-Documents that share a line are aligned on their shared lines with patience
-diff, and the common blocks are deleted from the later one. A line shared by
-many documents links each of them to its first holder only; a rare line also
-links each holder to the one before it. So the number of pairs never exceeds
-twice the number of shared lines.
+A passage counts when its neighbouring lines hold enough words together. Each
+document lists the shortest such runs that start or end at each of its lines.
+Any longer shared passage is covered by shared runs of this kind, so a line
+goes exactly when one of its runs also stands in an earlier document. The runs
+number at most twice the lines, however many documents share them.
 """
 
 from __future__ import annotations
 
+import hashlib
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from cohortspark.llm.text_bytes import text_slices
 from cohortspark.sources.sinks import write_and_read
 
 
@@ -60,64 +64,62 @@ def align(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def common_blocks(later: tuple, earlier: tuple, min_words: int) -> list[int]:
-    """Line numbers of the later document in common blocks of enough words.
+def shortest_runs(text: bytes, min_words: int) -> list[tuple[int, int, bytes]]:
+    """First line, end and digest of the shortest runs of lines with enough words.
 
-    Each side is (line numbers, hashes[, word counts]) of its shared lines; a
-    block's lines follow each other in both documents.
+    Lines are numbered without the blank ones. Every line of a longer run is in
+    a shortest run inside it, which starts or ends at one of the run's lines.
     """
-    at, hashes, words = later
-    to = earlier[0]
-    out, block, size, last = [], [], 0, None
-    for i, j in align(hashes.tolist(), earlier[1].tolist()):
-        if last is None or (at[i] - 1, to[j] - 1) != last:
-            out += block if size >= min_words else []
-            block, size = [], 0
-        block.append(int(at[i]))
-        size += int(words[i])
-        last = (at[i], to[j])
-    return out + (block if size >= min_words else [])
+    lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
+    if not lines:
+        return []
+    digests = [hashlib.blake2b(line, digest_size=16).digest() for line in lines]
+    total = np.cumsum([0] + [len(line.split()) for line in lines])
+    ends = np.searchsorted(total, total[:-1] + min_words).tolist()
+    starts = (np.searchsorted(total, total[1:] - min_words, side="right") - 1).tolist()
+    runs = {(a, b) for a, b in enumerate(ends) if b <= len(lines)} | {(a, b) for b, a in enumerate(starts, 1) if a >= 0}
+    return [(a, b, digests[a] if b == a + 1 else hashlib.blake2b(b"".join(digests[a:b]), digest_size=16).digest())
+            for a, b in runs]
+
+
+def _run_batches(min_words: int):
+    """Turn ``id, text_key, text`` batches into one row per shortest run."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_slices(whole, "text"):
+                texts = batch.column("text").cast(pa.binary())
+                found = [(row, *r) for row, text in enumerate(texts) if text.is_valid for r in shortest_runs(text.as_py(), min_words)]
+                if found:
+                    rows, first, end, digests = zip(*found)
+                    rows = pa.array(rows, pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").take(rows), batch.column("text_key").take(rows), pa.array(first, pa.int32()),
+                         pa.array(end, pa.int32()), pa.array(digests, pa.binary())], ["id", "text_key", "first", "end", "run"])
+    return run
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5,
-                          rare_holders: int = 16, removed_col: str | None = None) -> DataFrame:
+                          removed_col: str | None = None) -> DataFrame:
     """Delete from each document the passages that an earlier document holds.
 
     Lines end at a line feed and are compared without outer white space; blank
     lines match nothing and stay. Documents are ordered by id (nulls last), then
-    by a hash of the text. A common block counts from ``min_words`` words on, so
+    by a hash of the text. A passage counts from ``min_words`` words on, so
     single short lines that recur by chance stay. Rows equal in id and text are
     one document and lose the same lines. All rows and columns come back, with
     the text shortened (a null text stays null); ``removed_col`` names an
     optional column for the number of deleted lines.
     """
-    line = F.regexp_replace("line", r"^\s+|\s+$", "")
-    key = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                          F.col(text_col).cast("string").alias("text"))
-    lines = (source.select(key.alias("doc"), F.posexplode(F.filter(F.split("text", "\n"), lambda x: x.rlike(r"\S"))).alias("at", "line"))
-             .withColumn("line", line)
-             .select("doc", "at", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check"),
-                     (F.length("line") - F.length(F.regexp_replace("line", r"\s+", "")) + 1).alias("words")))
-    holders = (lines.groupBy("hash").agg(F.count("*").alias("copies"), F.min("doc").alias("first"), F.max("doc").alias("last"))
-               .where("first <> last").drop("last"))
-    shared = write_and_read(lines.join(holders, "hash"), "shared_lines")
-
-    previous = F.lag("doc").over(Window.partitionBy("hash").orderBy("doc", "at"))
-    links = (shared.select("doc", F.col("first").alias("partner"))
-             .union(shared.where(F.col("copies") <= rare_holders).select("doc", previous.alias("partner")))
-             .where("doc <> partner").distinct())
-    parts = shared.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("at", "check", "words"))).alias("rows"))
-    parts = parts.select("doc", F.col("rows.at").alias("at"), F.col("rows.check").alias("check"), F.col("rows.words").alias("words"))
-
-    @pandas_udf("array<int>")
-    def cut(at: pd.Series, check: pd.Series, words: pd.Series, to: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([common_blocks((a, c, w), (t, o), min_words) for a, c, w, t, o in zip(at, check, words, to, other)])
-
-    partner = parts.select(F.col("doc").alias("partner"), F.col("at").alias("to"), F.col("check").alias("other"))
-    cuts = (links.join(parts, "doc").join(partner, "partner")
-            .select("doc", cut("at", "check", "words", "to", "other").alias("cut")).where(F.size("cut") > 0)
-            .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
+    id_type = source.schema["id"].dataType.simpleString()
+    runs = write_and_read(source.mapInArrow(
+        _run_batches(max(1, min_words)), f"id {id_type}, text_key long, first int, end int, run binary"), "line_runs")
+    runs = runs.select(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key").alias("doc"), "first", "end", "run")
+    holders = (runs.groupBy("run").agg(F.min("doc").alias("holder"), F.max("doc").alias("last"))
+               .where("holder <> last").drop("last"))
+    cuts = (runs.join(holders, "run").where("doc <> holder")
+            .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(first, end - 1)")))).alias("cut"))
             .select(F.col("doc.id").alias("cut_id"), F.col("doc.text_key").alias("cut_key"), "cut"))
     cuts = write_and_read(cuts, "line_cuts")
 

@@ -79,6 +79,28 @@ def test_repeated_passages_leave_later_documents(spark):
     assert line_overlap.align([1, 2, 3, 4, 5], [9, 2, 4, 3, 5]) in ([(1, 1), (2, 3), (4, 4)], [(1, 1), (3, 2), (4, 4)])
 
 
+def _without_shared_runs(texts, min_words):
+    """Delete every line that is in a run of enough words of any earlier text."""
+    rows, out = [t.split("\n") for t in texts], []
+    for k, mine in enumerate(rows):
+        runs = [(a, b) for a in range(len(mine)) for b in range(a + 1, len(mine) + 1) if len(" ".join(mine[a:b]).split()) >= min_words]
+        gone = {i for a, b in runs for other in rows[:k] for c in range(len(other)) if other[c:c + b - a] == mine[a:b] for i in range(a, b)}
+        out.append("\n".join(line for i, line in enumerate(mine) if i not in gone))
+    return out
+
+
+def test_every_copy_of_a_passage_leaves_later_documents(spark):
+    passage = "one line of six words here"
+    texts = [f"{passage}\nown", f"{passage}\nx\n{passage}\ny\n{passage}"]
+    out = {r.doc_id: r.text for r in line_overlap.remove_repeated_lines(_docs(spark, texts)).collect()}
+    assert out == {0: texts[0], 1: "x\ny"}
+    random.seed(3)
+    lines = ["a", "b c", "d e f", "g h i j", "k l m n o p"]
+    texts = ["\n".join(random.choice(lines) for _ in range(random.randrange(1, 9))) for _ in range(40)]
+    out = {r.doc_id: r.text for r in line_overlap.remove_repeated_lines(_docs(spark, texts)).collect()}
+    assert [out[k] for k in range(40)] == _without_shared_runs(texts, 5)
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = _words(40, 50)
     moved = item[20:] + _words(5, 51) + item[:20]
