@@ -101,6 +101,13 @@ def test_every_copy_of_a_passage_leaves_later_documents(spark):
     assert [out[k] for k in range(40)] == _without_shared_runs(texts, 5)
 
 
+def test_frequent_passages_of_short_lines_leave_later_documents(spark):
+    for holders in (10, 40):
+        texts = ["a b c", "d e f"] + [f"own{k}\na b c\nd e f" for k in range(holders)]
+        out = {r.doc_id: r.text for r in line_overlap.remove_repeated_lines(_docs(spark, texts)).collect()}
+        assert out == dict(enumerate(texts[:3] + [f"own{k}" for k in range(1, holders)]))
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = _words(40, 50)
     moved = item[20:] + _words(5, 51) + item[:20]
