@@ -164,9 +164,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     or one of white space only, has none and links with nothing.
 
     Returns one row per input row: ``id``, ``text_key`` (xxhash64 of the text),
-    ``n_shingles``, ``component_id`` (smallest id reachable through links) and
-    ``kept`` (this row has that id). Rows without an id take part; a group
-    without any id has a null ``component_id`` and its rows are all kept.
+    ``n_shingles``, ``component_id`` (smallest id reachable through links),
+    ``kept`` (this row has that id) and ``component`` (a key of the group, null
+    for rows without shingles). Rows without an id take part; a group without
+    any id has a null ``component_id`` and its rows are all kept.
     A pair at the threshold shares no band, and so is missed, with a chance of
     3 in a million; ``miss`` is the further chance allowed to each check.
     """
@@ -238,8 +239,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = nodes.select("node", "head.id").join(linked, "node", "left").select(
         "node", "id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    labels = named.join(smallest, "component").select("node", "component_id")
+    labels = named.join(smallest, "component").select("node", "component", "component_id")
     return (rows.select("id", "text_key", "n_shingles", "node").join(labels, "node", "left")
             .withColumn("component_id", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")))
             .select("id", "text_key", "n_shingles", "component_id",
-                    F.coalesce(F.col("id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept")))
+                    F.coalesce(F.col("id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"), "component"))

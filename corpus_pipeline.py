@@ -45,9 +45,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(spread(docs))
-    gone = groups.where("not kept").select(F.col("id").alias("to_id"), F.col("text_key").alias("to_key")).distinct()
-    return _keyed(docs).join(gone, _same_document(gone), "left_anti").select("row.*")
+    groups = near_duplicates.near_duplicate_groups(spread(docs)).where("component is not null")
+    keys = groups.groupBy("component", "id", "text_key").agg(F.count("*").alias("copies"))
+    key = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
+    keys = keys.select("component", key.alias("key"), "copies")
+    chosen = keys.groupBy("component").agg(F.min("key").alias("chosen"))
+    keys = write_and_read(keys.join(chosen, "component").where("key <> chosen or copies > 1").select(
+        F.col("key.id").alias("to_id"), F.col("key.text_key").alias("to_key"), (F.col("key") == F.col("chosen")).alias("repeated")),
+        "surplus_documents")
+    kept = _keyed(docs).join(keys, _same_document(keys), "left_anti").select("row.*")
+    repeated = keys.where("repeated")
+    if repeated.take(1):  # rows equal in id and text: one of them stays
+        copies = _keyed(docs).join(repeated, _same_document(repeated), "left_semi")
+        kept = kept.union(copies.dropDuplicates(["id", "text_key"]).select("row.*"))
+    return kept
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
