@@ -24,9 +24,9 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def quality_scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``row`` (a document without its text) and ``score``, from a model fitted on the labels."""
-    with_stats = write_and_read(quality.add_statistics(spread(docs)), "text_statistics")
+def quality_scored(docs: DataFrame, labels: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``row`` (a document, without its text by default) and ``score``, from a model fitted on the labels."""
+    with_stats = write_and_read(quality.add_statistics(spread(docs), keep_text=keep_text), "text_statistics")
     known = labels.where("quality is not null").select("doc_id", F.col("quality").alias("label")).distinct()
     train = with_stats.join(known, with_stats["row.doc_id"] == known["doc_id"]).where(~held_out(known["doc_id"]))
     return quality.score(with_stats, quality.fit(train.select("stats", "label")))

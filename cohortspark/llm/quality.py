@@ -24,6 +24,7 @@ from cohortspark.llm.text_bytes import PUNCTUATION, WHITE_SPACE, buffer_of, piec
 BYTE_SHARES = {"upper": 0.015, "digit": 0.002, "mark": 0.025, "line_break": 0.003, "space": 0.16}
 WORD_SHARES = {"repeats_previous": 0.01, "ends_in_mark": 0.12, "mark_only": 0.002, "long": 0.02}
 BELIEF = 40.0
+SLICE_BYTES = 1 << 20
 FEATURES = [*BYTE_SHARES, *WORD_SHARES, "distinct"]
 
 _KIND = np.zeros(256, np.uint8)
@@ -71,19 +72,30 @@ def statistics(column: pa.Array) -> np.ndarray:
     return np.column_stack(out)
 
 
-def add_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``row`` (all columns but the text, as a struct) and ``stats`` of every text."""
+def add_statistics(docs: DataFrame, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """``row`` (all columns as a struct) and ``stats`` of every text.
+
+    The struct leaves the text out unless ``keep_text`` is set. A null text
+    counts as empty, and an empty one gets the statistics of usual prose. Tasks
+    hold the work arrays of about ``SLICE_BYTES`` of text, or of one longer text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, "text"):
+            rows, names = whole.column(0), [f.name for f in whole.column(0).type]
+            text = rows.field(names.index(text_col)).cast(pa.string())
+            if not keep_text:
+                rest = [k for k, name in enumerate(names) if name != text_col]
+                rows = pa.StructArray.from_arrays([rows.field(k) for k in rest], [names[k] for k in rest])
+            whole = pa.RecordBatch.from_arrays([rows, text], ["row", "text"])
+            for batch in text_slices(whole, "text", SLICE_BYTES):
                 flat = statistics(batch.column("text"))
                 ends = pa.array(np.arange(0, flat.size + 1, flat.shape[1], dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), pa.ListArray.from_arrays(ends, pa.array(flat.ravel()))], ["row", "stats"])
 
-    packed = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("row"),
-                         F.col(text_col).cast("string").alias("text"))
-    return packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, stats array<double>")
+    packed = docs.select(F.struct("*").alias("row"))
+    kept = docs.select(F.struct(*[c for c in docs.columns if keep_text or c != text_col]).alias("row"))
+    return packed.mapInArrow(run, f"row {kept.schema['row'].dataType.simpleString()}, stats array<double>")
 
 
 @dataclass(frozen=True)

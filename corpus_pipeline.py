@@ -27,11 +27,9 @@ def _same_document(decisions: DataFrame):
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose quality score is below the threshold."""
-    # The text stays in the scored row under a second name.
-    scored = jobs.quality_scored(docs.withColumn("_whole_text", F.col("text")), read_table(spark, data_dir, "labels"))
-    kept = scored.where(F.col("score") >= jobs.HIGH_QUALITY)
-    return kept.select(*[F.col("row._whole_text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])
+    """Drop documents whose quality score is below the threshold; an empty text stays."""
+    scored = jobs.quality_scored(docs, read_table(spark, data_dir, "labels"), keep_text=True)
+    return scored.where(F.col("score") >= jobs.HIGH_QUALITY).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
