@@ -52,7 +52,7 @@ class Vocabulary:
         self.longest = max(map(len, self.tokens))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = {i: b for b, i in self.tokens.items()} | {i: s.encode() for s, i in self.special.items()}
-        self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.split = self.splitter(self.special)
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         size = max(self.bytes_of) + 1
         made_at = np.full(size, -1, np.int64)
@@ -76,6 +76,11 @@ class Vocabulary:
         self.reachable = np.ones(size, bool)
         self.reachable[made] = self._undisturbed(left[made], right[made], made_at[made])
 
+    @staticmethod
+    def splitter(special: dict[str, int]) -> regex.Pattern | None:
+        """A pattern that cuts a text at its special strings and keeps them."""
+        return regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+
     def forget(self) -> None:
         """Start an empty store of encoded words: word to number, and each number's ids."""
         self.known: dict[str, int] = {}
@@ -236,13 +241,15 @@ def shared_vocabulary(shared: Broadcast) -> Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", into: str = "ids",
-           decoded_into: str | None = None, keep_text: bool = True) -> DataFrame:
+           decoded_into: str | None = None, keep_text: bool = True, keep_words: bool = True) -> DataFrame:
     """Add the token ids of every whole text as ``into`` (array of int).
 
     Special strings in a text become their own tokens. A null or empty text has
     no tokens. With ``decoded_into`` the ids are also decoded in the same pass,
     to check the round trip. All other columns pass through, the text unless
     ``keep_text`` is false; columns that already have a new name are replaced.
+    Python workers keep the words they have encoded for later tasks, about 50 MB
+    each; without ``keep_words`` they drop them when a task ends.
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary_path)
 
@@ -256,6 +263,8 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", into:
                 kept = batch.column("_text") if keep_text else pa.nulls(len(batch), pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column("_row"), kept, ids, pa.array(texts, pa.string())],
                                                  ["_row", "_text", "_ids", "_decoded"])
+        if not keep_words:
+            vocabulary.forget()
 
     rest = [c for c in docs.columns if c not in (into, decoded_into, text_col)]
     packed = docs.select(F.struct(F.lit(0).alias("_"), *rest).alias("_row"), F.col(text_col).cast("string").alias("_text"))

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import (bpe, decontamination, licences, line_overlap, near_duplicates, page_text, quality, secrets,
-                             vector_duplicates)
+from cohortspark.llm import (bpe, conversation_repair, decontamination, filter_audit, licences, line_overlap, near_duplicates,
+                             page_text, quality, secrets, token_files, vector_duplicates)
 from cohortspark.sources.sinks import write_and_read
 from cohortspark.sources.tables import read_table, spread
 
@@ -95,3 +95,38 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document, by paragraph."""
     return licences.find_licences(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id").drop("text_key")
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per source, in every order of the filters."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    failures = filter_audit.failure_counts(filter_audit.count_texts(docs), read_table(spark, data_dir, "labels"))
+    return filter_audit.filter_interactions(failures)
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of every chat.
+
+    ``conversations`` lists the ids to report; one without turns has no faults
+    and an empty repair.
+    """
+    repairs = write_and_read(conversation_repair.find_repairs(turns), "chat_repairs")
+    digests = conversation_repair.chat_digests(conversation_repair.apply_repairs(turns, repairs))
+    counts = [c for c in repairs.columns if c not in ("conv_id", "audit")]
+    same = lambda other: F.col("asked").eqNullSafe(other["conv_id"])
+    return (conversations.select(F.col("conv_id").alias("asked")).join(repairs, same(repairs), "left").drop("conv_id")
+            .join(digests, same(digests), "left")
+            .select(F.col("asked").alias("conv_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256")))
+
+
+def store_token_ids(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to binary files and describe what is read back.
+
+    ``vocabulary_path`` defaults to the 50k byte-level file in TOKENIZER_DIR.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, data_dir, "documents")
+    files = token_files.write_token_files(docs, path)
+    stored = token_files.read_token_files(files, docs.schema["doc_id"].dataType.simpleString())
+    return stored.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -24,7 +24,6 @@ from cohortspark.llm.text_bytes import PUNCTUATION, WHITE_SPACE, buffer_of, piec
 BYTE_SHARES = {"upper": 0.015, "digit": 0.002, "mark": 0.025, "line_break": 0.003, "space": 0.16}
 WORD_SHARES = {"repeats_previous": 0.01, "ends_in_mark": 0.12, "mark_only": 0.002, "long": 0.02}
 BELIEF = 40.0
-SLICE_BYTES = 1 << 20
 FEATURES = [*BYTE_SHARES, *WORD_SHARES, "distinct"]
 
 _KIND = np.zeros(256, np.uint8)
@@ -77,7 +76,7 @@ def add_statistics(docs: DataFrame, text_col: str = "text", keep_text: bool = Fa
 
     The struct leaves the text out unless ``keep_text`` is set. A null text
     counts as empty, and an empty one gets the statistics of usual prose. Tasks
-    hold the work arrays of about ``SLICE_BYTES`` of text, or of one longer text.
+    hold the work arrays of one slice of texts, or of one longer text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -87,7 +86,7 @@ def add_statistics(docs: DataFrame, text_col: str = "text", keep_text: bool = Fa
                 rest = [k for k, name in enumerate(names) if name != text_col]
                 rows = pa.StructArray.from_arrays([rows.field(k) for k in rest], [names[k] for k in rest])
             whole = pa.RecordBatch.from_arrays([rows, text], ["row", "text"])
-            for batch in text_slices(whole, "text", SLICE_BYTES):
+            for batch in text_slices(whole, "text"):
                 flat = statistics(batch.column("text"))
                 ends = pa.array(np.arange(0, flat.size + 1, flat.shape[1], dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(

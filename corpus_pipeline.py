@@ -70,7 +70,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Token ids of every text, with whether they decode to the same text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     keyed = spread(docs).select("doc_id", "lang", "source", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    decoded = bpe.encode(keyed, path, decoded_into="decoded", keep_text=False)
+    decoded = bpe.encode(keyed, path, decoded_into="decoded", keep_text=False, keep_words=False)
     return decoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
                           (F.xxhash64("decoded") == F.col("text_key")).alias("round_trip"))
 
