@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import manifest as mf
+from cohortspark.operators.load_batches import plan_batches
 from cohortspark.functions.paths import sample_from_path
+from cohortspark.session import new_location
 from cohortspark.sources.sinks import write_and_read, write_ndjson, write_table
 from cohortspark.sources.tables import read_table
 
@@ -21,6 +23,18 @@ def link_bam_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(links, "bam_file_links").select("Sample", "BAM_File_Ref", "BAM_File_Path")
 
 
+def plan_load_batches(spark: SparkSession, data_dir: str, max_files: int = 25, max_bytes: int = 100_000_000_000) -> DataFrame:
+    """Every registered file's place in load batches that the loader can take.
+
+    Writes one list per batch as JSON lines, in order, under ``batch=<number>``.
+    """
+    planned = write_and_read(plan_batches(read_table(spark, data_dir, "file_manifest"), max_files, max_bytes), "load_plan")
+    lists = new_location(spark, "load_lists")
+    (planned.repartition("batch").sortWithinPartitions("batch", "position").write.partitionBy("batch").json(lists))
+    log.info("load lists at %s", lists)
+    return planned
+
+
 def bulk_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files per state for every load tag and job."""
     return mf.bulk_load_report(read_table(spark, data_dir, "load_results"))

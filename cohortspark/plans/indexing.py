@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from cohortspark.functions.dates import normalize_created
 from cohortspark.operators import indexing as ix
 from cohortspark.operators.ranking import global_position
+from cohortspark.operators.refresh import index_changed, row_states
 from cohortspark.operators.snapshots import requested_roots, select_roots
 from cohortspark.plans.common import AS_OF, snapshot_id, snapshot_keys, snapshot_root_rows
+from cohortspark.plans.ingest import upserted_samples
 from cohortspark.sources.sinks import write_and_read, write_table
 from cohortspark.sources.tables import read_table
 
@@ -88,6 +90,22 @@ def resume_index_snapshot(spark: SparkSession, data_dir: str, snapshot_name: str
     return publish(result, "index_resume").select(*INDEX_VIEW)
 
 
+def index_changed_samples(spark: SparkSession, data_dir: str, snapshot_name: str = "all_samples_release", as_of=AS_OF) -> DataFrame:
+    """After a sample load, index the snapshot's new and changed samples in any key order.
+
+    Writes the new index, the rejected keys, and the state each key was indexed
+    from, which a next run takes instead of the old sample table.
+    """
+    sid = snapshot_id(read_table(spark, data_dir, "snapshots"), snapshot_name)
+    old = read_table(spark, data_dir, "sample_info")
+    new = upserted_samples(spark, data_dir).select(*old.columns)
+    roots = read_table(spark, data_dir, "snapshot_roots").where(F.col("snapshot_id") == sid)
+    result = index_changed(read_table(spark, data_dir, "index_docs"), new, "Sample", roots, sid, _builder(as_of), row_states(old, "Sample"))
+    publish(result, "index_changed")
+    write_table(result.states, "indexed_states")
+    return result.indexed.select("root_id", "is_new", "snapshot_ids", "family_id", "Population")
+
+
 def default_documents(spark: SparkSession, data_dir: str, snapshot_name: str = "qc_pass_2019_04",
                       as_of=AS_OF) -> DataFrame:
     """Documents holding only a creation time, when no builder is given."""

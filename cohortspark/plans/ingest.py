@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cohortspark.functions.cleaning import coerce_cells, describe_cells
 from cohortspark.functions.schema import table_schema
 from cohortspark.operators.aggs import terms_facet
+from cohortspark.operators.json_profile import profile_objects
 from cohortspark.operators.lineage import trace_sources
 from cohortspark.operators.records import flatten_nested
 from cohortspark.sources import delimited, lims
@@ -78,9 +79,9 @@ def append_rows(table: DataFrame, rows: DataFrame) -> str:
     return write_table(table.unionByName(rows, allowMissingColumns=True), "sample_info_append")
 
 
-def upsert_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace sample rows by Sample with good staged rows; repeated incoming
-    keys are rejected with their lines. Writes the new table."""
+def upserted_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole sample table after replacing rows by Sample with good staged
+    rows; repeated incoming keys are rejected with their lines. Writes both."""
     judged = write_and_read(judged_sample_lines(spark, data_dir).where("_good"), "sample_lines")
     incoming = jl.good_rows(judged, SAMPLE_INFO_SCHEMA)
     old = read_table(spark, data_dir, "sample_info")
@@ -88,8 +89,12 @@ def upsert_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected_lines = incoming.join(rejected.select("Sample").distinct(), "Sample", "left_semi")
     write_table(judged.join(rejected_lines.select("path", "line_no"), ["path", "line_no"], "left_semi")
                 .select("path", "line_no", "Sample", "line"), "sample_upsert_rejected")
-    table = write_and_read(new, "sample_info_upsert")
-    return table.select("Sample", "Family_ID", "Population", "EBV_Coverage", "origin")
+    return write_and_read(new, "sample_info_upsert")
+
+
+def upsert_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample row after the staged rows are applied, and where it comes from."""
+    return upserted_samples(spark, data_dir).select("Sample", "Family_ID", "Population", "EBV_Coverage", "origin")
 
 
 def _cleaned(spark: SparkSession, data_dir: str, prefix: str, schema: StructType, job: str) -> DataFrame:
@@ -172,6 +177,12 @@ def parse_lims_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return views[0].unionByName(views[1])
 
 
+def profile_lims_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path of the staged LIMS objects with its JSON types and how often each occurs."""
+    objects = lims.split_objects(staged(spark, data_dir, LIMS_LINES)).withColumn("kind", lims.lims_kind(F.col("path")))
+    return profile_objects(objects, "kind")
+
+
 def lims_unresolved_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Biosamples whose derived_from names no staged biosample."""
     bios = lims_objects(spark, data_dir)["biosamples"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.dates import normalize_created
 from cohortspark.operators import aggs
 from cohortspark.operators import search as q
+from cohortspark.operators import bitmap_facets
 from cohortspark.operators.access import access_filter, readable_snapshot_ids, trim_membership
 from cohortspark.plans.common import EXAMPLE_USER, bm25_sql, visible_docs_sql
 from cohortspark.sources.tables import read_table
@@ -49,6 +50,15 @@ def cohort_facets(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER,
     return aggs.terms_facet(hits, "Population", size)
 
 
+READER_FACETS = ["Super_Population", "Population", "Phase1_E_Platform"]
+
+
+def reader_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reader's facet counts over all documents they may see."""
+    snapshot_bits, value_bits = bitmap_facets.document_bitmaps(_docs(spark, data_dir), READER_FACETS)
+    return bitmap_facets.reader_facets(snapshot_bits, value_bits, read_table(spark, data_dir, "policies"))
+
+
 def match_all(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER, boost: float = 2.0) -> DataFrame:
     """Every readable document with a constant boosted score."""
     visible, _ = _visible(spark, data_dir, user)
@@ -357,3 +367,13 @@ SELECT date_trunc('month', created) AS month, count(*)::BIGINT AS doc_count FROM
               WHEN regexp_full_match(date_created, '[0-9]+') THEN epoch_ms(date_created::BIGINT) END AS created
   FROM index_docs) WHERE created IS NOT NULL GROUP BY 1
 """
+
+READER_FACETS_SQL = """
+WITH g AS (SELECT DISTINCT member, resource_id FROM policies WHERE resource_type = 'snapshot' AND policy = 'reader'),
+d AS (SELECT row_number() OVER () AS rid, * FROM index_docs),
+v AS (SELECT DISTINCT g.member, d.rid FROM (SELECT rid, unnest(snapshot_ids) AS sid FROM d) x JOIN g ON g.resource_id = x.sid JOIN d USING (rid)),
+f AS (SELECT rid, 'Super_Population' AS field, Super_Population AS value FROM d
+      UNION ALL SELECT rid, 'Population', Population FROM d
+      UNION ALL SELECT rid, 'Phase1_E_Platform', Phase1_E_Platform FROM d)
+SELECT member, field, value, count(*) AS doc_count FROM v JOIN f USING (rid) WHERE value IS NOT NULL GROUP BY ALL
+"""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import snapshots as sn
 from cohortspark.operators.access import readable_snapshot_ids
+from cohortspark.operators.growth import released_by, snapshot_sketches
 from cohortspark.operators.ranking import top_n
+from cohortspark.operators.spelling import closest_terms
 from cohortspark.plans.common import EXAMPLE_USER, snapshot_id
 from cohortspark.sources.sinks import write_and_read
 from cohortspark.sources.tables import read_table
@@ -197,6 +199,24 @@ def snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sn.snapshot_sizes(read_table(spark, data_dir, "snapshots"), _root_counts(spark, data_dir))
 
 
+def suggest_root_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every requested root value that names no sample, the samples it may have meant."""
+    roots = read_table(spark, data_dir, "snapshot_roots").where("root_value is not null")
+    samples = read_table(spark, data_dir, "sample_info").where("Sample is not null").select(F.col("Sample").alias("term")).distinct()
+    unknown = write_and_read(
+        roots.distinct().join(samples, F.col("root_value") == F.col("term"), "left_anti")
+        .groupBy("root_value").agg(F.countDistinct("snapshot_id").alias("snapshots")), "unknown_roots")
+    closest = closest_terms(unknown.select(F.col("root_value").alias("value")), samples)
+    return (unknown.join(closest, F.col("root_value") == F.col("value"), "left")
+            .select("root_value", "snapshots", "distance", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+                    F.when(F.col("candidates") == 1, F.col("candidate")).alias("suggestion")))
+
+
+def release_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct samples that each dataset had released by each snapshot."""
+    return released_by(read_table(spark, data_dir, "snapshots"), snapshot_sketches(read_table(spark, data_dir, "snapshot_roots")))
+
+
 def snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot pairs sharing roots: shared count and each one's size."""
     return sn.snapshot_overlap(read_table(spark, data_dir, "snapshot_roots"))
@@ -350,3 +370,15 @@ SELECT m.Family_ID, m.individuals, m.with_sample, coalesce(pc.parents_named, 0):
        coalesce(pc.parents_missing, 0)::BIGINT AS parents_missing
 FROM m LEFT JOIN pc USING (Family_ID)
 """
+
+SUGGEST_ROOT_CORRECTIONS_SQL = """
+WITH s AS (SELECT DISTINCT Sample FROM sample_info WHERE Sample IS NOT NULL),
+r AS (SELECT root_value, count(DISTINCT snapshot_id) AS snapshots FROM snapshot_roots
+      WHERE root_value IS NOT NULL AND root_value NOT IN (SELECT Sample FROM s) GROUP BY root_value),
+p AS (SELECT root_value, Sample, levenshtein(root_value, Sample) AS d FROM r, s
+      WHERE abs(length(root_value) - length(Sample)) <= 2 AND levenshtein(root_value, Sample) <= 2),
+b AS (SELECT root_value, min(d) AS distance FROM p GROUP BY root_value),
+c AS (SELECT root_value, b.distance, count(*) AS candidates, min(Sample) AS one FROM p JOIN b USING (root_value) WHERE d = distance GROUP BY ALL)
+SELECT r.root_value, snapshots, distance::INT, coalesce(candidates, 0), CASE WHEN candidates = 1 THEN one END
+FROM r LEFT JOIN c USING (root_value)
+"""

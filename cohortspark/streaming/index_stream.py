@@ -1,18 +1,13 @@
 """Index a snapshot's root values as they arrive.
 
-Root values stream in from files. Each micro-batch reads the current
-documents of only its own keys (the base index minus keys changed by earlier
-batches, plus those keys' latest versions), indexes the batch into them, and
-writes just those documents under a path derived from its batch id. The
-index is the latest compacted copy (at first the base) with every key's
-newer batch versions laid over it, so a batch costs work in proportion to
-its keys, not to the index; every few batches the view is compacted so
-reads never pile up versions.
-
-Keep-mode indexing of one snapshot is idempotent and order-free (a key's
-document is created once and gains the snapshot once), so after all values
-arrive the index equals the batch job whatever the batching, restarts or
-replays; a replayed batch finds its committed folder and does nothing.
+The index is stored in buckets. Each micro-batch reads and rewrites only the
+buckets of its own keys and publishes them as one new version, so its cost
+follows its keys, not the index, and nothing has to be compacted later.
+
+Indexing one snapshot in keep mode is idempotent and free of order (a key's
+document is created once and gains the snapshot once). So after all values have
+arrived the index equals the batch job's, whatever the batching, restarts or
+replays; a replayed batch finds its version complete and does nothing.
 """
 
 from __future__ import annotations
@@ -23,65 +18,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortspark.operators import bucket_index
 from cohortspark.operators.indexing import SAMPLE_MAPPING, apply_mapping, index_snapshot
 from cohortspark.operators.snapshots import requested_roots, select_roots
-from cohortspark.streaming.batches import batch_path, committed_batches, is_committed
-
-
-def current_index(spark: SparkSession, base_index: str, output: str, before: int | None = None) -> DataFrame:
-    """The index with each key's latest committed batch version applied.
-
-    The starting point is the latest compacted copy (or ``base_index`` when
-    there is none); only batches after it are laid over. ``before`` limits
-    the view to batches with a smaller id.
-    """
-    def usable(i: int) -> bool:
-        return before is None or i < before
+from cohortspark.streaming.batches import batch_path
 
-    compacted = [i for i in committed_batches(spark, f"{output}/compacted") if usable(i)]
-    start = compacted[-1] if compacted else -1
-    base = spark.read.parquet(batch_path(f"{output}/compacted", start) if compacted else base_index)
-    ids = [i for i in committed_batches(spark, f"{output}/docs") if usable(i) and i > start]
-    if not ids:
-        return base
-    deltas = spark.read.parquet(*[batch_path(f"{output}/docs", i) for i in ids])
-    latest = deltas.groupBy("root_id").agg(F.max("_batch").alias("_batch"))
-    newest = deltas.join(latest, ["root_id", "_batch"], "left_semi").drop("_batch")
-    untouched = base.join(latest.select("root_id"), "root_id", "left_anti")
-    return untouched.unionByName(newest.select(*base.columns))
 
-
-def stream_index_snapshot(spark: SparkSession, roots_dir: str, roots_schema: StructType, base_index: str,
+def stream_index_snapshot(spark: SparkSession, roots_dir: str, roots_schema: StructType, index_root: str,
                           sample_info: DataFrame, snapshot_id: str, builder: Callable[[DataFrame], DataFrame],
-                          checkpoint: str, output: str, max_files_per_trigger: int | None = None,
-                          compact_every: int = 16) -> None:
+                          checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Run the stream until the available files are consumed.
 
-    Call again later with the same ``checkpoint`` and ``output`` to resume
-    after the last committed batch; read the result with
-    :func:`current_index`. Every ``compact_every`` batches the view is
-    folded into a compacted copy, so a batch never reads more than that many
-    earlier versions.
+    ``index_root`` holds an index that ``bucket_index.create`` has stored; read
+    the result with ``bucket_index.read``. Call again later with the same
+    ``checkpoint`` to resume after the last complete batch.
     """
     def index_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch_path(f"{output}/docs", batch_id)
-        if is_committed(spark, out):
-            return
         roots = requested_roots(batch.where(F.col("snapshot_id") == snapshot_id))
         rows = select_roots(sample_info, "Sample", roots).drop("snapshot_id")
         keys = rows.select(F.col("Sample").alias("root_id")).distinct()
-        touched = current_index(spark, base_index, output, before=batch_id).join(keys, "root_id", "left_semi")
-        result = index_snapshot(touched, rows, "Sample", snapshot_id, builder, keep_existing=True)
-        result.rejected.write.mode("overwrite").parquet(batch_path(f"{output}/rejected", batch_id))
-        (apply_mapping(result.index, SAMPLE_MAPPING).withColumn("_batch", F.lit(batch_id))
-         .sortWithinPartitions("root_id").write.mode("overwrite").parquet(out))
-        compacted = committed_batches(spark, f"{output}/compacted")
-        since = [i for i in committed_batches(spark, f"{output}/docs")
-                 if i > (compacted[-1] if compacted else -1)]
-        if len(since) >= compact_every:
-            (apply_mapping(current_index(spark, base_index, output), SAMPLE_MAPPING)
-             .sortWithinPartitions("root_id").write.mode("overwrite")
-             .parquet(batch_path(f"{output}/compacted", batch_id)))
+
+        def indexed(documents: DataFrame) -> DataFrame:
+            result = index_snapshot(documents, rows, "Sample", snapshot_id, builder, keep_existing=True)
+            result.rejected.write.mode("overwrite").parquet(batch_path(f"{index_root}/rejected", batch_id))
+            return apply_mapping(result.index, SAMPLE_MAPPING)
+
+        bucket_index.update(spark, index_root, batch_id + 1, keys, indexed)
 
     reader = spark.readStream.schema(roots_schema)
     if max_files_per_trigger:
@@ -89,12 +51,3 @@ def stream_index_snapshot(spark: SparkSession, roots_dir: str, roots_schema: Str
     query = (reader.parquet(roots_dir).writeStream.foreachBatch(index_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def compact(spark: SparkSession, base_index: str, output: str, target: str) -> str:
-    """Write the merged view (base plus latest batch versions) as one table
-    at ``target``, a path not used before, so readers scan a single table
-    instead of merging batches on every read."""
-    merged = current_index(spark, base_index, output)
-    apply_mapping(merged, SAMPLE_MAPPING).sortWithinPartitions("root_id").write.mode("errorifexists").parquet(target)
-    return target
