@@ -39,7 +39,7 @@ _FACTORS = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64)
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """The top 16 bits of each MinHash; two sets agree on one with their similarity."""
+    """Sixteen bits of each MinHash; two sets agree on one with their similarity."""
     low = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 2048):
         np.minimum(low, (shingles[at:at + 2048, None] * _FACTORS).min(axis=0), out=low)
@@ -209,6 +209,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stars = (members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
              .join(signatures.toDF("a", "sig_a"), "a").join(signatures.toDF("b", "sig_b"), "b")
              .where(plausible("sig_a", "sig_b")).select("a", "b"))
+    stars = write_and_read(stars, "likely_pairs")  # two Python steps in one stage would need twice the workers
     links = write_and_read(_confirmed(stars, sets, percent), "links")
     linked = connected_components(links)
 
