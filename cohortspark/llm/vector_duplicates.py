@@ -45,11 +45,11 @@ def _codes(bits: int):
             nodes, codes, factors, values = [], [], [], []
             for label, vector in zip(batch.column("label").to_pylist(), batch.column("vector")):
                 raw = vector.values.to_numpy(zero_copy_only=False).astype(np.float64) if vector.is_valid else np.zeros(0)
-                norm = np.linalg.norm(raw / np.abs(raw).max()) * np.abs(raw).max() if len(raw) and np.isfinite(raw).all() and raw.any() else 0
-                if label is None or not norm:
+                if label is None or not np.isfinite(raw).all() or not raw.any():
                     nodes.append(None), codes.append(None), factors.append(None), values.append(None)
                     continue
-                unit = raw / norm
+                unit = raw / np.abs(raw).max()  # squares of very large or small values would not fit
+                unit /= np.linalg.norm(unit)
                 if len(raw) not in turns:
                     turns[len(raw)] = rotations(len(raw), bits)
                 turned = turns[len(raw)] @ unit
@@ -117,7 +117,7 @@ def _linked(threshold: float, group_bits: int):
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                           threshold: float = 0.93, miss: float = 1e-3) -> DataFrame:
+                           threshold: float = 0.93, miss: float = 1e-6) -> DataFrame:
     """Link vectors of one label whose cosine reaches the threshold.
 
     Vectors that are null, empty, zero or hold a null or non-finite component

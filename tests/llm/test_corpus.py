@@ -68,6 +68,17 @@ def test_vectors_equal_brute_force(spark):
     assert {i: r.n_links for i, r in got.items()} == {i: sum(i in pair for pair in linked) for i in want}
 
 
+def test_pairs_near_the_threshold_and_extreme_values_are_linked(spark):
+    state, rows = np.random.default_rng(11), []
+    for k in range(3000):  # pairs with a cosine of 0.9305
+        u, v = np.linalg.qr(state.standard_normal((32, 2)))[0].T
+        rows += [(2 * k, u.tolist(), 0), (2 * k + 1, (0.9305 * u + np.sqrt(1 - 0.9305**2) * v).tolist(), 0)]
+    rows += [(9000, [1e308] * 4, 0), (9001, [1.0] * 4, 0), (9002, [1e-310] * 4, 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.id: r.n_links for r in vector_duplicates.near_duplicate_vectors(table).collect()}
+    assert all(got[k] >= 1 for k in range(6000)) and [got[k] for k in (9000, 9001, 9002)] == [2, 2, 2]
+
+
 def test_repeated_passages_leave_later_documents(spark):
     shared = "this passage of eight words occurs in both"
     texts = [f"first own line here\n{shared}\nThe.", f"The.\nsecond own line\n{shared}\n\nlast words of it", None, "", shared, "The.", f"{shared} indeed"]
@@ -79,6 +90,16 @@ def test_repeated_passages_leave_later_documents(spark):
     assert line_overlap.align([1, 2, 3, 4, 5], [9, 2, 4, 3, 5]) in ([(1, 1), (2, 3), (4, 4)], [(1, 1), (3, 2), (4, 4)])
 
 
+def test_alignment_fills_gaps_and_follows_moved_blocks():
+    random.seed(9)
+    for _ in range(200):
+        a, b = ([random.randrange(6) for _ in range(random.randrange(12))] for _ in range(2))
+        pairs = line_overlap.align(a, b)
+        assert all(a[i] == b[j] for i, j in pairs) and all(x < u and y < v for (x, y), (u, v) in zip(pairs, pairs[1:]))
+        assert bool(pairs) == bool(set(a) & set(b))
+    assert line_overlap.aligned_lines([(0, 2, 9), (2, 3, 4), (5, 6, 9), (7, 8, 1)]) == [0, 1, 2, 5, 7]
+
+
 def _without_shared_runs(texts, min_words):
     """Delete every line that is in a run of enough words of any earlier text."""
     rows, out = [t.split("\n") for t in texts], []
