@@ -68,8 +68,9 @@ def filter_agg(docs: DataFrame, predicate, max_field: str) -> DataFrame:
 
 
 def as_number(col):
-    """Text read as a number; unreadable and non-finite text is null."""
-    x = F.trim(col).try_cast("double")
+    """Text read as a decimal number; other text, such as '12d' or 'NaN', is null."""
+    text = F.trim(col.cast("string"))
+    x = F.when(text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"), text).try_cast("double")
     return F.when(F.abs(x) < float("inf"), x)
 
 

@@ -102,8 +102,12 @@ def cut_snapshots(tables: dict[str, DataFrame], asset: Asset, roots: DataFrame)
 
     ``roots`` holds (snapshot_id, root_value) for the snapshots to cut; all of
     them are cut in the same joins. Links are applied in order, each from an
-    already cut table, so an asset forms a tree walked outward once.
+    already cut table, so an asset forms a tree walked outward once. Two links
+    to one table, or a link to the root table, are an error.
     """
+    members = [asset.root_table, *(link.child for link in asset.links)]
+    if len(set(members)) < len(members):
+        raise ValueError(f"asset {asset.name!r} reaches a table twice: {', '.join(members)}")
     cut = {asset.root_table: select_roots(tables[asset.root_table], asset.root_column, roots)}
     for link in asset.links:
         cut[link.child] = follow_link(cut[link.parent], link.parent_column,

@@ -10,11 +10,14 @@ load correctly.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortspark.functions.schema import table_schema
+from cohortspark.sources.csv_records import csv_records
 from cohortspark.sources.tables import spread
 from cohortspark.functions.cleaning import check_unique_names, clean_cell, normalize_header_col, to_integer
 
@@ -73,23 +76,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *
     """Load CSV with the repository's load options.
 
     Defaults: comma, double quote, no skipped rows, quoted newlines allowed,
-    the empty string as null. Skipping rows beyond a header numbers the
-    parsed records of each file and drops the first ones; files are read
-    whole per task when quoted newlines are allowed, as Spark requires.
+    the empty string as null. Large files are split over many tasks, also when
+    cells hold line breaks. ``skip_leading_rows`` and then the ``header`` are
+    counted in records of each file; without a schema all columns are text,
+    named ``_c0`` and so on after the first record that is kept.
     """
-    reader = (spark.read.option("sep", delimiter).option("quote", quote)
-              .option("escape", quote).option("multiLine", str(allow_quoted_newlines).lower())
-              .option("nullValue", null_marker).option("header", "false")
-              .option("mode", "PERMISSIVE"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(path)
     skip = skip_leading_rows + (1 if header else 0)
-    if skip <= 0:
-        return df
-    numbered = df.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
-    # Each file's first record position, one small row per file, joined back.
-    first = numbered.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    return (numbered.join(first, "_file")
-            .where(F.col("_pos") - F.col("_first") >= skip)
-            .drop("_file", "_pos", "_first"))
+    options = {"sep": delimiter, "quote": quote, "escape": quote, "nullValue": null_marker, "mode": "PERMISSIVE"}
+    if allow_quoted_newlines:
+        records = csv_records(spark, path, quote)
+    else:  # every line is a record
+        records = csv_records(spark, path, "\n")
+    records = records.where(F.col("record") > skip)
+    if schema is None:
+        first = records.orderBy("path", "record").select("text").first()
+        width = len(next(csv.reader([first[0]], delimiter=delimiter, quotechar=quote))) if first else 0
+        schema = StructType([StructField(f"_c{k}", StringType()) for k in range(width)])
+    if not schema.fields:
+        return records.select()
+    return records.select(F.from_csv("text", schema.toDDL(), options).alias("row")).select("row.*")

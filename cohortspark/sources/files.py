@@ -2,49 +2,39 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.sources.listing import list_tree
 from cohortspark.sources.tables import spread
 
 # Files are hashed in chunks, so none is ever held in memory whole.
 CHUNK_BYTES = 8 * 1024 * 1024
 
 
-def _relative(path_col, root: str):
-    """The listed path relative to ``root``, starting with '/'."""
-    pattern = r"^(?:file:)?/*" + re.escape(root.rstrip("/").lstrip("/"))
-    return F.regexp_replace(path_col, pattern, "")
-
-
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``, recursively, with its size in bytes.
 
-    Only the listing columns are selected, so no file content is read.
+    Names that start with ``_`` or ``.`` are listed too. No file is opened.
     """
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-              .select("path", "length"))
-    return listed.select(_relative(F.col("path"), root).alias("path"), F.col("length").cast("bigint"))
+    return list_tree(spark, root).select("path", "length")
 
 
-def _chunked_hashes(chunk_bytes: int):
-    """A partition function hashing whole files in chunks through Arrow's
+def _chunked_hashes(root: str, chunk_bytes: int):
+    """A partition function hashing whole files below ``root`` in chunks through Arrow's
     file systems (local, HDFS, object stores). Built as a closure so it ships
     to executors by value."""
     def hash_files(batches):
         import hashlib
-        from urllib.parse import quote
 
         import pandas as pd
         import pyarrow.fs as pafs
+        fs, base = pafs.FileSystem.from_uri(root)
         for batch in batches:
             md5s, shas = [], []
             for path in batch["path"]:
-                fs, p = pafs.FileSystem.from_uri(quote(path, safe=":/"))
                 m, s = hashlib.md5(), hashlib.sha256()
-                with fs.open_input_stream(p, compression=None) as f:
+                with fs.open_input_stream(base.rstrip("/") + path, compression=None) as f:
                     while True:
                         chunk = f.read(chunk_bytes)
                         if not chunk:
@@ -65,16 +55,14 @@ def register_files(spark: SparkSession, root: str, load_tag: str,
     same ids. MD5 and SHA-256 come from the bytes; CRC32C is carried over
     from ``crc32c`` (path, crc32c) when supplied, since Spark has no CRC32C.
     """
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-              .select("path", "length", "modificationTime"))
-    hashes = spread(listed.select("path")).mapInPandas(_chunked_hashes(CHUNK_BYTES), "path string, md5 string, sha256 string")
-    rel = _relative(F.col("path"), root)
-    digest = F.sha2(rel, 256)
+    listed = list_tree(spark, root)
+    hashes = spread(listed.select("path")).mapInPandas(_chunked_hashes(root, CHUNK_BYTES), "path string, md5 string, sha256 string")
+    digest = F.sha2("path", 256)
     file_id = F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
                           F.substring(digest, 17, 4), F.substring(digest, 21, 12))
     out = (listed.join(hashes, "path")
-           .select(file_id.alias("file_id"), rel.alias("path"), F.col("length").cast("bigint").alias("size"),
-                   "md5", "sha256", F.col("modificationTime").alias("created"),
+           .select(file_id.alias("file_id"), "path", F.col("length").alias("size"),
+                   "md5", "sha256", F.col("modified").alias("created"),
                    F.lit(load_tag).alias("load_tag")))
     if crc32c is not None:
         out = out.join(crc32c.select("path", "crc32c"), "path", "left")

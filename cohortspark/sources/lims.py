@@ -44,7 +44,7 @@ def _count(s: Column, ch: str) -> Column:
     return F.length(s) - F.length(F.replace(s, F.lit(ch), F.lit("")))
 
 
-def _running_sum(df: DataFrame, value: str, out: str) -> DataFrame:
+def running_sum(df: DataFrame, value: str, out: str) -> DataFrame:
     """Running sum of ``value`` over each file's lines in line order.
 
     Lines carry a ``_block`` number; each block's total is
@@ -74,10 +74,10 @@ def split_objects(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
     delta = _count(stripped, "{") + _count(stripped, "[") - _count(stripped, "}") - _count(stripped, "]")
     marked = (lines.withColumn("_delta", delta)
               .withColumn("_block", F.floor(F.col("line_no.line_no") / F.lit(block_lines))))
-    marked = _running_sum(marked, "_delta", "_after")
+    marked = running_sum(marked, "_delta", "_after")
     marked = marked.withColumn("_start", ((F.col("_after") - F.col("_delta") == 0)
                                           & (F.trim(F.col("line")) != "")).cast("int"))
-    marked = _running_sum(marked, "_start", "ordinal").withColumn("ordinal", F.col("ordinal").cast("bigint"))
+    marked = running_sum(marked, "_start", "ordinal").withColumn("ordinal", F.col("ordinal").cast("bigint"))
     body = marked.where(F.col("ordinal") > 0)
     return (body.groupBy("path", "ordinal")
             .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_ls"))

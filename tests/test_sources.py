@@ -4,8 +4,10 @@ Every staged line below is made up for the tests, including the deliberately
 broken JSON and the dirty export cells.
 """
 
+import csv
 import hashlib
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -13,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.dates import normalize_created
 from cohortspark.functions.schema import table_schema
+from cohortspark.operators.aggs import as_number
 from cohortspark.operators.manifest import directory_rollup
 from cohortspark.operators.ranking import global_position
-from cohortspark.sources import delimited, lims
+from cohortspark.sources import delimited, files, lims
 from cohortspark.sources import json_lines as jl
 
 LINES = "path string, line_no bigint, line string"
@@ -147,3 +150,38 @@ def test_read_csv_with_load_options(spark):
                             skip_leading_rows=1, header=True, null_marker="NA")
     rows = sorted(tuple(r) for r in df.collect())
     assert rows == sorted([(1, "two\nlines", 5), (2, 'says "hi"', None), (3, None, 7)] * 2)
+
+
+def test_csv_files_with_line_breaks_are_read_by_several_tasks(spark, tmp_path):
+    random.seed(2)
+    cell = lambda: "".join(random.choice(["a", "b c", ",", "\n", '"', "é", "\n\n"]) for _ in range(random.randrange(1, 7)))
+    want = [[str(k), "x" + cell() + "x", random.choice([None, "y" + cell()  + "y"])] for k in range(3000)]
+    with open(tmp_path / "big.csv", "w", newline="") as file:
+        out = csv.writer(file, lineterminator="\r\n")
+        out.writerows([["title", "line\nbreak", ""], ["k", "one", "two"], *want[:1500]])
+        file.write("\n\n")
+        out.writerows(want[1500:])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        schema = table_schema("k string, one string, two string")
+        read = delimited.read_csv(spark, str(tmp_path), schema, skip_leading_rows=1, header=True)
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        assert sorted(map(list, read.collect()), key=lambda r: int(r[0])) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_listing_holds_hidden_files(spark, tmp_path):
+    for name in ("a.txt", "_hid", ".dot", "_h/in side.txt", "d/e/%41.bin", "d/empty"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"" if "empty" in name else name.encode())
+    listed = {r.path: r.length for r in files.list_files(spark, str(tmp_path)).collect()}
+    assert listed == {"/a.txt": 5, "/_hid": 4, "/.dot": 4, "/_h/in side.txt": 14, "/d/e/%41.bin": 11, "/d/empty": 0}
+    hashes = {r.path: r.md5 for r in files.register_files(spark, str(tmp_path), "t").collect()}
+    assert hashes["/_h/in side.txt"] == hashlib.md5(b"_h/in side.txt").hexdigest() and len(hashes) == 6
+
+
+def test_only_decimal_text_is_a_number(spark):
+    texts = ["12", " 6.50 ", "-.5", "1e3", "3.", "12d", "3f", "0x1p3", "NaN", "Infinity", "", None, "1 2", "1e999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(as_number(F.col("t")).alias("x")).collect()
+    assert [r.x for r in rows] == [12, 6.5, -0.5, 1000, 3] + [None] * 9
