@@ -45,6 +45,7 @@ class Vocabulary:
     """Token bytes, merge ranks and special strings of a byte-level BPE file."""
 
     def __init__(self, content: str):
+        self.content = content
         spec = json.loads(content)
         names = _byte_names()
         ids = spec["model"]["vocab"]
@@ -248,8 +249,8 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", into:
     no tokens. With ``decoded_into`` the ids are also decoded in the same pass,
     to check the round trip. All other columns pass through, the text unless
     ``keep_text`` is false; columns that already have a new name are replaced.
-    Python workers keep the words they have encoded for later tasks, about 50 MB
-    each; without ``keep_words`` they drop them when a task ends.
+    Python workers keep the vocabulary and the words they have encoded for later
+    tasks, about 100 MB each; without ``keep_words`` they drop both when a task ends.
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary_path)
 
@@ -264,7 +265,9 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", into:
                 yield pa.RecordBatch.from_arrays([batch.column("_row"), kept, ids, pa.array(texts, pa.string())],
                                                  ["_row", "_text", "_ids", "_decoded"])
         if not keep_words:
-            vocabulary.forget()
+            shared.value["content"] = shared.value.pop("vocabulary").content
+            del vocabulary
+            pa.default_memory_pool().release_unused()
 
     rest = [c for c in docs.columns if c not in (into, decoded_into, text_col)]
     packed = docs.select(F.struct(F.lit(0).alias("_"), *rest).alias("_row"), F.col(text_col).cast("string").alias("_text"))

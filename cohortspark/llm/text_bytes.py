@@ -114,3 +114,4 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -
     for low, high in zip(cuts, cuts[1:]):
         if high > low:
             yield batch.slice(low, high - low)
+    pa.default_memory_pool().release_unused()  # of the batches before this one
