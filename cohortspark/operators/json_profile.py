@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Tasks carry this module's functions, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class _Fraction(float):
     """A number written with a fraction or exponent."""
 

@@ -9,16 +9,20 @@ real entries, and all chunks then number their batches at once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.ranking import global_position
 
 CHUNK_FILES = 100_000
+# Tasks carry this module's functions, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def next_starts(sizes: np.ndarray, max_files: int, max_bytes: int) -> np.ndarray:
