@@ -12,7 +12,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 # Tasks carry this module's functions, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -10,7 +10,6 @@ real entries, and all chunks then number their batches at once.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -75,7 +74,7 @@ def plan_batches(files: DataFrame, max_files: int, max_bytes: int, path_col: str
         step = found[chunk, entry]
         chunk, entry, done = chunk + 1, step.leaves, done + step.batches
 
-    def numbered(key: tuple, frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    def numbered(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("at", ignore_index=True)
         following, own = starts_of(frame)
         first, before = int(frame["entry"].iloc[0]), int(frame["done"].iloc[0])
