@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -19,49 +21,74 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 # Elements that end an open element of the same kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
                 "tr": {"tr", "td", "th"}, "option": {"option"}}
-CLOSE_PARAGRAPH = BLOCK_TAGS - {"label", "button", "option", "select", "textarea"}
+CLOSES = SELF_CLOSING | {tag: SELF_CLOSING.get(tag, set()) | {"p"} for tag in BLOCK_TAGS - {"label", "button", "option", "select", "textarea"}}
 
-PATH_SIZE, WORD_SIZE, SHAPE_SIZE = 384, 64, 5
+PATH_SIZE, WORD_SIZE, SHAPE_SIZE = 384, 128, 11
 VECTOR_SIZE = PATH_SIZE + WORD_SIZE + SHAPE_SIZE
+SENTENCE_ENDS = ".!?…\"”:"
+_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _NAMES = re.compile(r"[a-z0-9]+")
-_SPACE = re.compile(r"\s+")
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
-    """A block's text, the names of the elements around it, and its share of link text."""
+    """A block's text and what surrounds it.
+
+    ``path`` holds one bit per hashed name of the elements around the block, so
+    its size doesn't grow with their number. ``left`` and ``entered`` count the
+    elements that end and start between the block before and this one.
+    """
 
     text: str
-    path: tuple[str, ...]
+    path: int
     link_share: float
+    left: int
+    entered: int
     keep: bool
 
 
+@lru_cache(maxsize=1024)
+def _bits(tag: str, given: str) -> tuple[int, int, int]:
+    """An element's names as path bits: for all text in it, for text directly in it, and for its children."""
+    names = [tag, *(f".{n}" for n in _NAMES.findall(given))]
+    return tuple(sum(1 << k for k in {crc32((n + mark).encode()) % PATH_SIZE for n in names}) for mark in ("", "<", "<<"))
+
+
 class BlockParser(HTMLParser):
     """Collect the blocks of a page in page order, however badly it is nested.
 
-    ``data-keep`` attributes mark main text in training pages; they never
-    become part of a path.
+    ``data-keep`` attributes mark main text in training pages, and ``keep`` the
+    text outside all elements; neither becomes part of a path.
     """
 
-    def __init__(self):
+    def __init__(self, keep: bool = False):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, tuple[str, ...], bool]] = []
+        # Tag, path bits of its text, path bits that children inherit, their bits for the parent, keep
+        self._open: list[tuple[str, int, int, int, bool]] = [("", 0, 0, 0, keep)]
+        self._counts: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked = self._links = self._hidden = 0
+        self._last = self._lowest = 1
 
     def _end_block(self) -> None:
-        text = _SPACE.sub(" ", "".join(self._text)).strip()
+        if not self._text:
+            return
+        text = " ".join("".join(self._text).split())
         if text:
-            path = tuple(name for _, names, _ in self._open for name in names)
-            self.blocks.append(Block(text, path, min(1.0, self._linked / len(text)), bool(self._open) and self._open[-1][2]))
+            _, path, _, _, keep = self._open[-1]
+            depth = len(self._open)
+            self.blocks.append(Block(text, path, min(1.0, self._linked / len(text)), self._last - self._lowest, depth - self._lowest, keep))
+            self._last = self._lowest = depth
         self._text, self._linked = [], 0
 
     def _leave(self, at: int) -> None:
         self._end_block()
-        self._hidden -= sum(tag in HIDDEN_TAGS for tag, _, _ in self._open[at:])
+        for tag, *_ in self._open[at:]:
+            self._counts[tag] -= 1
+            self._hidden -= tag in HIDDEN_TAGS
         del self._open[at:]
+        self._lowest = min(self._lowest, at)
 
     def handle_starttag(self, tag, attrs):
         if tag == "a":
@@ -70,26 +97,31 @@ class BlockParser(HTMLParser):
             self._text.append(" ")
         if tag not in BLOCK_TAGS and tag not in HIDDEN_TAGS:
             return
-        closes = SELF_CLOSING.get(tag, set()) | ({"p"} if tag in CLOSE_PARAGRAPH else set())
-        if self._open and self._open[-1][0] in closes:
+        if self._open[-1][0] in CLOSES.get(tag, ()):
             self._leave(len(self._open) - 1)
         self._end_block()
         if tag in VOID_TAGS:
             return
-        given = dict(attrs)
-        names = [tag] + [f".{n}" for key in ("class", "id", "role") for n in _NAMES.findall((given.get(key) or "").lower())]
-        keep = given["data-keep"] == "1" if "data-keep" in given else bool(self._open) and self._open[-1][2]
-        self._open.append((tag, tuple(names), keep))
+        _, _, inherited, parent, keep = self._open[-1]
+        names = ""
+        if attrs:
+            given = dict(attrs)
+            names = " ".join([given.get("class") or "", given.get("id") or "", given.get("role") or ""]).lower()
+            keep = given["data-keep"] == "1" if "data-keep" in given else keep
+        everywhere, near, below = _bits(tag, names)
+        inherited |= everywhere
+        self._open.append((tag, inherited | near | parent, inherited, below, keep))
+        self._counts[tag] += 1
         self._hidden += tag in HIDDEN_TAGS
 
     def handle_endtag(self, tag):
         if tag == "a":
             self._links = max(0, self._links - 1)
-        if tag in BLOCK_TAGS or tag in HIDDEN_TAGS:
-            for at in range(len(self._open) - 1, -1, -1):
-                if self._open[at][0] == tag:
-                    self._leave(at)
-                    break
+        if self._counts[tag] > 0:
+            at = len(self._open) - 1
+            while self._open[at][0] != tag:
+                at -= 1
+            self._leave(at)
 
     def handle_data(self, data):
         if not self._hidden:
@@ -97,25 +129,31 @@ class BlockParser(HTMLParser):
             self._linked += len(data) if self._links else 0
 
 
-def page_blocks(html: str) -> list[Block]:
-    parser = BlockParser()
+def page_blocks(html: str, keep: bool = False) -> list[Block]:
+    parser = BlockParser(keep)
     parser.feed(html)
+    if _MARKUP.match(parser.rawdata):  # a tag that the page's end cuts off is no text
+        parser.rawdata = ""
     parser.close()
     parser._end_block()
     return parser.blocks
 
 
-def block_vectors(blocks: list[Block]) -> np.ndarray:
-    """Hashed tag path, hashed words and shape of each block, one row each."""
-    out = np.zeros((len(blocks), VECTOR_SIZE), np.float32)
-    paths: dict[tuple, list[int]] = {}
-    for row, block in zip(out, blocks):
-        if block.path not in paths:
-            nearest = [f"{name}<" for name in block.path[-3:]]
-            paths[block.path] = [crc32(n.encode()) % PATH_SIZE for n in (*block.path, *nearest)]
-        row[paths[block.path]] = 1
-        words = block.text.lower().split()
-        for word in words[:12]:  # a block's opening words hint at its kind
-            row[PATH_SIZE + crc32(word.encode()) % WORD_SIZE] += 0.3
-        row[-SHAPE_SIZE:] = (np.log1p(len(words)) / 4, block.link_share, block.text[-1] in ".!?…\"”", len(words) < 4, 1)
-    return out
+def block_vectors(blocks: list[Block], longest: int) -> np.ndarray:
+    """Hashed tag path, hashed words and shape of each block, one row each.
+
+    ``longest`` is the length of the page's longest block. All words of a block
+    count; their vector is scaled to length 1.
+    """
+    packed = np.frombuffer(b"".join(b.path.to_bytes(PATH_SIZE // 8, "little") for b in blocks), np.uint8)
+    paths = np.unpackbits(packed.reshape(len(blocks), -1), axis=1, bitorder="little")
+    hashes, counts = [], np.zeros(len(blocks), np.int64)
+    for k, block in enumerate(blocks):
+        words = block.text.lower().encode("utf-8", "replace").split()
+        hashes.append(np.fromiter(map(crc32, words), np.int64, len(words)) % WORD_SIZE + k * WORD_SIZE)
+        counts[k] = len(words)
+    words = np.bincount(np.concatenate(hashes), minlength=len(blocks) * WORD_SIZE).reshape(len(blocks), -1)
+    shapes = np.array([(b.link_share, b.text[-1] in SENTENCE_ENDS, len(b.text) / longest, b.left > 1, b.entered > 1,
+                        np.log1p(b.left) / 2, np.log1p(b.entered) / 2, b.text[-1] in SENTENCE_ENDS and b.link_share < 0.5, 1) for b in blocks])
+    return np.concatenate([paths, words / np.maximum(np.linalg.norm(words, axis=1), 1)[:, None], np.log1p(counts)[:, None] / 4,
+                           counts[:, None] < 4, shapes], axis=1, dtype=np.float32)

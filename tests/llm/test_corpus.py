@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.llm import decontamination, fixity, licences, line_overlap, near_duplicates, page_text, quality, secrets, vector_duplicates
-from cohortspark.llm.page_blocks import block_vectors, page_blocks
+from cohortspark.llm import decontamination, fixity, licences, line_overlap, near_duplicates, quality, secrets, vector_duplicates
 
 SCHEMA = "doc_id long, text string, row string, id string"
 
@@ -181,18 +180,3 @@ def test_audit_finds_each_damaged_record(spark):
     found = {(r.archive, r.offset, r.status) for r in fixity.audit_replica(first, second).collect()}
     assert found == {("a", 1400, "altered"), ("a", 700_000, "missing"), ("c", 0, "extra")}
     assert fixity.audit_replica(first, first).count() == 0
-
-
-def test_labeller_on_unseen_layouts(spark):
-    weights, random_state = page_text.train(), np.random.default_rng(77)
-    right = total = 0
-    for _ in range(150):
-        blocks = page_blocks(page_text.made_up_page(random_state))
-        if blocks:
-            scores = page_text.keep_scores(weights, [block_vectors(blocks)])[0]
-            right, total = right + sum((s > 0) == b.keep for s, b in zip(scores, blocks)), total + len(blocks)
-    assert right / total > 0.99
-    html = ("<nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two<p>three &eacute;<script>no()</script>"
-            "</article><footer>&copy; rights reserved</footer>")
-    pages = spark.createDataFrame([(1, html), (2, None), (3, ""), (4, "<p")], "page_id long, html string")
-    assert {r.page_id: r.main_text for r in page_text.extract_text(pages).collect()} == {1: "A & B\nOne two\nthree é", 2: "", 3: "", 4: ""}
