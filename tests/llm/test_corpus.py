@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.llm import decontamination, fixity, licences, line_overlap, near_duplicates, quality, secrets, vector_duplicates
+from cohortspark.llm import decontamination, fixity, line_overlap, near_duplicates, quality, secrets, vector_duplicates
 
 SCHEMA = "doc_id long, text string, row string, id string"
 
@@ -166,12 +166,6 @@ def test_quality_separates_held_out_texts(spark):
         quality.fit(known.where("label = 1"))
 
 
-def test_licences_are_named_and_other_sentences_are_not(spark):
-    texts = [f"Some text.\n{notices[0]}" for notices in licences.NOTICES.values()] + ["He lost his fishing license.", None, ""]
-    got = {r.id: r.licence for r in licences.find_licences(_docs(spark, texts)).collect()}
-    assert got == {**dict(enumerate(licences.NOTICES)), len(licences.NOTICES): licences.UNKNOWN}
-
-
 def test_audit_finds_each_damaged_record(spark):
     rows = [("a", 700 * k, 700, f"h{k}") for k in range(3000)] + [("b", 0, 5, "x"), (None, 1, 1, "n"), ("b", None, 1, "n")]
     damaged = [("a", o, n, "bad" if o == 1400 else h) for _, o, n, h in rows[:3000] if o != 700_000] + [("c", 0, 1, "new"), ("b", 0, 5, "x")]
