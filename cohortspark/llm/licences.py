@@ -100,6 +100,11 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.concat(_words(text), _pairs(_words(text))))
 
 
+def _template(text: Column) -> Column:
+    """The word pairs of a text, or its only word."""
+    return F.when(F.size(_words(text)) > 1, _pairs(_words(text))).otherwise(_words(text))
+
+
 def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.explode(parsed).alias("x")).select("x.*")
@@ -182,15 +187,11 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # A notice recurs in many documents: each distinct paragraph is judged once.
     judged = classify(lines.select("text").distinct().withColumn("whole", F.col("text")), weights, ["whole"])
     whole, family = F.col("whole"), F.col("licence")
-    templates = F.create_map(*[x for name, names in NAMES.items() for x in (
-        F.lit(name), F.array(*[_template(F.lit(t)) for t in names + NOTICES.get(name, [])]))])
-    judged = judged.withColumn("alike", F.array_max(F.transform(
-        templates[family], lambda t: F.size(F.array_intersect(t, _terms(whole))) / F.size(t))))
+    texts = [{"licence": name, "text": text} for name, names in NAMES.items() for text in names + NOTICES.get(name, [])]
+    templates = _table(docs.sparkSession, texts, "licence:string,text:string").groupBy("licence").agg(
+        F.collect_list(_template(F.col("text"))).alias("templates"))
+    judged = judged.join(F.broadcast(templates), "licence").withColumn("alike", F.array_max(F.transform(
+        "templates", lambda t: F.size(F.array_intersect(t, _terms(whole))) / F.size(t))))
     sure = (F.col("probability") >= cut_off) & _confirmed(whole, family, F.col("alike"), least_alike)
     judged = judged.withColumn("licence", F.when(sure, _versioned(whole, family)).otherwise(UNKNOWN))
     return lines.distinct().join(judged, F.col("text") == whole).select(*key, "licence", "probability", "alike")
-
-
-def _template(text: Column) -> Column:
-    """The word pairs of a text, or its only word."""
-    return F.when(F.size(_words(text)) > 1, _pairs(_words(text))).otherwise(_words(text))
