@@ -16,6 +16,11 @@ def sample_from_path(path: Column) -> Column:
     return F.substring_index(base_name(path), ".", 1)
 
 
+def record_id_from_path(path: Column, kind: str) -> Column:
+    """Id of the LIMS record that a file's path or URI names, such as 'sequencing_lib7'."""
+    return F.concat(F.lit(f"{kind}_"), sample_from_path(path))
+
+
 def parent_dir(path: Column) -> Column:
     """Directory holding ``path``; '/' for top-level entries."""
     parent = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)

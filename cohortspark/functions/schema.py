@@ -33,8 +33,9 @@ def table_schema(columns: str) -> StructType:
 
 def conform_schema(df, declared: StructType):
     """Cast to the declared types, add missing columns as null and drop
-    unknown ones, in declared order. Unreadable values become null;
-    timestamps accept ISO text and a trailing ' UTC'."""
+    unknown ones, in declared order. Unreadable values become null.
+    Timestamps accept ISO text and a trailing ' UTC'; text without an offset
+    is UTC whatever the session's time zone."""
     from pyspark.sql import functions as F
 
     present = set(df.columns)
@@ -45,7 +46,10 @@ def conform_schema(df, declared: StructType):
             continue
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, TimestampType) and not isinstance(df.schema[f.name].dataType, TimestampType):
-            c = F.try_to_timestamp(F.regexp_replace(c.cast("string"), r"\s*UTC$", ""))
+            text = F.regexp_replace(F.trim(c.cast("string")), r"\s*UTC$", "")
+            c = F.try_to_timestamp(F.when(text.rlike(r"^\d{4}-\d\d-\d\d$"), F.concat(text, F.lit(" 00:00:00Z")))
+                                   .when(text.rlike(r":\d\d(\.\d+)?$") & ~text.rlike(r"[+-]\d\d:\d\d$"), F.concat(text, F.lit("Z")))
+                                   .otherwise(text))
         else:
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))

@@ -78,6 +78,22 @@ def add_mapped_fields(index: DataFrame, fields: dict[str, str]) -> DataFrame:
     return out
 
 
+def fill_new_fields(index: DataFrame, source: DataFrame, key: str, fields: dict[str, str]) -> DataFrame:
+    """Add new fields and fill them from the source row that each document's root key names.
+
+    A key whose source rows differ in any column, or that has none, leaves the
+    new fields null. Fields that the index already has keep kind and values.
+    """
+    new = [name for name in fields if name not in index.columns]
+    if not new:
+        return index
+    variants, rows = key_variants(source, key)
+    certain = (rows.join(variants.where("_variants = 1"), key, "left_semi")
+               .select(F.col(key).alias("_key"), F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in new]).alias("_values")))
+    filled = add_mapped_fields(index, fields).join(certain, F.col("root_id") == F.col("_key"), "left")
+    return filled.select(*index.columns, *[F.col(f"_values.`{c}`").alias(c, metadata={"kind": fields[c]}) for c in new])
+
+
 def describe_fields(index: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Each field with its kind and the number of documents holding a value.
 

@@ -96,6 +96,29 @@ def delete_load_results(load_results: DataFrame, load_tag: str, job_id: str | No
     return load_results.where(~F.coalesce(gone, F.lit(False)))
 
 
+def loaded_files(load_results: DataFrame, load_tag: str) -> DataFrame:
+    """Distinct ids of the files that a load tag's results name."""
+    return load_results.where((F.col("load_tag") == load_tag) & F.col("file_id").isNotNull()).select("file_id").distinct()
+
+
+def snapshot_losses(roots: DataFrame, links: DataFrame, manifest: DataFrame, deleted: DataFrame) -> DataFrame:
+    """What snapshots lose when files are deleted: files, their bytes, and samples left without any.
+
+    ``roots`` holds distinct (snapshot_id, Sample) pairs. Every sample's files
+    are judged once, not once per snapshot, and only samples that lose one are
+    joined to the snapshots. Snapshots that lose nothing have no row.
+    """
+    sizes = manifest.where("file_id is not null").groupBy("file_id").agg(F.max("size").alias("size"))
+    sizes = sizes.join(deleted.withColumn("_gone", F.lit(True)), "file_id", "left")
+    reached = (links.where("Sample is not null").select("Sample", F.col("BAM_File_Ref").alias("file_id")).distinct()
+               .join(sizes, "file_id").withColumn("_gone", F.coalesce("_gone", F.lit(False))))
+    bare = reached.groupBy("Sample").agg(F.min("_gone").alias("_bare")).where("_bare").select("Sample")
+    files = (roots.join(reached.where("_gone"), "Sample").select("snapshot_id", "file_id", "size").distinct()
+             .groupBy("snapshot_id").agg(F.count("*").alias("lost_files"), F.coalesce(F.sum("size"), F.lit(0)).alias("lost_bytes")))
+    samples = roots.join(bare, "Sample", "left_semi").groupBy("snapshot_id").agg(F.count("*").alias("bare_samples"))
+    return files.join(samples, "snapshot_id", "left").fillna(0, ["bare_samples"])
+
+
 def dangling_refs(links: DataFrame, manifest: DataFrame) -> DataFrame:
     """Link rows whose non-null file reference names no registered file."""
     ids = manifest.select(F.col("file_id").alias("BAM_File_Ref"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators import manifest as mf
 from cohortspark.operators.load_batches import plan_batches
 from cohortspark.functions.paths import sample_from_path
+from cohortspark.operators.snapshots import requested_roots
 from cohortspark.session import new_location
 from cohortspark.sources.sinks import write_and_read, write_ndjson, write_table
 from cohortspark.sources.tables import read_table
@@ -77,6 +78,24 @@ def retry_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests
 
 
+def undo_bulk_load(spark: SparkSession, data_dir: str, load_tag: str = "bulk_00_00000") -> DataFrame:
+    """Delete a load's results and files; report what each BAM-asset snapshot loses.
+
+    Writes the remaining results and the remaining manifest as new tables. Files
+    go even if links or other loads still refer to them.
+    """
+    results, manifest = read_table(spark, data_dir, "load_results"), read_table(spark, data_dir, "file_manifest")
+    deleted = write_and_read(mf.loaded_files(results, load_tag), "deleted_files")
+    log.info("remaining load results at %s", write_table(mf.delete_load_results(results, load_tag), "load_results"))
+    log.info("remaining files at %s", write_table(manifest.join(deleted, "file_id", "left_anti"), "file_manifest"))
+    snapshots = read_table(spark, data_dir, "snapshots").where("asset = 'sample_bam'").select("snapshot_id").distinct()
+    samples = read_table(spark, data_dir, "sample_info").select("Sample").distinct()
+    roots = (requested_roots(read_table(spark, data_dir, "snapshot_roots"), snapshots)
+             .withColumnRenamed("root_value", "Sample").join(samples, "Sample", "left_semi"))
+    losses = mf.snapshot_losses(roots, read_table(spark, data_dir, "bam_file"), manifest, deleted)
+    return snapshots.join(losses, "snapshot_id", "left").fillna(0)
+
+
 def fileref_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """BAM link rows with references set from registered paths."""
     return mf.fileref_backfill(read_table(spark, data_dir, "bam_file"), read_table(spark, data_dir, "file_manifest"))
@@ -184,3 +203,17 @@ SELECT source_path, target_path,
             WHEN (SELECT count(*) FROM r o WHERE o.target_path = r.target_path) > 1 THEN 'conflict' ELSE 'load' END AS outcome
 FROM r
 """
+
+UNDO_BULK_LOAD_SQL = """
+WITH gone AS (SELECT DISTINCT file_id FROM load_results WHERE load_tag = 'bulk_00_00000' AND file_id IS NOT NULL),
+f AS (SELECT file_id, max(size) AS size, file_id IN (SELECT file_id FROM gone) AS gone FROM file_manifest WHERE file_id IS NOT NULL GROUP BY file_id),
+cut AS (SELECT DISTINCT s.snapshot_id, b.Sample, f.* FROM snapshots s JOIN snapshot_roots r USING (snapshot_id)
+        JOIN sample_info i ON i.Sample = r.root_value JOIN bam_file b ON b.Sample = i.Sample JOIN f ON f.file_id = b.BAM_File_Ref
+        WHERE s.asset = 'sample_bam'),
+lost AS (SELECT snapshot_id, count(*) AS files, sum(size) AS bytes
+         FROM (SELECT DISTINCT snapshot_id, file_id, size FROM cut WHERE gone) GROUP BY snapshot_id),
+bare AS (SELECT snapshot_id, count(*) AS samples
+         FROM (SELECT snapshot_id, Sample FROM cut GROUP BY ALL HAVING bool_and(gone)) GROUP BY snapshot_id)
+SELECT DISTINCT snapshot_id, coalesce(files, 0)::BIGINT, coalesce(bytes, 0)::BIGINT, coalesce(samples, 0)::BIGINT
+FROM snapshots LEFT JOIN lost USING (snapshot_id) LEFT JOIN bare USING (snapshot_id) WHERE asset = 'sample_bam'
+"""

@@ -197,6 +197,14 @@ def refresh_stale_documents(spark: SparkSession, data_dir: str, as_of=AS_OF) ->
     return write_and_read(ix.apply_mapping(refreshed, ix.SAMPLE_MAPPING), "index_refresh", sort_within=["root_id"])
 
 
+def add_index_fields(spark: SparkSession, data_dir: str,
+                     fields: tuple[str, ...] = ("Gender", "Relationship", "Has_Omni_Genotypes")) -> DataFrame:
+    """Add keyword fields to the stored index and fill them from the sample table."""
+    index = ix.apply_mapping(read_table(spark, data_dir, "index_docs"), ix.SAMPLE_MAPPING)
+    extended = ix.fill_new_fields(index, read_table(spark, data_dir, "sample_info"), "Sample", dict.fromkeys(fields, "keyword"))
+    return write_and_read(extended, "extended_index").select("root_id", "snapshot_ids", "sample", *fields)
+
+
 def index_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored documents each known index defect affects."""
     return ix.index_health(read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "sample_info"),
@@ -417,3 +425,10 @@ SELECT t.root_id, coalesce(any_value(n.versions_folded), 0) AS versions_folded,
        coalesce(list_sort(list_distinct(flatten(list(coalesce(t.snapshot_ids, []))))), []) AS snapshot_ids
 FROM t LEFT JOIN n USING (root_id) GROUP BY t.root_id
 """
+
+ADD_INDEX_FIELDS_SQL = """
+SELECT d.root_id, d.snapshot_ids, d.sample, s.Gender, s.Relationship, s.Has_Omni_Genotypes
+FROM index_docs d LEFT JOIN (
+    SELECT Sample, min(Gender) AS Gender, min(Relationship) AS Relationship, min(Has_Omni_Genotypes::VARCHAR) AS Has_Omni_Genotypes
+    FROM (SELECT DISTINCT * FROM sample_info) GROUP BY Sample HAVING count(*) = 1) s ON s.Sample = d.root_id
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortspark.functions.cleaning import coerce_cells, describe_cells
+from cohortspark.functions.paths import record_id_from_path
 from cohortspark.functions.schema import table_schema
 from cohortspark.operators.aggs import terms_facet
 from cohortspark.operators.json_profile import profile_objects
@@ -177,6 +178,24 @@ def parse_lims_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return views[0].unionByName(views[1])
 
 
+def load_lims_files(spark: SparkSession, source: str, registered: DataFrame) -> DataFrame:
+    """Load the LIMS files table from the JSON objects at ``source``.
+
+    A record's path becomes the id of the registered file whose own path names
+    the record, the smallest id if several do; others keep their URI. The linked
+    records are written as JSON lines and loaded from there. Fields that the
+    table does not declare are listed.
+    """
+    objects = write_and_read(lims.read_objects(spark, source), "lims_file_objects")
+    lims.check_objects(objects)
+    log.info("undeclared fields at %s", write_table(lims.undeclared_fields(objects, lims.FILES_SCHEMA), "undeclared_fields"))
+    files = (registered.select(record_id_from_path(F.col("path"), "sequencing").alias("id"), "file_id")
+             .groupBy("id").agg(F.min("file_id").alias("_file")))
+    linked = (lims.typed_records(objects, lims.FILES_SCHEMA).join(files, "id", "left")
+              .withColumn("path", F.coalesce("_file", "path")).select(*lims.FILES_SCHEMA.names))
+    return write_and_read(jl.read_ndjson(spark, write_ndjson(linked, "lims_file_lines"), lims.FILES_SCHEMA), "lims_files")
+
+
 def profile_lims_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path of the staged LIMS objects with its JSON types and how often each occurs."""
     objects = lims.split_objects(staged(spark, data_dir, LIMS_LINES)).withColumn("kind", lims.lims_kind(F.col("path")))

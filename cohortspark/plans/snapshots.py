@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.operators import kinship
 from cohortspark.operators import snapshots as sn
 from cohortspark.operators.access import readable_snapshot_ids
 from cohortspark.operators.growth import released_by, snapshot_sketches
@@ -176,11 +177,17 @@ def snapshot_scan(spark: SparkSession, data_dir: str, snapshot_name: str = "trio
 
 
 def snapshot_catalog(spark: SparkSession, data_dir: str, user: str = "stewards@example.org",
-                     text: str = "RELEASE", offset: int = 5, limit: int = 10) -> DataFrame:
-    """One page of the snapshots a user can see matching a text, newest first."""
+                     text: str = "RELEASE", offset: int = 5, limit: int = 10,
+                     sort: str = "created_date", descending: bool = True) -> DataFrame:
+    """One page of the snapshots a user can see matching a text, newest first.
+
+    ``sort`` may also be ``name`` or ``description``; equal values are in order of id.
+    """
+    if sort not in ("created_date", "name", "description"):
+        raise ValueError(f"cannot sort snapshots by {sort!r}")
     found = sn.catalog_search(read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "policies"),
                               user, text)
-    page = top_n(found, limit, F.col("created_date").desc(), F.col("snapshot_id").asc(), offset=offset)
+    page = top_n(found, limit, F.col(sort).desc() if descending else F.col(sort).asc(), F.col("snapshot_id").asc(), offset=offset)
     return page.select("rank", "snapshot_id", "name", "created_date")
 
 
@@ -217,6 +224,11 @@ def release_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return released_by(read_table(spark, data_dir, "snapshots"), snapshot_sketches(read_table(spark, data_dir, "snapshot_roots")))
 
 
+def unrelated_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kin groups of the pedigree, with one sample selected per group."""
+    return kinship.unrelated_cohort(read_table(spark, data_dir, "pedigree"), read_table(spark, data_dir, "sample_info"))
+
+
 def snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot pairs sharing roots: shared count and each one's size."""
     return sn.snapshot_overlap(read_table(spark, data_dir, "snapshot_roots"))
@@ -382,3 +394,13 @@ c AS (SELECT root_value, b.distance, count(*) AS candidates, min(Sample) AS one
 SELECT r.root_value, snapshots, distance::INT, coalesce(candidates, 0), CASE WHEN candidates = 1 THEN one END
 FROM r LEFT JOIN c USING (root_value)
 """
+
+UNRELATED_COHORT_SQL = """
+WITH RECURSIVE named AS (SELECT Individual_ID AS a, unnest([Paternal_ID, Maternal_ID, Siblings, Second_Order, Third_Order]) AS b FROM pedigree),
+e AS (SELECT a, b FROM named WHERE b <> '0' UNION SELECT b, a FROM named WHERE b <> '0'),
+r AS (SELECT DISTINCT Individual_ID AS id, Individual_ID AS other FROM pedigree WHERE Individual_ID IS NOT NULL
+      UNION SELECT r.id, e.b FROM r JOIN e ON e.a = r.other),
+g AS (SELECT id, min(other) AS kin_group, count(*) AS group_size, min(other) FILTER (WHERE other IN (SELECT Sample FROM sample_info)) AS chosen
+      FROM r WHERE other IN (SELECT Individual_ID FROM pedigree) GROUP BY id)
+SELECT id AS Individual_ID, kin_group, group_size, coalesce(id = chosen, false) AS selected FROM g
+"""

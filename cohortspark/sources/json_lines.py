@@ -11,6 +11,8 @@ accepted as a string or the reverse.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DataType, DoubleType, FloatType, IntegerType, LongType,
@@ -19,15 +21,27 @@ from pyspark.sql.types import (BooleanType, DataType, DoubleType, FloatType, Int
 from cohortspark.functions.json import whole_json
 from cohortspark.sources.tables import spread
 
+log = logging.getLogger(__name__)
+
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 _WHOLE_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def read_ndjson(spark, path: str, schema: StructType) -> DataFrame:
+def read_ndjson(spark, path: str, schema: StructType, max_bad_records: int = 0) -> DataFrame:
     """Load JSON-lines files against a declared schema; absent fields are
-    null and undeclared fields are ignored. For per-line goodness, budgets
-    and quarantine use :func:`judge_lines` on the files' lines instead."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    null, undeclared fields and blank lines are ignored.
+
+    More than ``max_bad_records`` bad lines are an error that names some of
+    them; up to that number they are logged and left out."""
+    lines = spark.read.text(path).where(F.trim("value") != "").select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_line"))
+    judged = judge_lines(lines, schema, "_line")
+    bad = judged.where(~F.col("_good")).select("_file", "_reason", "_line").limit(max_bad_records + 1).collect()
+    if bad:
+        some = "; ".join(f"{file}: {reason}: {line[:80]}" for file, reason, line in bad[:5])
+        if len(bad) > max_bad_records:
+            raise ValueError(f"more than {max_bad_records} bad lines, such as {some}")
+        log.warning("%d bad lines left out, such as %s", len(bad), some)
+    return judged.where("_good").select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def _path(name: str) -> str:

@@ -12,11 +12,11 @@ table schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from cohortspark.functions.schema import table_schema
+from cohortspark.functions.schema import conform_schema, table_schema
 from cohortspark.functions.dates import parse_stamp_utc
 from cohortspark.functions.json import whole_json
 
@@ -32,6 +32,7 @@ BIOSAMPLES_SCHEMA = table_schema(
     "sample_type string, derived_from string, aliases array<string>, donated_by array<string>, "
     "derived array<string>, used_by array<string>, created_at timestamp, modified_at timestamp, "
     "obtained_at timestamp")
+FILES_SCHEMA = table_schema("id string, path string, created_at timestamp, size bigint, md5sum string")
 LIMS_SCHEMAS = {"donors": DONORS_SCHEMA, "biosamples": BIOSAMPLES_SCHEMA}
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
@@ -101,6 +102,25 @@ def unnest_arrays(objects: DataFrame) -> DataFrame:
             .select("path", (F.col("ordinal") + F.col("_at")).alias("ordinal"), "text"))
 
 
+def read_objects(spark: SparkSession, path: str) -> DataFrame:
+    """Every JSON object of the files at ``path``: path, ordinal and text, whatever the layout."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("line_no"),
+                                         F.col("value").alias("line"))
+    return unnest_arrays(split_objects(lines))
+
+
+def undeclared_fields(objects: DataFrame, schema: StructType) -> DataFrame:
+    """Top-level fields that the schema lacks, with how many objects hold each."""
+    names = F.array_except(F.json_object_keys("text"), F.array(*map(F.lit, schema.names)))
+    return objects.select(F.explode(names).alias("field")).groupBy("field").agg(F.count("*").alias("objects"))
+
+
+def typed_records(objects: DataFrame, schema: StructType) -> DataFrame:
+    """Objects as rows of the declared columns; other fields are dropped."""
+    as_text = StructType([StructField(f.name, StringType()) if isinstance(f.dataType, TimestampType) else f for f in schema.fields])
+    return conform_schema(objects.select(F.from_json("text", as_text).alias("_o")).select("_o.*"), schema)
+
+
 def conform(objects: DataFrame, schema: StructType) -> DataFrame:
     """Parse object text into the declared columns; integers fill doubles and
     'yyyy-MM-dd HH:mm:ss UTC' text fills timestamps."""
