@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.sources.sinks import write_and_read
+
 ENDING = 24
 
 
@@ -29,6 +31,19 @@ def leavings(text: Column, distance: int = 2) -> Column:
     return F.transform(found, lambda x: F.xxhash64(x))
 
 
+def _closest_within(values: DataFrame, terms: DataFrame, distance: int) -> DataFrame:
+    """The closest terms of the values that have one within ``distance`` edits.
+
+    A text leaves far more rows than its size suggests, so neither side may be
+    broadcast: both are sorted.
+    """
+    listed = lambda df, c: df.where(F.col(c).isNotNull()).distinct().withColumn("left", F.explode(leavings(F.col(c), distance)))
+    pairs = listed(values, "value").hint("merge").join(listed(terms, "term"), "left").select("value", "term")
+    near = pairs.withColumn("distance", F.levenshtein("value", "term", distance)).where("distance >= 0").distinct()
+    return (near.groupBy("value", "distance").agg(F.count("*").alias("candidates"), F.min("term").alias("candidate"))
+            .groupBy("value").agg(F.min(F.struct("distance", "candidates", "candidate")).alias("best")).select("value", "best.*"))
+
+
 def closest_terms(values: DataFrame, terms: DataFrame, distance: int = 2) -> DataFrame:
     """The terms nearest to each value, if any lies within ``distance`` edits.
 
@@ -36,10 +51,12 @@ def closest_terms(values: DataFrame, terms: DataFrame, distance: int = 2) -> Dat
     ignored. Edits insert, delete or replace one character. Returns ``value,
     distance, candidates`` (terms at that distance) and ``candidate`` (the
     smallest of them), for values that have one; the result equals comparing
-    every value with every term.
+    every value with every term. Only values without a term at one edit are
+    compared at two, which pairs texts with many more terms.
     """
-    listed = lambda df, c: df.where(F.col(c).isNotNull()).distinct().withColumn("left", F.explode(leavings(F.col(c), distance)))
-    pairs = listed(values, "value").join(listed(terms, "term"), "left").select("value", "term").distinct()
-    near = pairs.withColumn("distance", F.levenshtein("value", "term", distance)).where("distance >= 0")
-    return (near.groupBy("value", "distance").agg(F.count("*").alias("candidates"), F.min("term").alias("candidate"))
-            .groupBy("value").agg(F.min(F.struct("distance", "candidates", "candidate")).alias("best")).select("value", "best.*"))
+    left, found = values.where("value is not null").select("value").distinct(), None
+    for edits in range(1, distance + 1):
+        near = write_and_read(_closest_within(left, terms, edits), "closest_terms")
+        found = near if found is None else found.unionByName(near)
+        left = left.join(near.select("value"), "value", "left_anti")
+    return found

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from cohortspark.operators.json_profile import profile_objects
-from cohortspark.operators.spelling import closest_terms
+from cohortspark.operators.spelling import _closest_within, closest_terms
 
 
 def _distance(a, b):
@@ -40,6 +40,14 @@ def test_corrections_equal_comparing_every_pair(spark):
     assert got == want
 
 
+def test_shortened_texts_are_never_broadcast(spark, capsys):
+    few, many = spark.createDataFrame([("HG1",)], "value string"), spark.createDataFrame([("HG2",), ("XY31",)], "term string")
+    near = _closest_within(few, many, 2)
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in near.collect()] == [("HG1", 1, 1, "HG2")]
+
+
 def test_profile_lists_every_path_with_its_types(spark):
     texts = ['{"a": 1, "b": [1.0, 2, null, {"c": true}], "a": "last"}', '[{"a": {}}, {"b": []}]', '{"a": 1e3, "n": 12345678901234567890123}', None, "{}"]
     objects = spark.createDataFrame([("k", t, 1) for t in texts] + [(None, '{"a": null}', 1)], "kind string, text string, path int")
