@@ -11,8 +11,7 @@ from cohortspark.operators import manifest as mf
 from cohortspark.operators.load_batches import plan_batches
 from cohortspark.functions.paths import sample_from_path
 from cohortspark.operators.snapshots import requested_roots
-from cohortspark.session import new_location
-from cohortspark.sources.sinks import write_and_read, write_ndjson, write_table
+from cohortspark.sources.sinks import write_and_read, write_ndjson, write_table, write_texts
 from cohortspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,9 +29,10 @@ def plan_load_batches(spark: SparkSession, data_dir: str, max_files: int = 25, m
     Writes one list per batch as JSON lines, in order, under ``batch=<number>``.
     """
     planned = write_and_read(plan_batches(read_table(spark, data_dir, "file_manifest"), max_files, max_bytes), "load_plan")
-    lists = new_location(spark, "load_lists")
-    (planned.repartition("batch").sortWithinPartitions("batch", "position").write.partitionBy("batch").json(lists))
-    log.info("load lists at %s", lists)
+    line = F.struct("position", F.to_json(F.struct("file_id", "path", "size", "position")).alias("line"))
+    lists = planned.groupBy("batch").agg(F.array_sort(F.collect_list(line)).alias("lines")).select(
+        F.format_string("batch=%d/list.json", "batch").alias("path"), F.concat(F.array_join("lines.line", "\n"), F.lit("\n")).alias("text"))
+    log.info("load lists at %s", write_texts(lists, "load_lists"))
     return planned
 
 

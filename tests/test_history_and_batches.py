@@ -1,13 +1,17 @@
 """Access at a point in time, load batches and release growth against plain replays. All rows are made up."""
 
+import json
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from cohortspark.operators.access_history import judge_requests
 from cohortspark.operators.growth import released_by, snapshot_sketches
 from cohortspark.operators.load_batches import plan_batches
+from cohortspark.plans.files import plan_load_batches
+from cohortspark.session import work_dir
 
 DAY = datetime(2020, 1, 1)
 
@@ -54,6 +58,20 @@ def test_batches_equal_a_plain_walk_through_the_list(spark, chunk):
         plan_batches(table, 0, 100)
 
 
+def test_every_batch_gets_one_list_in_order(spark, tmp_path):
+    rows = [(f"id{k}", f"/d/{k:02d}é", None if k == 3 else k) for k in range(20)]
+    spark.createDataFrame(rows, "file_id string, path string, size long").repartition(4).write.parquet(f"{tmp_path}/file_manifest.parquet")
+    before = set(Path(work_dir(spark).removeprefix("file:")).glob("tables/load_lists/*"))
+    planned = plan_load_batches(spark, str(tmp_path), max_files=6, max_bytes=60).orderBy("batch", "position").collect()
+    root, = set(Path(work_dir(spark).removeprefix("file:")).glob("tables/load_lists/*")) - before
+    lists = {p.relative_to(root).as_posix(): [json.loads(line) for line in p.read_text().splitlines()] for p in root.rglob("*") if p.is_file()}
+    want = {}
+    for r in planned:
+        line = {"file_id": r.file_id, "path": r.path, "size": r["size"], "position": r.position}
+        want.setdefault(f"batch={r.batch}/list.json", []).append({k: v for k, v in line.items() if v is not None})
+    assert lists == want and len(lists) > 3 and sum(map(len, lists.values())) == 20
+
+
 def test_growth_is_counted_from_stored_sketches(spark):
     snapshots = [("a", "d1", DAY), ("b", "d1", DAY + timedelta(1)), ("c", "d1", DAY + timedelta(1)), ("e", "d2", DAY), ("f", "d1", DAY + timedelta(2))]
     roots = {"a": range(3000), "b": range(2000, 9000), "c": range(100), "f": range(8000, 20000)}
