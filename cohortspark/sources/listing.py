@@ -10,17 +10,42 @@ from cohortspark.sources.sinks import write_and_read
 _ENTRIES = "path string, is_folder boolean, length bigint, modified timestamp"
 
 
-def _entries_of(root: str):
-    """List folders, given by their path below ``root``; built as a closure so it ships by value."""
+def _entries_of(root: str, rows: int = 10_000):
+    """List folders, given by their path below ``root``; built as a closure so it ships by value.
+
+    A folder may hold millions of files, so entries are passed on ``rows`` at a
+    time. Local and mounted folders are also read that way; other stores list a
+    folder at once.
+    """
     def run(batches):
+        import os
+        from itertools import islice
+
         import pandas as pd
         import pyarrow.fs as pafs
         store, base = pafs.FileSystem.from_uri(root)
         base = base.rstrip("/")
+
+        def local(folder):
+            with os.scandir(base + folder or "/") as entries:
+                for e in entries:
+                    at = e.path[len(base):]
+                    try:
+                        about = e.stat()
+                        yield at, e.is_dir(), 0 if e.is_dir() else about.st_size, about.st_mtime_ns // 1000 * 1000
+                    except FileNotFoundError:  # a link to nothing
+                        yield at, False, 0, e.stat(follow_symlinks=False).st_mtime_ns // 1000 * 1000
+
+        def remote(folder):
+            for e in store.get_file_info(pafs.FileSelector(base + folder or "/")):
+                yield e.path[len(base):], e.type == pafs.FileType.Directory, e.size or 0, e.mtime
+
+        entries_of = local if isinstance(store, pafs.LocalFileSystem) else remote
         for batch in batches:
-            found = [e for folder in batch["path"] for e in store.get_file_info(pafs.FileSelector(base + folder or "/"))]
-            yield pd.DataFrame({"path": [e.path[len(base):] for e in found], "is_folder": [e.type == pafs.FileType.Directory for e in found],
-                                "length": [e.size or 0 for e in found], "modified": pd.to_datetime([e.mtime for e in found], utc=True)})
+            found = (e for folder in batch["path"] for e in entries_of(folder))
+            while some := list(islice(found, rows)):
+                out = pd.DataFrame(some, columns=["path", "is_folder", "length", "modified"])
+                yield out.assign(modified=pd.to_datetime(out["modified"], utc=True))
     return run
 
 

@@ -10,6 +10,7 @@ import json
 import random
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from cohortspark.operators.manifest import directory_rollup
 from cohortspark.operators.ranking import global_position
 from cohortspark.sources import delimited, files, lims
 from cohortspark.sources import json_lines as jl
+from cohortspark.sources.listing import _entries_of
 
 LINES = "path string, line_no bigint, line string"
 SCHEMA = table_schema("Sample string, EBV_Coverage double, In_Pilot boolean")
@@ -181,6 +183,17 @@ def test_listing_holds_hidden_files(spark, tmp_path):
     assert hashes["/_h/in side.txt"] == hashlib.md5(b"_h/in side.txt").hexdigest() and len(hashes) == 6
 
 
+def test_large_folders_are_listed_in_slices(tmp_path):
+    for k in range(25):
+        (tmp_path / f"f{k}").write_text("x" * k)
+    (tmp_path / "folder").mkdir()
+    (tmp_path / "link").symlink_to(tmp_path / "nowhere")
+    slices = list(_entries_of(str(tmp_path), rows=10)(iter([pd.DataFrame({"path": [""]})])))
+    assert [len(s) for s in slices] == [10, 10, 7]
+    got = {(r.path, r.is_folder, r.length) for s in slices for r in s.itertuples()}
+    assert got == {(f"/f{k}", False, k) for k in range(25)} | {("/folder", True, 0), ("/link", False, 0)}
+
+
 def test_only_decimal_text_is_a_number(spark):
     texts = ["12", " 6.50 ", "-.5", "1e3", "3.", "12d", "3f", "0x1p3", "NaN", "Infinity", "", None, "1 2", "1e999"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(as_number(F.col("t")).alias("x")).collect()
