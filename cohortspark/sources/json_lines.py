@@ -71,6 +71,8 @@ def judge_lines(lines: DataFrame, schema: StructType, line_col: str = "line") ->
 
     All checks are built-in expressions evaluated JVM-side, line by line; an
     input arriving in fewer partitions than there are cores is spread first.
+    The outcome passes through a one-element array, since a filter on it would
+    otherwise move below the checks and parse the line anew for each of them.
     """
     v = whole_json(F.col(line_col))
     judged = (lines if lines.isStreaming else spread(lines)).withColumn("_v", v)
@@ -100,7 +102,9 @@ def judge_lines(lines: DataFrame, schema: StructType, line_col: str = "line") ->
         else:
             got = F.try_variant_get(F.col("_v"), _path(f.name), target.simpleString())
         values[f.name] = F.when(F.col("_good"), got)
-    return judged.withColumns(values).drop("_v", "_wrong")
+    outcome = F.struct("_reason", "_good", "_unknown", *[value.alias(name) for name, value in values.items()])
+    return judged.select(*[F.col(f"`{c}`") for c in lines.columns], F.explode(F.array(outcome)).alias("_outcome")).select(
+        *[F.col(f"`{c}`") for c in lines.columns], "_outcome.*")
 
 
 def unknown_names(judged: DataFrame) -> DataFrame:

@@ -31,6 +31,16 @@ def _lines(spark, path, texts):
     return spark.createDataFrame([(path, i + 1, t) for i, t in enumerate(texts)], LINES)
 
 
+def test_a_filter_does_not_parse_lines_again(spark, capsys):
+    judged = jl.judge_lines(_lines(spark, "/s/a.json", ['{"Sample": "S1"}', "{"]), SCHEMA)
+
+    def parses(df):
+        df.explain()
+        return capsys.readouterr().out.count("sha2(")
+    assert judged.where("_good").count() == 1
+    assert 0 < parses(judged.where("_good")) <= parses(judged)
+
+
 def test_json_lines_types_are_strict(spark):
     texts = [
         '{"Sample": "S1", "EBV_Coverage": 2, "In_Pilot": true}',
