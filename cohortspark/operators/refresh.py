@@ -60,8 +60,9 @@ def index_changed(index: DataFrame, rows: DataFrame, key: str, roots: DataFrame,
                 (F.coalesce("listed", F.lit(False)) & F.coalesce(same, F.lit(False))).alias("current")), "changed_keys")
 
     due = keys.where("reason is null and not current")
-    source = rows.join(due.select(F.col("root_id").alias(key)), key, "left_semi").distinct()
-    built = builder(source).drop("snapshot_ids").join(due.select("root_id", "is_new", "snapshot_ids"), "root_id")
+    # All rows of such a key are equal, so any one stands for them and only the builder's columns are read.
+    source = rows.join(due.select(F.col("root_id").alias(key)), key, "left_semi").dropDuplicates([key])
+    built = write_and_read(builder(source).drop("snapshot_ids").join(due.select("root_id", "is_new", "snapshot_ids"), "root_id"), "changed_documents")
     kept = index.join(due.select("root_id"), "root_id", "left_anti")
     next_states = (states.join(due.select("root_id"), "root_id", "left_anti").select("root_id", "variants", "digest")
                    .unionByName(due.select("root_id", "variants", "digest")))

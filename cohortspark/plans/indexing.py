@@ -100,7 +100,8 @@ def index_changed_samples(spark: SparkSession, data_dir: str, snapshot_name: str
     old = read_table(spark, data_dir, "sample_info")
     new = upserted_samples(spark, data_dir).select(*old.columns)
     roots = read_table(spark, data_dir, "snapshot_roots").where(F.col("snapshot_id") == sid)
-    result = index_changed(read_table(spark, data_dir, "index_docs"), new, "Sample", roots, sid, _builder(as_of), row_states(old, "Sample"))
+    states = write_and_read(row_states(old, "Sample"), "sample_states")
+    result = index_changed(read_table(spark, data_dir, "index_docs"), new, "Sample", roots, sid, _builder(as_of), states)
     publish(result, "index_changed")
     write_table(result.states, "indexed_states")
     return result.indexed.select("root_id", "is_new", "snapshot_ids", "family_id", "Population")

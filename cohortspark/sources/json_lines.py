@@ -23,7 +23,7 @@ from cohortspark.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
-_NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
+_NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _WHOLE_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -44,26 +44,28 @@ def read_ndjson(spark, path: str, schema: StructType, max_bad_records: int = 0)
     return judged.where("_good").select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
-def _path(name: str) -> str:
-    return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
+def _field(column: str, name: str) -> Column:
+    return F.col(column).getField(name)
+
+
+def _fields_of(column: str, types: dict[str, str]) -> Column:
+    """The named fields of a variant object as a struct; absent fields and values that don't fit are null."""
+    fields = ",".join("`" + name.replace("`", "``") + "`:" + kind for name, kind in types.items())
+    return F.try_variant_get(F.col(column), "$", f"struct<{fields}>")
 
 
 def _kind_ok(kind: Column, dtype: DataType) -> Column:
-    """Whether a value of variant kind ``kind`` is accepted for ``dtype``."""
-    base = F.regexp_extract(kind, r"^([A-Z]+)", 1)
-    if isinstance(dtype, StringType):
-        allowed = ["STRING"]
-    elif isinstance(dtype, (DoubleType, FloatType)):
-        allowed = list(_NUMBER_KINDS)
-    elif isinstance(dtype, (LongType, IntegerType)):
-        allowed = list(_WHOLE_KINDS)
-    elif isinstance(dtype, BooleanType):
-        allowed = ["BOOLEAN"]
-    elif isinstance(dtype, TimestampType):
-        allowed = ["STRING"]
-    else:
-        allowed = ["OBJECT", "ARRAY", "STRING"]
-    return kind.isNull() | (base == "VOID") | base.isin(*allowed)
+    """Whether a value of variant kind ``kind`` is accepted for ``dtype``; absent and null values are."""
+    kind = F.coalesce(kind, F.lit("VOID"))
+    if isinstance(dtype, (StringType, TimestampType)):
+        return kind.isin("VOID", "STRING")
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return kind.isin("VOID", *_NUMBER_KINDS) | kind.startswith("DECIMAL(")
+    if isinstance(dtype, (LongType, IntegerType)):
+        return kind.isin("VOID", *_WHOLE_KINDS)
+    if isinstance(dtype, BooleanType):
+        return kind.isin("VOID", "BOOLEAN")
+    return kind.isin("VOID", "STRING") | kind.startswith("OBJECT<") | kind.startswith("ARRAY<")
 
 
 def judge_lines(lines: DataFrame, schema: StructType, line_col: str = "line") -> DataFrame:
@@ -74,15 +76,12 @@ def judge_lines(lines: DataFrame, schema: StructType, line_col: str = "line") ->
     The outcome passes through a one-element array, since a filter on it would
     otherwise move below the checks and parse the line anew for each of them.
     """
-    v = whole_json(F.col(line_col))
-    judged = (lines if lines.isStreaming else spread(lines)).withColumn("_v", v)
-    top = F.schema_of_variant(F.col("_v"))
-    is_object = F.coalesce(top.startswith("OBJECT"), F.lit(False))
-    bad_fields = []
-    for f in schema.fields:
-        kind = F.schema_of_variant(F.variant_get(F.col("_v"), _path(f.name), "variant"))
-        bad_fields.append(F.when(~_kind_ok(kind, f.dataType), F.lit(f.name)))
-    wrong = F.array_compact(F.array(*bad_fields)) if bad_fields else F.array().cast("array<string>")
+    judged = (lines if lines.isStreaming else spread(lines)).withColumn("_v", whole_json(F.col(line_col)))
+    # One pass over the object takes out all fields; a value that is no object gives null.
+    judged = judged.withColumn("_raw", _fields_of("_v", {f.name: "variant" for f in schema.fields}))
+    is_object = F.col("_raw").isNotNull()
+    wrong = F.array_compact(F.array(*[F.when(~_kind_ok(F.schema_of_variant(_field("_raw", f.name)), f.dataType), F.lit(f.name))
+                                      for f in schema.fields]).cast("array<string>"))
     declared = F.array(*[F.lit(f.name) for f in schema.fields])
     keys = F.json_object_keys(F.col(line_col))
     reason = (F.when(F.trim(F.col(line_col)) == "", F.lit("empty line"))
@@ -90,18 +89,14 @@ def judge_lines(lines: DataFrame, schema: StructType, line_col: str = "line") ->
               .when(~is_object, F.lit("not a JSON object"))
               .when(F.size(F.col("_wrong")) > 0,
                     F.concat(F.lit("wrong type: "), F.array_join(F.col("_wrong"), ", "))))
+    typed = {f.name: "string" if isinstance(f.dataType, TimestampType) else f.dataType.simpleString() for f in schema.fields}
     judged = (judged.withColumn("_wrong", F.when(is_object, wrong))
               .withColumn("_reason", reason)
               .withColumn("_good", F.col("_reason").isNull())
-              .withColumn("_unknown", F.when(is_object, F.array_except(keys, declared))))
-    values = {}
-    for f in schema.fields:
-        target = f.dataType
-        if isinstance(target, TimestampType):
-            got = F.try_to_timestamp(F.try_variant_get(F.col("_v"), _path(f.name), "string"))
-        else:
-            got = F.try_variant_get(F.col("_v"), _path(f.name), target.simpleString())
-        values[f.name] = F.when(F.col("_good"), got)
+              .withColumn("_unknown", F.when(is_object, F.array_except(keys, declared)))
+              .withColumn("_typed", F.when(F.col("_good"), _fields_of("_v", typed))))
+    values = {f.name: F.try_to_timestamp(_field("_typed", f.name)) if isinstance(f.dataType, TimestampType) else _field("_typed", f.name)
+              for f in schema.fields}
     outcome = F.struct("_reason", "_good", "_unknown", *[value.alias(name) for name, value in values.items()])
     return judged.select(*[F.col(f"`{c}`") for c in lines.columns], F.explode(F.array(outcome)).alias("_outcome")).select(
         *[F.col(f"`{c}`") for c in lines.columns], "_outcome.*")

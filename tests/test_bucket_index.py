@@ -77,6 +77,22 @@ def test_only_new_and_changed_samples_are_indexed(spark):
     assert [r.root_id for r in index_changed(first.index, later, "Sample", roots, "s", build, first.states).indexed.collect()] == ["0"]
 
 
+def test_changed_documents_are_built_once(spark):
+    rows = spark.createDataFrame([("a", "P"), ("b", "Q"), ("b", "Q")], "Sample string, Population string")
+    index, roots = spark.createDataFrame([], INDEX), spark.createDataFrame([("a",), ("b",)], "root_value string")
+    built = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(len(batch))
+            yield batch
+
+    build = lambda found: found.select(F.col("Sample").alias("root_id"), "Population").mapInPandas(count, "root_id string, Population string")
+    done = index_changed(index, rows, "Sample", roots, "s", build, row_states(rows.limit(0), "Sample"))
+    assert _rows(done.index) == [("a", ["s"], "P"), ("b", ["s"], "Q")] and done.indexed.count() == 2
+    assert built.value == 2
+
+
 def test_refresh_job_touches_what_the_load_changed(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     sid = indexing.snapshot_id(read_table(spark, data_dir, "snapshots"), "all_samples_release")
