@@ -12,7 +12,9 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,10 @@ from cohortspark.llm.text_bytes import text_slices
 
 # How byte-level BPE splits a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for texts of ASCII, Latin letters and common punctuation, which the standard library splits in half the time.
+LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+LATIN_WORD = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\t-\r {LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+NOT_LATIN = re.compile(r"[^\u0000-\u007f\u00c0-\u024f\u2010-\u2027]")
 NEVER = np.iinfo(np.int64).max
 NOTHING = (NEVER, -1)
 LONG_WORD = 64
@@ -34,20 +40,37 @@ MOST_WORDS = 250_000
 SLICE_BYTES = 1 << 20
 
 
-def _byte_names() -> dict[str, int]:
+def byte_names() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in set(plain)]
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def split_words(text: str) -> list[str]:
+    return (LATIN_WORD if text.isascii() or not NOT_LATIN.search(text) else WORD).findall(text)
+
+
+class _Numbers(dict):
+    """Words and their numbers. A word gets the next number when it is first looked up, and is listed as new."""
+
+    def __init__(self, words):
+        super().__init__(zip(words, range(len(words))))
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class Vocabulary:
     """Token bytes, merge ranks and special strings of a byte-level BPE file."""
 
     def __init__(self, content: str):
         self.content = content
         spec = json.loads(content)
-        names = _byte_names()
+        names = byte_names()
         ids = spec["model"]["vocab"]
         self.tokens = {bytes(names[c] for c in text): i for text, i in ids.items()}
         self.longest = max(map(len, self.tokens))
@@ -83,16 +106,22 @@ class Vocabulary:
         return regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def forget(self) -> None:
-        """Start an empty store of encoded words: word to number, and each number's ids."""
-        self.known: dict[str, int] = {}
-        self.known_ids, self.known_ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def learn(self, words: list[str], rows: list[list[int]]) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        ends = self.known_ends[-1] + np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
-        ids = np.fromiter((t for row in rows for t in row), np.int32, int(ends[-1] - self.known_ends[-1]) if rows else 0)
-        self.known_ids = np.concatenate([self.known_ids, ids])
-        self.known_ends = np.concatenate([self.known_ends, ends])
+        """Start a store of encoded words with the special strings: word to number, and each number's ids."""
+        self.known = _Numbers(list(self.special))
+        self.known_ids = np.array(list(self.special.values()), np.int32)
+        self.known_ends = np.arange(len(self.special) + 1, dtype=np.int64)
+
+    def number(self, words: list[str]) -> np.ndarray:
+        """The number of each word in the store; new words are encoded, each once."""
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if self.known.new:
+            rows = self.encode_words([w.encode() for w in self.known.new])
+            self.known.new = []
+            ends = self.known_ends[-1] + np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
+            ids = np.fromiter(chain.from_iterable(rows), np.int32, int(ends[-1] - self.known_ends[-1]))
+            self.known_ids = np.concatenate([self.known_ids, ids])
+            self.known_ends = np.concatenate([self.known_ends, ends])
+        return numbers
 
     @staticmethod
     def _spine(child: np.ndarray, made_at: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -194,18 +223,13 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray,
     for text in texts:
         if vocabulary.split and any(s in text for s in vocabulary.special):
             for k, part in enumerate(vocabulary.split.split(text)):
-                words += [part] if k % 2 else WORD.findall(part)
+                words += [part] if k % 2 else split_words(part)
         else:
-            words += WORD.findall(text)
+            words += split_words(text)
         text_ends.append(len(words))
     if len(vocabulary.known) > MOST_WORDS:  # bounded memory; words are cheap to encode again
         vocabulary.forget()
-    if not vocabulary.known:
-        vocabulary.learn(list(vocabulary.special), [[i] for i in vocabulary.special.values()])
-    new = list(set(words) - vocabulary.known.keys())
-    if new:
-        vocabulary.learn(new, vocabulary.encode_words([w.encode() for w in new]))
-    at = np.fromiter(map(vocabulary.known.__getitem__, words), np.int64, len(words))
+    at = vocabulary.number(words)
     starts = vocabulary.known_ends[at]
     sizes = vocabulary.known_ends[at + 1] - starts
     take, ends = _gather(starts, sizes)

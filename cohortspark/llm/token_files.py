@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.llm.bpe import Vocabulary, encode_texts, share_vocabulary
+from cohortspark.llm.bpe import Vocabulary, byte_names, encode_texts, share_vocabulary
 from cohortspark.llm.text_bytes import text_slices
 from cohortspark.session import new_location
 from cohortspark.sources.sinks import write_and_read
@@ -45,22 +45,22 @@ FILES_SCHEMA = "part int, number int, path string, n_documents long, n_tokens lo
 class LibraryVocabulary(Vocabulary):
     """Words encoded by the public tokenizer library, each distinct one once.
 
-    The library splits a text into these same words and encodes them one by one,
-    so its ids of a text are those of the words in a row.
+    The library splits a text into these same words and hands them one by one to
+    its model, which takes bytes as printable characters. So its ids of a text are
+    those that the model gives for the words in a row.
     """
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        tokenizer = Tokenizer.from_str(content)
+        self.model, self.names = tokenizer.model, {b: c for c, b in byte_names().items()}
+        self.special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
         self.split = self.splitter(self.special)
         self.forget()
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        return [[token.id for token in self.model.tokenize(w.decode("latin-1").translate(self.names))] for w in words]
 
 
 def pack_block(ids: np.ndarray, percent: float = 98) -> bytes:

@@ -31,6 +31,14 @@ def test_ids_and_texts_equal_the_library(spark):
         assert got[k].decoded == got[k].again == library.decode(want, skip_special_tokens=False)
 
 
+def test_latin_texts_split_like_all_others():
+    random.seed(5)
+    letters = [chr(k) for k in [*range(0x250), 0x3B1, 0x2003, *range(0x2010, 0x202A)]] + list("  ''\n\tstrevlmd") * 30
+    texts = ["".join(random.choices(letters, k=random.randint(0, 12))) for _ in range(20_000)]
+    assert sum(not bpe.NOT_LATIN.search(t) for t in texts) > 5_000
+    assert [bpe.split_words(t) for t in texts] == [bpe.WORD.findall(t) for t in texts]
+
+
 def test_broken_ids_and_empty_tables(spark):
     half = bpe.decode(spark.createDataFrame([([0xA9 + 2],), (None,), ([],)], "ids array<int>"), PATH).collect()
     assert half[1].decoded is None and half[2].decoded == ""
